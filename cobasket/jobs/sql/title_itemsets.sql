@@ -1,0 +1,20 @@
+-- Frequent title sets of title_ratings at cutoff 0.1 (strict, double
+-- precision), grown one larger title at a time from frequent sets and
+-- counted straight from each viewer's distinct titles.
+WITH RECURSIVE
+tx AS (SELECT DISTINCT viewer_id AS b, title_id AS i FROM title_ratings WHERE viewer_id IS NOT NULL),
+n AS (SELECT count(DISTINCT b) AS n FROM tx),
+bk AS (SELECT b, list(i ORDER BY i) AS items FROM tx GROUP BY b),
+lvl(itemset, k, c) AS (
+  SELECT [i], 1, count(*) FROM tx GROUP BY i
+  HAVING CAST(count(*) AS DOUBLE) / (SELECT n FROM n) > CAST(0.1 AS DOUBLE)
+  UNION ALL
+  SELECT list_append(l.itemset, x), any_value(l.k) + 1, count(*)
+  FROM lvl l JOIN bk ON list_has_all(bk.items, l.itemset), unnest(bk.items) AS u(x)
+  WHERE x > l.itemset[-1]
+  GROUP BY list_append(l.itemset, x)
+  HAVING CAST(count(*) AS DOUBLE) / (SELECT n FROM n) > CAST(0.1 AS DOUBLE)
+)
+SELECT itemset, CAST(k AS INTEGER) AS k, CAST(c AS BIGINT) AS support_count,
+       CAST(c AS DOUBLE) / (SELECT n FROM n) AS support
+FROM lvl
