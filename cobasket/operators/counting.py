@@ -42,10 +42,12 @@ class BasketIndex:
     """Baskets with bit positions, and one bitmap per ``(group..., item, bucket)``.
 
     ``baskets`` holds ``(group..., basket_id, items)`` with distinct items.
-    Both tables are materialized once, so positions stay fixed for the run.
+    The bitmaps are materialized once, which fixes every position for the
+    run; with ``keep_baskets`` the positioned baskets are materialized too,
+    so kept baskets can be looked up by position later.
     """
 
-    def __init__(self, baskets: DataFrame, group_cols: Sequence[str] = ()):
+    def __init__(self, baskets: DataFrame, group_cols: Sequence[str] = (), keep_baskets: bool = True):
         self.group_cols = list(group_cols)
         seq = F.monotonically_increasing_id()
         positioned = baskets.withColumn("_seq", seq).select(
@@ -55,7 +57,7 @@ class BasketIndex:
             F.shiftright(F.col("_seq"), BUCKET_BITS).alias("bucket"),
             F.col("_seq").bitwiseAND(F.lit(BUCKET_MASK)).alias("pos"),
         )
-        self.baskets = materialize(positioned)
+        self.baskets = materialize(positioned) if keep_baskets else positioned
         g = self.group_cols
         bitmaps = (
             self.baskets.select(*g, "bucket", "pos", F.explode("items").alias("item"))
@@ -63,7 +65,7 @@ class BasketIndex:
             .agg(F.bitmap_construct_agg("pos").alias("bitmap"))
             .repartition(*g, "bucket")
         )
-        self.bitmaps = materialize(bitmaps)
+        self.bitmaps = materialize(bitmaps, keep_partitioning=True)
 
     def count(self) -> int:
         return self.baskets.count()

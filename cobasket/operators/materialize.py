@@ -2,21 +2,29 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from cobasket.session import checkpoint_root
 
+ADAPTIVE = "spark.sql.adaptive.enabled"
 
-def materialize(df: DataFrame) -> DataFrame:
+
+def materialize(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
     """Compute ``df`` once and keep a reliable copy in the checkpoint folder.
 
-    The cache lets the checkpoint write reuse the first computation; the
-    checkpoint survives lost executors and keeps the output partitioning, so
-    later aggregations on the same keys need no shuffle.
+    The eager checkpoint is a single job that computes and writes each
+    partition; the copy survives lost executors.  With ``keep_partitioning``
+    the plan is run without adaptive re-planning, so the planner still knows
+    the copy's hash partitioning afterwards and later aggregations on those
+    keys need no shuffle.
     """
-    checkpoint_root(df.sparkSession)
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
+    spark = df.sparkSession
+    checkpoint_root(spark)
+    if not keep_partitioning:
+        return df.checkpoint(eager=True)
+    before = spark.conf.get(ADAPTIVE)
+    spark.conf.set(ADAPTIVE, "false")
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        spark.conf.set(ADAPTIVE, before)

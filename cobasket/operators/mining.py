@@ -34,7 +34,7 @@ from cobasket.operators.candidates import generate_candidates
 from cobasket.operators.counting import BasketIndex
 from cobasket.operators.materialize import materialize
 from cobasket.operators.rules import association_rules
-from cobasket.operators.sizing import broadcast_if_small
+from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 ITEMSET_COLUMNS = ["itemset", "k", "support_count", "support"]
 
@@ -214,7 +214,7 @@ def mine_itemsets(
 
     frequent_items = level_rows[1].select(*g, F.element_at("itemset", 1).alias("item"))
     kept_tx = keep_frequent_items(tx, frequent_items, counts[1], [*g, "item"])
-    index = BasketIndex(build_baskets(kept_tx, g), g)
+    index = BasketIndex(build_baskets(kept_tx, g), g, keep_baskets=track_levels)
 
     result = MiningResult(
         itemsets=level_rows[1], universe=universe, group_cols=g, baskets=index.baskets
@@ -243,12 +243,15 @@ def mine_itemsets(
             counts[k] = level_rows[k].count()
             k += 1
             continue
-        candidates = materialize(
-            generate_candidates(
-                prev.select(*g, "itemset"), g, prune=prune and not track_levels, n_rows=counts[k - 1] * (k - 1)
-            )
+        candidates = generate_candidates(
+            prev.select(*g, "itemset"), g, prune=prune and not track_levels, n_rows=counts[k - 1] * (k - 1)
         )
-        n_candidates = candidates.count()
+        # Two sets give at most one candidate, so this bounds the candidates
+        # without counting them; only a larger bound needs the exact count.
+        n_candidates = counts[k - 1] * (counts[k - 1] - 1) // 2
+        if n_candidates * k > BROADCAST_ROW_LIMIT or track_levels:
+            candidates = materialize(candidates)
+            n_candidates = candidates.count()
         per_bucket = index.candidate_bitmaps(candidates, n_candidates, k)
         if track_levels:
             per_bucket = per_bucket.persist(StorageLevel.MEMORY_AND_DISK)
