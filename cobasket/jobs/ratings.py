@@ -109,14 +109,14 @@ def keep_frequent_titles(spark: SparkSession, data_dir: str, cutoff: float = CUT
     """Every rating row (with a viewer) of a frequent title, unchanged."""
     rows = viewer_rows(spark, data_dir)
     _, first, n_first = _frequent_titles(transactions(rows, "viewer_id", "title_id"), cutoff)
-    titles = first.select(F.element_at("itemset", 1).alias("title_id"))
+    titles = first.select(F.get("itemset", 0).alias("title_id"))
     return keep_frequent_items(rows, titles, n_first, ["title_id"]).select(*RATING_COLUMNS)
 
 
 def _frequent_baskets(spark: SparkSession, data_dir: str, cutoff: float):
     tx = viewer_titles(spark, data_dir)
     universe, first, n_first = _frequent_titles(tx, cutoff)
-    items = first.select(F.element_at("itemset", 1).alias("item"))
+    items = first.select(F.get("itemset", 0).alias("item"))
     baskets = build_baskets(keep_frequent_items(tx, items, n_first, ["item"]))
     return universe, first, n_first, baskets
 

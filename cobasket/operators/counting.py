@@ -161,7 +161,7 @@ def match_itemsets(
     chunks.
     """
     exploded = baskets.select("basket_id", "items", F.explode("items").alias("anchor"))
-    anchored = candidates.select("itemset", F.element_at("itemset", 1).alias("anchor"))
+    anchored = candidates.select("itemset", F.get("itemset", 0).alias("anchor"))
     parts = []
     for chunk in chunks(anchored, "itemset", n_candidates, limit):
         joined = exploded.join(F.broadcast(chunk), "anchor")

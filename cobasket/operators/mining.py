@@ -212,7 +212,7 @@ def mine_itemsets(
             on_level(1, level_rows[1])
     counts[1] = level_rows[1].count()
 
-    frequent_items = level_rows[1].select(*g, F.element_at("itemset", 1).alias("item"))
+    frequent_items = level_rows[1].select(*g, F.get("itemset", 0).alias("item"))
     kept_tx = keep_frequent_items(tx, frequent_items, counts[1], [*g, "item"])
     index = BasketIndex(build_baskets(kept_tx, g), g, keep_baskets=track_levels)
 

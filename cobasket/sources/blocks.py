@@ -32,8 +32,8 @@ def explode_rating_blocks(df: DataFrame, body_col: str = "body", keep: Sequence[
     records = df.select(*keep, lines.alias("_lines")).where(F.size("_lines") >= 2)
     with_title = records.select(
         *keep,
-        header_id(clean_line(F.element_at("_lines", 1))).alias("title_id"),
-        F.explode(F.slice("_lines", 2, F.size("_lines") - 1)).alias("_line"),
+        header_id(clean_line(F.get("_lines", 0))).alias("title_id"),
+        F.explode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_line"),
     )
     viewer, rating, rated_on = rating_fields(clean_line(F.col("_line")))
     return with_title.select(
