@@ -13,6 +13,7 @@ a shuffle; only one partial count per candidate and task is shuffled.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 
@@ -47,10 +48,21 @@ class BasketIndex:
     so kept baskets can be looked up by position later.
     """
 
-    def __init__(self, baskets: DataFrame, group_cols: Sequence[str] = (), keep_baskets: bool = True):
+    def __init__(
+        self,
+        baskets: DataFrame,
+        group_cols: Sequence[str] = (),
+        keep_baskets: bool = True,
+        n_baskets: int | None = None,
+    ):
         self.group_cols = list(group_cols)
+        # Positions are dense inside a task, so tasks of about one bucket each
+        # keep the bitmaps full; ``n_baskets`` is an upper bound of the rows.
+        if n_baskets is None:
+            n_baskets = baskets.count()
+        n_tasks = max(1, math.ceil(n_baskets / (1 << BUCKET_BITS)))
         seq = F.monotonically_increasing_id()
-        positioned = baskets.withColumn("_seq", seq).select(
+        positioned = baskets.coalesce(n_tasks).withColumn("_seq", seq).select(
             *self.group_cols,
             "basket_id",
             "items",

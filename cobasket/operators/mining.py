@@ -214,7 +214,7 @@ def mine_itemsets(
 
     frequent_items = level_rows[1].select(*g, F.get("itemset", 0).alias("item"))
     kept_tx = keep_frequent_items(tx, frequent_items, counts[1], [*g, "item"])
-    index = BasketIndex(build_baskets(kept_tx, g), g, keep_baskets=track_levels)
+    index = BasketIndex(build_baskets(kept_tx, g), g, keep_baskets=track_levels, n_baskets=universe.n_baskets)
 
     result = MiningResult(
         itemsets=level_rows[1], universe=universe, group_cols=g, baskets=index.baskets
