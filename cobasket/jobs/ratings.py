@@ -246,7 +246,7 @@ def recommend_titles(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF,
 
     result = mine(ratings(spark, data_dir), cutoff)
     rules = materialize(result.rules())
-    return recommend(viewer_titles(spark, data_dir), rules, rules.count(), top)
+    return recommend(build_baskets(viewer_titles(spark, data_dir)), rules, rules.count(), top)
 
 
 def holdout_rule_hits(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -258,7 +258,7 @@ def holdout_rule_hits(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
     holdout = rows.where(F.col("source_file") == HOLDOUT_FILE)
     rules = materialize(mine(training, cutoff).rules())
     return rule_hits(
-        transactions(training, "viewer_id", "title_id"),
+        build_baskets(transactions(training, "viewer_id", "title_id")),
         transactions(holdout, "viewer_id", "title_id"),
         rules,
         rules.count(),

@@ -65,13 +65,23 @@ def passes(support: Column, min_support: Column) -> Column:
     return support > min_support.cast("double")
 
 
-def item_support(tx: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def item_support(tx: DataFrame, group_cols: Sequence[str] = (), per_block: bool = False) -> DataFrame:
     """``(group..., item, support_count)``: distinct baskets holding each item.
 
     ``tx`` holds distinct pairs, so a plain count with map-side combine is the
-    distinct-basket count; a hot item adds one partial count per task.
+    distinct-basket count; a hot item adds one partial count per task.  With
+    ``per_block`` ``tx`` holds one row per rating line with a ``block_id``,
+    and each ``(item, block_id)`` is counted on its own, repeated lines
+    included, as the original level one did.
     """
-    return tx.groupBy(*group_cols, "item").agg(F.count(F.lit(1)).alias("support_count"))
+    keys = [*group_cols, "item", "block_id"] if per_block else [*group_cols, "item"]
+    return tx.groupBy(*keys).agg(F.count(F.lit(1)).alias("support_count"))
+
+
+def filter_support(counts: DataFrame, n_baskets: int, min_support: float) -> DataFrame:
+    """Add ``support = support_count / N`` and keep rows strictly above the cutoff."""
+    support = support_ratio(F.col("support_count"), F.lit(n_baskets))
+    return counts.withColumn("support", support).where(passes(F.col("support"), F.lit(min_support)))
 
 
 def keep_frequent_items(

@@ -165,6 +165,21 @@ def _count_rows(df: DataFrame, g: Sequence[str], name: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).cast("bigint").alias(name))
 
 
+def _mine_fpgrowth(tx: DataFrame, universe: Universe, first_level: DataFrame | None) -> MiningResult:
+    from cobasket.operators.fpgrowth import fpgrowth_itemsets
+
+    first = materialize((first_level if first_level is not None else level_one(tx, universe)).select(*ITEMSET_COLUMNS))
+    n_first = first.count()
+    items = first.select(F.get("itemset", 0).alias("item"))
+    baskets = build_baskets(keep_frequent_items(tx, items, n_first, ["item"]))
+    found = materialize(fpgrowth_itemsets(baskets, universe.n_baskets, universe.min_support))
+    if first_level is not None:
+        found = found.where(F.col("k") >= 2).unionByName(first)
+    return MiningResult(
+        itemsets=found, universe=universe, group_cols=[], baskets=baskets, n_itemsets=found.count()
+    )
+
+
 def mine_itemsets(
     tx: DataFrame,
     min_support: float | None = None,
@@ -177,6 +192,7 @@ def mine_itemsets(
     completed: dict[int, DataFrame] | None = None,
     on_level: Callable[[int, DataFrame], None] | None = None,
     stop_after_level: int | None = None,
+    method: str = "levelwise",
 ) -> MiningResult:
     """Every set of items held by more than ``min_support`` of the baskets.
 
@@ -194,11 +210,24 @@ def mine_itemsets(
     an earlier run, which are reused instead of recomputed; ``on_level`` is
     called with each newly finished level; ``stop_after_level`` ends the run
     early after that level.
+
+    ``method="fpgrowth"`` runs MLlib's FP-growth on the baskets of frequent
+    items instead of the level-wise search (no groups, size cap, tracking or
+    resume); ``"auto"`` picks it only when none of those is asked for.
     """
     g = list(group_cols)
     spark = tx.sparkSession
     if universe is None:
         universe = Universe.of(tx, min_support, g)
+    plain = not g and max_size is None and not track_levels and not completed and stop_after_level is None
+    if method == "auto":
+        method = "fpgrowth" if plain and first_level is None else "levelwise"
+    if method == "fpgrowth":
+        if not plain:
+            raise ValueError("fpgrowth mines one group without size cap, tracking or resume")
+        return _mine_fpgrowth(tx, universe, first_level)
+    if method != "levelwise":
+        raise ValueError(f"unknown method {method!r}")
     completed = dict(completed or {})
 
     level_rows: dict[int, DataFrame] = {}

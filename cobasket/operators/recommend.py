@@ -13,42 +13,41 @@ def _numbered(rules: DataFrame) -> DataFrame:
     return materialize(rules.withColumn("rule_id", F.monotonically_increasing_id()))
 
 
-def fired_rules(tx: DataFrame, rules: DataFrame, n_rules: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``(basket_id, rule_id)`` for each rule whose antecedent the basket holds wholly
-    and whose consequent it lacks.
+def fired_rules(baskets: DataFrame, rules: DataFrame, n_rules: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """``(basket_id, rule_id, consequent)`` for each rule whose antecedent the basket
+    holds wholly and whose consequent it lacks.
 
-    ``tx`` holds distinct ``(basket_id, item)``; ``rules`` is numbered by
-    ``rule_id``.  Antecedent items are joined to the basket's items and counted
-    per rule, so a basket meets only rules that share an item with it.
+    ``baskets`` holds ``(basket_id, items)`` as :func:`build_baskets` leaves
+    them, hash-partitioned by basket.  Each rule is anchored on the first item
+    of its antecedent, so a basket meets only the rules anchored on one of its
+    items; the rest of the rule is checked against the basket's items.  Rules
+    are broadcast in checked chunks and the basket partitioning is kept, so
+    nothing is shuffled.
     """
-    rule_items = rules.select("rule_id", F.size("antecedent").alias("_n_ant"), F.explode("antecedent").alias("item"))
-    width = rules.agg(F.max(F.size("antecedent"))).first()[0] or 1
-    matched = []
-    for chunk in chunks(rule_items, "rule_id", n_rules * width, limit):
-        matched.append(
-            tx.join(F.broadcast(chunk), "item")
-            .groupBy("basket_id", "rule_id", "_n_ant")
-            .agg(F.count(F.lit(1)).alias("_hits"))
-            .where(F.col("_hits") == F.col("_n_ant"))
-            .select("basket_id", "rule_id")
+    anchored = rules.select("rule_id", "antecedent", "consequent", F.get("antecedent", 0).alias("item"))
+    exploded = baskets.select("basket_id", "items", F.explode("items").alias("item"))
+    holds = F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x))
+    lacks = ~F.array_contains(F.col("items"), F.col("consequent"))
+    parts = []
+    for chunk in chunks(anchored, "rule_id", n_rules, limit):
+        parts.append(
+            exploded.join(F.broadcast(chunk), "item").where(holds & lacks).select("basket_id", "rule_id", "consequent")
         )
-    holds = matched[0]
-    for m in matched[1:]:
-        holds = holds.unionByName(m)
-    consequents = broadcast_if_small(rules.select("rule_id", "consequent"), n_rules, limit)
-    fired = holds.join(consequents, "rule_id")
-    owned = tx.select("basket_id", F.col("item").alias("consequent"))
-    return fired.join(owned, ["basket_id", "consequent"], "left_anti").select("basket_id", "rule_id", "consequent")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
 
 
-def recommend(tx: DataFrame, rules: DataFrame, n_rules: int, top: int = 3) -> DataFrame:
+def recommend(baskets: DataFrame, rules: DataFrame, n_rules: int, top: int = 3) -> DataFrame:
     """Up to ``top`` items per basket that firing rules point to.
 
     An item's score is the best confidence among its firing rules; items are
-    ranked by score, then by smaller id.
+    ranked by score, then by smaller id.  Scoring and ranking stay inside the
+    basket partitioning.
     """
     numbered = _numbered(rules)
-    fired = fired_rules(tx, numbered, n_rules)
+    fired = fired_rules(baskets, numbered, n_rules)
     conf = broadcast_if_small(numbered.select("rule_id", "confidence"), n_rules)
     scored = fired.join(conf, "rule_id").groupBy("basket_id", "consequent").agg(F.max("confidence").alias("score"))
     order = Window.partitionBy("basket_id").orderBy(F.col("score").desc(), F.col("consequent").asc())
@@ -61,12 +60,11 @@ def recommend(tx: DataFrame, rules: DataFrame, n_rules: int, top: int = 3) -> Da
     )
 
 
-def rule_hits(train_tx: DataFrame, holdout_tx: DataFrame, rules: DataFrame, n_rules: int) -> DataFrame:
+def rule_hits(train_baskets: DataFrame, holdout_tx: DataFrame, rules: DataFrame, n_rules: int) -> DataFrame:
     """Per rule: baskets with holdout rows it fires for, and how many of them ask for the consequent."""
     numbered = _numbered(rules)
     asked = holdout_tx.select("basket_id").distinct()
-    candidates = train_tx.join(asked, "basket_id", "left_semi")
-    fired = fired_rules(candidates, numbered, n_rules)
+    fired = fired_rules(train_baskets.join(asked, "basket_id", "left_semi"), numbered, n_rules)
     hit = fired.join(
         holdout_tx.select("basket_id", F.col("item").alias("consequent")), ["basket_id", "consequent"], "left_semi"
     )

@@ -21,14 +21,24 @@ def mine(
     max_basket_id: int | None = None,
     group_cols: Sequence[str] = (),
     track_levels: bool = False,
+    per_block: bool = False,
+    block_col: str = "block_id",
     **kwargs,
 ) -> MiningResult:
-    """Caps, then distinct (basket, item) pairs, then the level-wise search.
+    """Caps, then distinct (basket, item) pairs, then the search for frequent sets.
 
     The item cap is inclusive and the basket cap exclusive; both bound id
-    values and are applied before N is counted.
+    values and are applied before N is counted.  With ``per_block`` level one
+    is judged per block by line count (see :func:`mine_per_block`).
+    ``method`` (``"levelwise"``, ``"fpgrowth"`` or ``"auto"``) passes through
+    to :func:`cobasket.operators.mining.mine_itemsets`.
     """
     capped = cap_baskets(cap_items(df, max_item_id, item_col), max_basket_id, basket_col)
+    if per_block:
+        lines = capped.select(
+            F.col(basket_col).alias("basket_id"), F.col(item_col).alias("item"), F.col(block_col).alias("block_id")
+        )
+        return mine_per_block(lines, min_support, max_size=max_size, track_levels=track_levels, **kwargs)
     tx = transactions(capped, basket_col, item_col, group_cols)
     return mine_itemsets(
         tx, min_support, max_size=max_size, group_cols=group_cols, track_levels=track_levels, **kwargs

@@ -168,3 +168,22 @@ def test_block_longer_than_split(spark, scratch):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = Counter(r["title_id"] for r in rows)
     assert got == {7: 399, 8: 1}
+
+
+def test_fpgrowth_and_levelwise_agree_with_brute_force(spark):
+    import itertools
+    import random
+
+    rng = random.Random(11)
+    baskets = {b: sorted(rng.sample(range(1, 13), rng.randint(1, 7))) for b in range(1, 121)}
+    rows = [(b, i) for b, items in baskets.items() for i in items]
+    tx = spark.createDataFrame(rows, "basket_id BIGINT, item BIGINT")
+    for cutoff in (0.05, 0.125, 0.3):
+        counts = Counter()
+        for items in baskets.values():
+            for k in range(1, len(items) + 1):
+                counts.update(itertools.combinations(items, k))
+        expected = {s: c for s, c in counts.items() if c / len(baskets) > cutoff}
+        for method in ("levelwise", "fpgrowth"):
+            got = {tuple(r["itemset"]): r["support_count"] for r in mine_itemsets(tx, cutoff, method=method).itemsets.collect()}
+            assert got == expected, (method, cutoff)
