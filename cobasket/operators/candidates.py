@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.functions.formatting import canonical_set
-from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, chunks
 
 
 def distinct_itemsets(df: DataFrame, col: str = "itemset", group_cols: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +40,18 @@ def generate_candidates(
         *g, F.array_remove("itemset", F.col("x")).alias("core"), "x"
     )
     right = exploded.select(*g, "core", F.col("x").alias("y"))
-    if n_rows is not None:
-        right = broadcast_if_small(right, n_rows, limit)
-    pairs = exploded.join(right, [*g, "core"]).where(F.col("x") < F.col("y"))
-    cand = pairs.select(*g, F.array_sort(F.concat("core", F.array("x", "y"))).alias("itemset"))
+    if n_rows is None or n_rows <= limit:
+        sides = [broadcast_if_small(right, n_rows, limit) if n_rows is not None else right]
+    else:
+        # Too many rows to ship at once: ship them in checked chunks, so a
+        # core shared by many sets (at level two, all of them) never lands
+        # in one task.
+        sides = [F.broadcast(part) for part in chunks(right, "y", n_rows, limit)]
+    cand = None
+    for side in sides:
+        pairs = exploded.join(side, [*g, "core"]).where(F.col("x") < F.col("y"))
+        part = pairs.select(*g, F.array_sort(F.concat("core", F.array("x", "y"))).alias("itemset"))
+        cand = part if cand is None else cand.unionByName(part)
     if not prune:
         return cand.distinct()
     k = F.size("itemset")

@@ -67,6 +67,17 @@ class Universe:
             counts = counts.withColumn("min_support", F.lit(float(min_support)).cast("double"))
         return cls(counts, group_cols)
 
+    @classmethod
+    def of_baskets(cls, baskets: DataFrame, min_support: float | None, group_cols: Sequence[str] = ()) -> "Universe":
+        """N from a table with one row per distinct basket."""
+        if group_cols:
+            counts = baskets.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n_baskets"))
+        else:
+            counts = baskets.agg(F.count(F.lit(1)).alias("n_baskets"))
+        if min_support is not None:
+            counts = counts.withColumn("min_support", F.lit(float(min_support)).cast("double"))
+        return cls(counts, group_cols)
+
     @classmethod
     def fixed(cls, spark, n_baskets: int, min_support: float) -> "Universe":
         schema = "n_baskets BIGINT, min_support DOUBLE"
@@ -217,8 +228,13 @@ def mine_itemsets(
     """
     g = list(group_cols)
     spark = tx.sparkSession
+    # One shuffle of the pairs builds every basket; the copy keeps its
+    # partitioning by basket, so N, item counts and the baskets of frequent
+    # items are all derived from it without moving pairs again.
+    all_baskets = materialize(build_baskets(tx, g), keep_partitioning=True)
     if universe is None:
-        universe = Universe.of(tx, min_support, g)
+        universe = Universe.of_baskets(all_baskets, min_support, g)
+    tx = all_baskets.select(*g, "basket_id", F.explode("items").alias("item"))
     plain = not g and max_size is None and not track_levels and not completed and stop_after_level is None
     if method == "auto":
         method = "fpgrowth" if plain and first_level is None else "levelwise"

@@ -187,3 +187,19 @@ def test_fpgrowth_and_levelwise_agree_with_brute_force(spark):
         for method in ("levelwise", "fpgrowth"):
             got = {tuple(r["itemset"]): r["support_count"] for r in mine_itemsets(tx, cutoff, method=method).itemsets.collect()}
             assert got == expected, (method, cutoff)
+
+
+def test_candidates_in_chunks_equal_one_broadcast(spark):
+    import itertools
+
+    pairs = [list(p) for p in itertools.combinations(range(1, 9), 2) if sum(p) % 3]
+    level = spark.createDataFrame([(p,) for p in pairs], "itemset ARRAY<BIGINT>")
+    n_rows = len(pairs) * 2
+    whole = sorted(tuple(r[0]) for r in generate_candidates(level, n_rows=n_rows).collect())
+    split = sorted(tuple(r[0]) for r in generate_candidates(level, n_rows=n_rows, limit=7).collect())
+    assert whole == split
+    whole = sorted(tuple(r[0]) for r in generate_candidates(level, prune=True, n_rows=n_rows).collect())
+    split = sorted(tuple(r[0]) for r in generate_candidates(level, prune=True, n_rows=n_rows, limit=7).collect())
+    assert whole == split
+    singles = spark.createDataFrame([([i],) for i in range(1, 30)], "itemset ARRAY<BIGINT>")
+    assert generate_candidates(singles, n_rows=29, limit=5).count() == 29 * 28 // 2
