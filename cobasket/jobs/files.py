@@ -29,7 +29,7 @@ from cobasket.sources.raw import (
 )
 
 CUTOFF = 0.1
-PUBLISHED_CUTOFF = 0.15
+PER_BLOCK_CUTOFF = 0.15
 HOLDOUT_PREFIX = "qualifying"
 
 
@@ -76,24 +76,24 @@ def mine_rating_blocks_rules(spark: SparkSession, data_dir: str, cutoff: float =
     return _mine_blocks(spark, data_dir, cutoff, write=False).rules()
 
 
-def _published(spark: SparkSession, data_dir: str, cutoff: float, write: bool):
+def _per_block(spark: SparkSession, data_dir: str, cutoff: float, write: bool):
     lines = block_ratings(spark, data_dir).select(
         F.col("viewer_id").alias("basket_id"), F.col("title_id").alias("item"), "block_id"
     )
     result = mine_per_block(lines, cutoff)
     if write:
-        _write_levels(spark, "mine-published-mode", result)
+        _write_levels(spark, "mine-per-block", result)
     return result
 
 
-def mine_published_mode(spark: SparkSession, data_dir: str, cutoff: float = PUBLISHED_CUTOFF) -> DataFrame:
-    """The original counting: level one per block by line count, later levels by distinct viewers."""
-    return _published(spark, data_dir, cutoff, write=True).itemsets.select(*ITEMSET_COLUMNS)
+def mine_per_block_counts(spark: SparkSession, data_dir: str, cutoff: float = PER_BLOCK_CUTOFF) -> DataFrame:
+    """Per-block counting: level one per block by line count, later levels by distinct viewers."""
+    return _per_block(spark, data_dir, cutoff, write=True).itemsets.select(*ITEMSET_COLUMNS)
 
 
-def mine_published_mode_rules(spark: SparkSession, data_dir: str, cutoff: float = PUBLISHED_CUTOFF) -> DataFrame:
-    """Rules of the original counting; a single title's support is its largest passing block's."""
-    return _published(spark, data_dir, cutoff, write=False).rules()
+def mine_per_block_rules(spark: SparkSession, data_dir: str, cutoff: float = PER_BLOCK_CUTOFF) -> DataFrame:
+    """Rules under per-block counting; a single title's support is its largest passing block's."""
+    return _per_block(spark, data_dir, cutoff, write=False).rules()
 
 
 def raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -208,7 +208,7 @@ def mine_capped_catalog(
     return result.itemsets.select(*ITEMSET_COLUMNS)
 
 
-# Viewer caps and cutoffs of the scale-up experiment.
+# Viewer caps and cutoffs mined side by side by the cap sweep.
 SWEEP_SETTINGS = [(10000, 0.15), (20000, 0.15), (20000, 0.1), (40000, 0.1)]
 
 

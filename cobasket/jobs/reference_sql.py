@@ -122,7 +122,7 @@ SELECT lvl.g AS year, itemset, CAST(k AS INTEGER) AS k, CAST(c AS BIGINT) AS sup
        CAST(c AS DOUBLE) / n.n AS support
 FROM lvl JOIN n ON lvl.g = n.g"""
 
-# The scale-up settings as groups 1 to 4: (viewer cap, cutoff).
+# The cap sweep settings as groups 1 to 4: (viewer cap, cutoff).
 CAP_SWEEP = frequent_sets(
     """SELECT s.g, r.viewer_id AS b, r.title_id AS i
        FROM title_ratings r JOIN (VALUES (1, 10000, 0.15), (2, 20000, 0.15), (3, 20000, 0.1), (4, 40000, 0.1))
@@ -375,9 +375,9 @@ SELECT rules.antecedent, rules.consequent, rules.confidence,
        CASE WHEN coalesce(counts.n_fired, 0) > 0 THEN CAST(counts.n_hit AS DOUBLE) / counts.n_fired END AS hit_rate
 FROM rules LEFT JOIN counts ON counts.antecedent = rules.antecedent AND counts.consequent = rules.consequent"""
 
-# The original counting: level one per block by line count, baskets from
+# Per-block counting: level one per block by line count, baskets from
 # lines of passing blocks, later levels by distinct viewers, N over all lines.
-_PUBLISHED = "WITH RECURSIVE " + BLOCK_LINES + r""",
+_PER_BLOCK = "WITH RECURSIVE " + BLOCK_LINES + r""",
 allr AS (SELECT viewer_id AS b, title_id AS i, block_id FROM block_rows WHERE viewer_id IS NOT NULL),
 n AS (SELECT count(DISTINCT b) AS n FROM allr),
 pb AS (SELECT i, block_id, count(*) AS c FROM allr GROUP BY i, block_id
@@ -396,10 +396,10 @@ lvl(itemset, k, c) AS (
 ),
 sup AS (SELECT itemset, k, c, CAST(c AS DOUBLE) / (SELECT n FROM n) AS support FROM lvl)"""
 
-PUBLISHED_ITEMSETS = _PUBLISHED + """
+PER_BLOCK_ITEMSETS = _PER_BLOCK + """
 SELECT itemset, CAST(k AS INTEGER) AS k, CAST(c AS BIGINT) AS support_count, support FROM sup"""
 
-PUBLISHED_RULES = _PUBLISHED + """,
+PER_BLOCK_RULES = _PER_BLOCK + """,
 r AS (SELECT itemset, k, support, t AS consequent, list_filter(itemset, lambda y: y <> t) AS antecedent
       FROM sup, unnest(itemset) AS u(t) WHERE k >= 2)
 SELECT r.antecedent, r.consequent, CAST(r.k AS INTEGER) AS k, r.support, r.support / a.support AS confidence

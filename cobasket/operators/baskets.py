@@ -72,7 +72,7 @@ def item_support(tx: DataFrame, group_cols: Sequence[str] = (), per_block: bool
     distinct-basket count; a hot item adds one partial count per task.  With
     ``per_block`` ``tx`` holds one row per rating line with a ``block_id``,
     and each ``(item, block_id)`` is counted on its own, repeated lines
-    included, as the original level one did.
+    included.
     """
     keys = [*group_cols, "item", "block_id"] if per_block else [*group_cols, "item"]
     return tx.groupBy(*keys).agg(F.count(F.lit(1)).alias("support_count"))

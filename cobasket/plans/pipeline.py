@@ -73,7 +73,7 @@ def per_block_first_level(lines: DataFrame, universe: Universe) -> tuple[DataFra
 
 
 def mine_per_block(lines: DataFrame, min_support: float, **kwargs) -> MiningResult:
-    """The counting of the original job: level one per block, later levels by distinct baskets.
+    """Per-block counting: level one judged per block, later levels by distinct baskets.
 
     ``lines`` holds ``(basket_id, item, block_id)`` rating lines; N is the
     number of distinct baskets over all lines.  Baskets hold only items of

@@ -43,8 +43,8 @@ CASES = [
     (files.read_rating_blocks, sql.BLOCK_RATINGS),
     (files.mine_rating_blocks, sql.BLOCK_ITEMSETS),
     (files.mine_rating_blocks_rules, sql.BLOCK_RULES),
-    (files.mine_published_mode, sql.PUBLISHED_ITEMSETS),
-    (files.mine_published_mode_rules, sql.PUBLISHED_RULES),
+    (files.mine_per_block_counts, sql.PER_BLOCK_ITEMSETS),
+    (files.mine_per_block_rules, sql.PER_BLOCK_RULES),
     (files.read_raw_ratings, sql.RAW_RATINGS),
     (files.read_holdout_lines, sql.HOLDOUT_LINES),
     (files.check_rating_lines, sql.LINE_PROBLEMS),
