@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import uuid
+
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from cobasket.session import checkpoint_root
 
@@ -28,3 +31,10 @@ def materialize(df: DataFrame, keep_partitioning: bool = False) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         spark.conf.set(ADAPTIVE, before)
+
+
+def materialize_counted(df: DataFrame, keep_partitioning: bool = False) -> tuple[DataFrame, int]:
+    """:func:`materialize` plus the row count, observed by the same job."""
+    observation = Observation(f"rows-{uuid.uuid4().hex}")
+    out = materialize(df.observe(observation, F.count(F.lit(1)).alias("rows")), keep_partitioning)
+    return out, int(observation.get["rows"])

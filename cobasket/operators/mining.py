@@ -32,7 +32,7 @@ from cobasket.operators.baskets import (
 )
 from cobasket.operators.candidates import generate_candidates
 from cobasket.operators.counting import BasketIndex
-from cobasket.operators.materialize import materialize
+from cobasket.operators.materialize import materialize, materialize_counted
 from cobasket.operators.rules import association_rules
 from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
@@ -80,8 +80,16 @@ class Universe:
 
     @classmethod
     def fixed(cls, spark, n_baskets: int, min_support: float) -> "Universe":
-        schema = "n_baskets BIGINT, min_support DOUBLE"
-        return cls(spark.createDataFrame([(int(n_baskets), float(min_support))], schema), ())
+        """A known N and cutoff, for the whole input."""
+        universe = cls.__new__(cls)
+        universe.group_cols = []
+        universe.table = spark.createDataFrame(
+            [(int(n_baskets), float(min_support))], "n_baskets BIGINT, min_support DOUBLE"
+        )
+        universe.n_groups = 1
+        universe.n_baskets = int(n_baskets)
+        universe.min_support = float(min_support)
+        return universe
 
     def attach(self, df: DataFrame) -> DataFrame:
         """Add ``n_baskets`` and ``min_support`` columns to ``df``."""
@@ -231,9 +239,12 @@ def mine_itemsets(
     # One shuffle of the pairs builds every basket; the copy keeps its
     # partitioning by basket, so N, item counts and the baskets of frequent
     # items are all derived from it without moving pairs again.
-    all_baskets = materialize(build_baskets(tx, g), keep_partitioning=True)
+    all_baskets, n_rows = materialize_counted(build_baskets(tx, g), keep_partitioning=True)
     if universe is None:
-        universe = Universe.of_baskets(all_baskets, min_support, g)
+        if g:
+            universe = Universe.of_baskets(all_baskets, min_support, g)
+        else:
+            universe = Universe.fixed(spark, n_rows, min_support)
     tx = all_baskets.select(*g, "basket_id", F.explode("items").alias("item"))
     plain = not g and max_size is None and not track_levels and not completed and stop_after_level is None
     if method == "auto":
@@ -252,10 +263,11 @@ def mine_itemsets(
         level_rows[1] = completed[1]
     else:
         first = first_level if first_level is not None else level_one(tx, universe)
-        level_rows[1] = materialize(first.select(*g, *ITEMSET_COLUMNS))
+        level_rows[1], counts[1] = materialize_counted(first.select(*g, *ITEMSET_COLUMNS))
         if on_level:
             on_level(1, level_rows[1])
-    counts[1] = level_rows[1].count()
+    if 1 not in counts:
+        counts[1] = level_rows[1].count()
 
     frequent_items = level_rows[1].select(*g, F.get("itemset", 0).alias("item"))
     kept_tx = keep_frequent_items(tx, frequent_items, counts[1], [*g, "item"])
@@ -295,8 +307,7 @@ def mine_itemsets(
         # without counting them; only a larger bound needs the exact count.
         n_candidates = counts[k - 1] * (counts[k - 1] - 1) // 2
         if n_candidates * k > BROADCAST_ROW_LIMIT or track_levels:
-            candidates = materialize(candidates)
-            n_candidates = candidates.count()
+            candidates, n_candidates = materialize_counted(candidates)
         per_bucket = index.candidate_bitmaps(candidates, n_candidates, k)
         if track_levels:
             per_bucket = per_bucket.persist(StorageLevel.MEMORY_AND_DISK)
@@ -304,8 +315,7 @@ def mine_itemsets(
         frequent = universe.frequent(support).select(
             *g, "itemset", F.lit(k).cast("int").alias("k"), "support_count", "support"
         )
-        level_rows[k] = materialize(frequent)
-        counts[k] = level_rows[k].count()
+        level_rows[k], counts[k] = materialize_counted(frequent)
         if track_levels:
             kept = materialize(index.kept_bitmaps(per_bucket))
             per_bucket.unpersist()
