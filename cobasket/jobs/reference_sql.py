@@ -404,3 +404,27 @@ r AS (SELECT itemset, k, support, t AS consequent, list_filter(itemset, lambda y
       FROM sup, unnest(itemset) AS u(t) WHERE k >= 2)
 SELECT r.antecedent, r.consequent, CAST(r.k AS INTEGER) AS k, r.support, r.support / a.support AS confidence
 FROM r JOIN sup a ON a.itemset = r.antecedent"""
+
+# Level sizes of the plain level-wise run: unpruned candidates (unions of
+# two frequent sets one smaller), frequent sets, and baskets holding at least
+# one candidate; a level is reported while the level below has two sets.
+LEVEL_SUMMARY = frequent_sets(RATINGS_TX, "0.1") + """,
+cnt AS (SELECT k, count(*) AS n FROM lvl GROUP BY k),
+cand AS (SELECT DISTINCT list_sort(list_distinct(list_concat(a.itemset, b.itemset))) AS itemset, a.k + 1 AS k
+         FROM lvl a JOIN lvl b ON a.k = b.k AND a.itemset < b.itemset
+         WHERE len(list_distinct(list_concat(a.itemset, b.itemset))) = a.k + 1),
+levels AS (SELECT k + 1 AS k FROM cnt WHERE n >= 2),
+upper AS (
+  SELECT levels.k,
+         (SELECT count(*) FROM cand WHERE cand.k = levels.k) AS n_candidates,
+         coalesce((SELECT n FROM cnt WHERE cnt.k = levels.k), 0) AS n_frequent,
+         (SELECT count(DISTINCT bk.b) FROM bk JOIN cand ON cand.k = levels.k AND list_has_all(bk.items, cand.itemset))
+           AS n_baskets_kept
+  FROM levels),
+first AS (
+  SELECT 1 AS k, (SELECT count(DISTINCT i) FROM tx) AS n_candidates,
+         coalesce((SELECT n FROM cnt WHERE k = 1), 0) AS n_frequent,
+         (SELECT count(DISTINCT b) FROM tx WHERE [i] IN (SELECT itemset FROM lvl WHERE k = 1)) AS n_baskets_kept)
+SELECT CAST(k AS INTEGER) AS k, CAST(n_candidates AS BIGINT) AS n_candidates, CAST(n_frequent AS BIGINT) AS n_frequent,
+       CAST(n_baskets_kept AS BIGINT) AS n_baskets_kept
+FROM (SELECT * FROM first UNION ALL SELECT * FROM upper)"""

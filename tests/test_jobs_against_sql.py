@@ -35,6 +35,7 @@ CASES = [
     (ratings.recommend_titles, sql.RECOMMENDATIONS),
     (ratings.holdout_rule_hits, sql.HOLDOUT_HITS),
     (ratings.resume_mining_after_stop, sql.TITLE_ITEMSETS),
+    (ratings.level_summary_report, sql.LEVEL_SUMMARY),
     (orders.order_part_type_itemsets, sql.ORDER_TYPE_ITEMSETS),
     (orders.order_part_type_rules, sql.ORDER_TYPE_RULES),
     (orders.order_brand_itemsets, sql.ORDER_BRAND_ITEMSETS),
