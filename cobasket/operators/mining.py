@@ -338,3 +338,23 @@ def mine_itemsets(
     if result.n_itemsets == 0:
         result.itemsets = _empty_itemsets(spark, tx, g)
     return result
+
+
+def frequent_itemsets(
+    baskets: DataFrame,
+    min_support: float,
+    max_size: int | None = None,
+    n_baskets: int | None = None,
+    method: str = "levelwise",
+) -> MiningResult:
+    """Frequent sets of ``baskets(basket_id, items)``.
+
+    ``n_baskets`` fixes N when the table leaves out baskets that hold no
+    item (they still count in the denominator); by default N is the number
+    of distinct baskets given.
+    """
+    tx = baskets.select("basket_id", F.explode("items").alias("item")).where(F.col("item").isNotNull()).distinct()
+    universe = None
+    if n_baskets is not None:
+        universe = Universe.fixed(baskets.sparkSession, n_baskets, min_support)
+    return mine_itemsets(tx, min_support, max_size=max_size, universe=universe, method=method)

@@ -203,3 +203,11 @@ def test_candidates_in_chunks_equal_one_broadcast(spark):
     assert whole == split
     singles = spark.createDataFrame([([i],) for i in range(1, 30)], "itemset ARRAY<BIGINT>")
     assert generate_candidates(singles, n_rows=29, limit=5).count() == 29 * 28 // 2
+
+
+def test_frequent_itemsets_from_baskets_keeps_n(spark):
+    from cobasket.operators.mining import frequent_itemsets
+
+    baskets = spark.createDataFrame([(1, [1, 2]), (2, [1, 2]), (3, [1])], "basket_id BIGINT, items ARRAY<BIGINT>")
+    got = {tuple(r["itemset"]): r["support"] for r in frequent_itemsets(baskets, 0.3, n_baskets=4).itemsets.collect()}
+    assert got == {(1,): 0.75, (2,): 0.5, (1, 2): 0.5}
