@@ -246,7 +246,10 @@ def recommend_titles(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF,
 
     result = mine(ratings(spark, data_dir), cutoff)
     rules = materialize(result.rules())
-    return recommend(build_baskets(viewer_titles(spark, data_dir)), rules, rules.count(), top)
+    singles = result.levels[1].select(F.get("itemset", 0).alias("item"), "support")
+    return recommend(
+        build_baskets(viewer_titles(spark, data_dir)), rules, rules.count(), top, singles, singles.count()
+    )
 
 
 def holdout_rule_hits(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -256,12 +259,16 @@ def holdout_rule_hits(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
     rows = viewer_rows(spark, data_dir)
     training = rows.where(F.col("source_file") != HOLDOUT_FILE)
     holdout = rows.where(F.col("source_file") == HOLDOUT_FILE)
-    rules = materialize(mine(training, cutoff).rules())
+    result = mine(training, cutoff)
+    rules = materialize(result.rules())
+    singles = result.levels[1].select(F.get("itemset", 0).alias("item"), "support")
     return rule_hits(
         build_baskets(transactions(training, "viewer_id", "title_id")),
         transactions(holdout, "viewer_id", "title_id"),
         rules,
         rules.count(),
+        singles,
+        singles.count(),
     )
 
 

@@ -13,7 +13,28 @@ def _numbered(rules: DataFrame) -> DataFrame:
     return materialize(rules.withColumn("rule_id", F.monotonically_increasing_id()))
 
 
-def fired_rules(baskets: DataFrame, rules: DataFrame, n_rules: int, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def anchor_items(rules: DataFrame, item_support: DataFrame | None, n_items: int | None = None) -> DataFrame:
+    """Each rule with ``item``: the rarest item of its antecedent when supports
+    ``(item, support)`` are given, else its first item.  A rare anchor meets
+    few baskets, so fewer rows are checked."""
+    if item_support is None:
+        return rules.withColumn("item", F.get("antecedent", 0))
+    supports = broadcast_if_small(item_support.select("item", "support"), n_items or 0)
+    per_item = rules.select("rule_id", F.explode("antecedent").alias("item")).join(supports, "item", "left")
+    rarest = per_item.groupBy("rule_id").agg(
+        F.min_by("item", F.struct(F.coalesce("support", F.lit(0.0)), F.col("item"))).alias("item")
+    )
+    return rules.join(rarest, "rule_id")
+
+
+def fired_rules(
+    baskets: DataFrame,
+    rules: DataFrame,
+    n_rules: int,
+    limit: int = BROADCAST_ROW_LIMIT,
+    item_support: DataFrame | None = None,
+    n_items: int | None = None,
+) -> DataFrame:
     """``(basket_id, rule_id, consequent)`` for each rule whose antecedent the basket
     holds wholly and whose consequent it lacks.
 
@@ -39,7 +60,14 @@ def fired_rules(baskets: DataFrame, rules: DataFrame, n_rules: int, limit: int =
     return out
 
 
-def recommend(baskets: DataFrame, rules: DataFrame, n_rules: int, top: int = 3) -> DataFrame:
+def recommend(
+    baskets: DataFrame,
+    rules: DataFrame,
+    n_rules: int,
+    top: int = 3,
+    item_support: DataFrame | None = None,
+    n_items: int | None = None,
+) -> DataFrame:
     """Up to ``top`` items per basket that firing rules point to.
 
     An item's score is the best confidence among its firing rules; items are
@@ -47,7 +75,7 @@ def recommend(baskets: DataFrame, rules: DataFrame, n_rules: int, top: int = 3)
     basket partitioning.
     """
     numbered = _numbered(rules)
-    fired = fired_rules(baskets, numbered, n_rules)
+    fired = fired_rules(baskets, numbered, n_rules, item_support=item_support, n_items=n_items)
     conf = broadcast_if_small(numbered.select("rule_id", "confidence"), n_rules)
     scored = fired.join(conf, "rule_id").groupBy("basket_id", "consequent").agg(F.max("confidence").alias("score"))
     order = Window.partitionBy("basket_id").orderBy(F.col("score").desc(), F.col("consequent").asc())
@@ -60,11 +88,20 @@ def recommend(baskets: DataFrame, rules: DataFrame, n_rules: int, top: int = 3)
     )
 
 
-def rule_hits(train_baskets: DataFrame, holdout_tx: DataFrame, rules: DataFrame, n_rules: int) -> DataFrame:
+def rule_hits(
+    train_baskets: DataFrame,
+    holdout_tx: DataFrame,
+    rules: DataFrame,
+    n_rules: int,
+    item_support: DataFrame | None = None,
+    n_items: int | None = None,
+) -> DataFrame:
     """Per rule: baskets with holdout rows it fires for, and how many of them ask for the consequent."""
     numbered = _numbered(rules)
     asked = holdout_tx.select("basket_id").distinct()
-    fired = fired_rules(train_baskets.join(asked, "basket_id", "left_semi"), numbered, n_rules)
+    fired = fired_rules(
+        train_baskets.join(asked, "basket_id", "left_semi"), numbered, n_rules, item_support=item_support, n_items=n_items
+    )
     hit = fired.join(
         holdout_tx.select("basket_id", F.col("item").alias("consequent")), ["basket_id", "consequent"], "left_semi"
     )
