@@ -72,3 +72,16 @@ def test_raw_header_carried_across_ranges(spark):
     lines = spark.createDataFrame(rows, "source_file STRING, line_no BIGINT, value STRING")
     got = {r["line_no"]: r["title_id"] for r in assign_headers(lines, lines_per_range=4).collect()}
     assert all(got[n] == 5 for n in range(1, 40)) and got[40] == 6 and got[41] == 6
+
+
+def test_rating_blocks_job_reads_back(spark, data_root):
+    from cobasket.sources.blocks import explode_rating_blocks
+
+    d = f"{data_root}/odd"
+    written = ratings.write_title_blocks(spark, d)
+    back = explode_rating_blocks(written.select("block_id", "body"))
+    cols = ["title_id", "viewer_id", "rating", "rated_on", "block_id"]
+    assert spark_rows(back.select(*cols)) == spark_rows(ratings.viewer_rows(spark, d).select(*cols))
+    sizes = {(r["block_id"], r["title_id"]): r["n_lines"] for r in written.collect()}
+    expected = ratings.viewer_rows(spark, d).groupBy("block_id", "title_id").count().collect()
+    assert sizes == {(r["block_id"], r["title_id"]): r["count"] for r in expected}
