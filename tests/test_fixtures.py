@@ -211,3 +211,16 @@ def test_frequent_itemsets_from_baskets_keeps_n(spark):
     baskets = spark.createDataFrame([(1, [1, 2]), (2, [1, 2]), (3, [1])], "basket_id BIGINT, items ARRAY<BIGINT>")
     got = {tuple(r["itemset"]): r["support"] for r in frequent_itemsets(baskets, 0.3, n_baskets=4).itemsets.collect()}
     assert got == {(1,): 0.75, (2,): 0.5, (1, 2): 0.5}
+
+
+def test_command_line_writes_levels(spark, scratch):
+    from cobasket.__main__ import main
+
+    path = f"{scratch}/blocks.txt"
+    with open(path, "w") as f:
+        f.write(BLOCKS)
+    written = main(["--input", path, "--output", f"{scratch}/out", "--cutoff", "0.1", "--format", "text"], spark)
+    sets = spark.read.text(written["itemsets"])
+    assert sorted(Counter(r["k"] for r in sets.collect()).items()) == [(1, 4), (2, 6), (3, 4), (4, 1)]
+    assert spark.read.text(written["rules"]).count() == 28
+    assert spark.read.text(written["baskets"]).where("k = 4").count() == 3
