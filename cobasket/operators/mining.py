@@ -109,10 +109,12 @@ class Universe:
 
 @dataclass
 class LevelStats:
+    """Sizes of one level: per group as small DataFrames, or plain numbers without groups."""
+
     k: int
-    n_candidates: DataFrame
+    n_candidates: DataFrame | int
     n_frequent: int
-    n_baskets_kept: DataFrame | None
+    n_baskets_kept: DataFrame | int
 
 
 @dataclass
@@ -134,14 +136,19 @@ class MiningResult:
     def summary(self) -> DataFrame:
         """``(group..., k, n_candidates, n_frequent, n_baskets_kept)`` per reported level."""
         g = self.group_cols
+        if not g:
+            rows = []
+            for s in self.stats:
+                n_cand = s.n_candidates.first()["n_candidates"] if isinstance(s.n_candidates, DataFrame) else s.n_candidates
+                kept = s.n_baskets_kept.first()["n_baskets_kept"] if isinstance(s.n_baskets_kept, DataFrame) else s.n_baskets_kept
+                rows.append((s.k, int(n_cand or 0), int(s.n_frequent), int(kept or 0)))
+            return self.itemsets.sparkSession.createDataFrame(
+                rows, "k INT, n_candidates BIGINT, n_frequent BIGINT, n_baskets_kept BIGINT"
+            )
         frames = []
         for s in self.stats:
             frequent = self.levels[s.k].groupBy(*g).agg(F.count(F.lit(1)).alias("n_frequent"))
-            row = s.n_candidates.join(frequent, g, "left") if g else s.n_candidates.crossJoin(frequent)
-            if s.n_baskets_kept is not None:
-                row = row.join(s.n_baskets_kept, g, "left") if g else row.crossJoin(s.n_baskets_kept)
-            else:
-                row = row.withColumn("n_baskets_kept", F.lit(None).cast("bigint"))
+            row = s.n_candidates.join(frequent, g, "left").join(s.n_baskets_kept, g, "left")
             frames.append(
                 row.select(
                     *g,
@@ -322,7 +329,7 @@ def mine_itemsets(
             result.stats.append(
                 LevelStats(
                     k,
-                    _count_rows(candidates, g, "n_candidates"),
+                    _count_rows(candidates, g, "n_candidates") if g else n_candidates,
                     counts[k],
                     BasketIndex.count_kept(kept, g),
                 )
