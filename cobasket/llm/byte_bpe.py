@@ -113,9 +113,10 @@ class ByteBpe:
 _TO_CHARS = dict(enumerate(BYTE_CHARS))
 
 
-def read_ranks(spark, path: str) -> list[bytes]:
-    """A rank file from any store Spark reads.  Its size is that of a vocabulary."""
-    return parse_ranks(r["value"] for r in spark.read.text(path).collect())
+def read_ranks(path: str) -> list[bytes]:
+    """A rank file that lies where the session was started; tasks get its contents."""
+    with open(path, encoding="ascii") as lines:
+        return parse_ranks(lines)
 
 
 def encode_documents(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:

@@ -32,7 +32,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 def rank_file() -> str:
     """The rank file in the folder that ``TOKENIZER_DIR`` names."""
-    return "file://" + os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
+    return os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
 
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document."""
-    return encoded_digests(table(spark, data_dir, "documents"), read_ranks(spark, rank_file()))
+    return encoded_digests(table(spark, data_dir, "documents"), read_ranks(rank_file()))
 
 
 def find_document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:

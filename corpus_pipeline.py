@@ -40,7 +40,7 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document and the bytes they decode to."""
-    return encode_documents(docs, read_ranks(spark, rank_file()))
+    return encode_documents(docs, read_ranks(rank_file()))
 
 
 STAGES = [
