@@ -42,7 +42,7 @@ def _read(spark: SparkSession, layout: str, paths: list[str]) -> DataFrame:
     if layout == "blocks":
         return read_rating_blocks(spark, paths)
     if layout == "raw":
-        return read_raw_ratings(spark, paths).withColumn("block_id", F.lit(None).cast("bigint"))
+        return read_raw_ratings(spark, paths)
     return spark.read.parquet(*paths)
 
 

@@ -19,7 +19,7 @@ from cobasket.operators.rules import association_rules as rules_of
 from cobasket.plans.pipeline import mine, mine_per_block
 from cobasket.session import run_folder
 from cobasket.sources.blocks import RATING_COLUMNS, explode_rating_blocks, read_rating_blocks
-from cobasket.sources.lines import parse_itemset_lines, rule_lines, write_results
+from cobasket.sources.lines import parse_itemset_lines, read_level_lines, rule_lines, write_results
 from cobasket.sources.raw import (
     check_rating_lines as check_lines,
     parse_raw_lines,
@@ -200,7 +200,8 @@ def previous_run_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _candidates(spark: SparkSession, data_dir: str, prune: bool) -> DataFrame:
     sets = _distinct_sets(spark, data_dir).select(F.col("k").alias("_level"), "itemset")
-    cands = generate_candidates(sets, ["_level"], prune=prune)
+    n_rows = sets.agg(F.sum(F.size("itemset"))).first()[0] or 0
+    cands = generate_candidates(sets, ["_level"], prune=prune, n_rows=n_rows)
     return cands.select("itemset", F.size("itemset").cast("int").alias("k"))
 
 
@@ -224,7 +225,7 @@ def rule_lines_from_itemset_files(spark: SparkSession, data_dir: str) -> DataFra
     lines = rule_lines(level_rules(spark, data_dir))
     folder = run_folder(spark, "rule-lines")
     lines.write.partitionBy("k").text(folder)
-    return spark.read.text(folder).select(F.col("k").cast("int"), F.col("value").alias("line"))
+    return read_level_lines(spark, folder)
 
 
 def count_candidate_support(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -306,36 +306,28 @@ def write_viewer_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
     return written.select(F.col("basket_id").alias("viewer_id"), "line")
 
 
-def _read_back_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.text(folder).select(F.col("k").cast("int"), F.col("value").alias("line"))
-
-
 def write_itemset_lines(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Frequent sets of the ratings table as ``t1,t2<TAB>support`` lines, a folder per level."""
     from cobasket.session import run_folder
-    from cobasket.sources.lines import write_itemsets
+    from cobasket.sources.lines import read_level_lines, write_itemsets
 
     folder = run_folder(spark, "itemset-lines")
     write_itemsets(mine(ratings(spark, data_dir), cutoff).itemsets, folder, mode="errorifexists")
-    return _read_back_lines(spark, folder)
+    return read_level_lines(spark, folder)
 
 
 def write_rule_lines(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Rules of the ratings table as ``[a, b] -> c<TAB>confidence`` lines, a folder per level."""
     from cobasket.session import run_folder
-    from cobasket.sources.lines import write_rules
+    from cobasket.sources.lines import read_level_lines, write_rules
 
     folder = run_folder(spark, "rule-lines")
     write_rules(mine(ratings(spark, data_dir), cutoff).rules(), folder, mode="errorifexists")
-    return _read_back_lines(spark, folder)
+    return read_level_lines(spark, folder)
 
 
 def write_results_by_level(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Frequent sets, rules and kept baskets written as Parquet split by level, counted back.
-
-    The result is written twice to the same location to show that a rerun
-    replaces the earlier output.
-    """
+    """Frequent sets, rules and kept baskets written as Parquet split by level, counted back."""
     from cobasket.session import run_folder
     from cobasket.sources.lines import write_results
 
@@ -350,10 +342,9 @@ def write_results_by_level(spark: SparkSession, data_dir: str, cutoff: float = C
     if kept is not None:
         outputs["baskets"] = kept
     folder = run_folder(spark, "results-by-level")
-    for _ in range(2):
-        written = write_results(outputs, folder, fmt="parquet", mode="overwrite")
+    written = write_results(outputs, folder, fmt="parquet", mode="overwrite")
     frames = [
-        spark.read.parquet(path).groupBy("k").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+        spark.read.schema(outputs[name].schema).parquet(path).groupBy("k").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
             F.lit(name).alias("output"), F.col("k").cast("int"), "rows"
         )
         for name, path in written.items()
@@ -364,12 +355,17 @@ def write_results_by_level(spark: SparkSession, data_dir: str, cutoff: float = C
     return out
 
 
-def resume_mining_after_stop(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, stop_after: int = 2) -> DataFrame:
-    """Mine with per-level commits, stop after ``stop_after`` levels, then resume to the end."""
+def resume_mining_after_stop(
+    spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, stop_after: int = 2, folder: str | None = None
+) -> DataFrame:
+    """Mine with per-level commits, stop after ``stop_after`` levels, then resume to the end.
+
+    A run that really stopped is continued by naming its ``folder`` again.
+    """
     from cobasket.plans.resume import LevelStore, frequent_from_store, mine_resumable
     from cobasket.session import run_folder
 
-    store = LevelStore(spark, run_folder(spark, "resumable-mining"))
+    store = LevelStore(spark, folder or run_folder(spark, "resumable-mining"))
     tx = viewer_titles(spark, data_dir)
     mine_resumable(tx, cutoff, store, stop_after_level=stop_after)
     mine_resumable(tx, cutoff, store)
@@ -380,7 +376,8 @@ def approx_title_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct viewers per title (HyperLogLog++, about 1% error)."""
     from cobasket.operators.approx import approx_item_baskets
 
-    return approx_item_baskets(viewer_titles(spark, data_dir)).select(
+    rows = ratings(spark, data_dir).select(F.col("viewer_id").alias("basket_id"), F.col("title_id").alias("item"))
+    return approx_item_baskets(rows.where(F.col("basket_id").isNotNull())).select(
         F.col("item").alias("title_id"), F.col("est_baskets").alias("est_viewers")
     )
 

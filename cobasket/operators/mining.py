@@ -358,10 +358,10 @@ def frequent_itemsets(
 
     ``n_baskets`` fixes N when the table leaves out baskets that hold no
     item (they still count in the denominator); by default N is the number
-    of distinct baskets given.
+    of distinct baskets given, empty ones included.
     """
     tx = baskets.select("basket_id", F.explode("items").alias("item")).where(F.col("item").isNotNull()).distinct()
-    universe = None
-    if n_baskets is not None:
-        universe = Universe.fixed(baskets.sparkSession, n_baskets, min_support)
+    if n_baskets is None:
+        n_baskets = baskets.where(F.col("basket_id").isNotNull()).select("basket_id").distinct().count()
+    universe = Universe.fixed(baskets.sparkSession, n_baskets, min_support)
     return mine_itemsets(tx, min_support, max_size=max_size, universe=universe, method=method)

@@ -29,12 +29,15 @@ def mine(
 
     The item cap is inclusive and the basket cap exclusive; both bound id
     values and are applied before N is counted.  With ``per_block`` level one
-    is judged per block by line count (see :func:`mine_per_block`).
+    is judged per block by line count (see :func:`mine_per_block`), which
+    cannot be combined with ``group_cols``.
     ``method`` (``"levelwise"``, ``"fpgrowth"`` or ``"auto"``) passes through
     to :func:`cobasket.operators.mining.mine_itemsets`.
     """
     capped = cap_baskets(cap_items(df, max_item_id, item_col), max_basket_id, basket_col)
     if per_block:
+        if group_cols:
+            raise ValueError("per-block counting has no groups")
         lines = capped.select(
             F.col(basket_col).alias("basket_id"), F.col(item_col).alias("item"), F.col(block_col).alias("block_id")
         )

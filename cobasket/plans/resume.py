@@ -41,9 +41,9 @@ class LevelStore:
         return row[0] if row else None
 
     def _commit(self, name: str, attempt: str) -> None:
-        self.spark.createDataFrame([(attempt,)], "value STRING").coalesce(1).write.mode("errorifexists").text(
-            self._marker(name)
-        )
+        # A marker without _SUCCESS was cut off by a stop and never counted.
+        marker = self.spark.createDataFrame([(attempt,)], "value STRING").coalesce(1)
+        marker.write.mode("overwrite").text(self._marker(name))
 
     def save_universe(self, universe: Universe) -> None:
         attempt = f"{self.path}/universe/{uuid.uuid4().hex}"

@@ -63,6 +63,13 @@ def write_itemsets(itemsets: DataFrame, path: str, mode: str = "overwrite") -> N
     itemset_lines(itemsets).write.mode(mode).partitionBy("k").text(path)
 
 
+def read_level_lines(spark: SparkSession, path: str) -> DataFrame:
+    """``(k, line)`` from a folder per level; no rows if no level was written."""
+    text = spark.read.text(path)
+    k = F.col("k") if "k" in text.columns else F.lit(None)
+    return text.select(k.cast("int").alias("k"), F.col("value").alias("line"))
+
+
 def parse_itemset_lines(lines: DataFrame, col: str = "value", keep: Sequence[str] = ()) -> DataFrame:
     """Itemset lines into ``(keep..., itemset, k, support)``.
 

@@ -31,6 +31,12 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(p).isDirectory()
+
+
 class BatchLog:
     """Committed outputs of a streaming job, one version per micro-batch."""
 
@@ -61,7 +67,9 @@ class BatchLog:
         attempt = f"{self.path}/data/v={version:012d}/{uuid.uuid4().hex}"
         for name, df in frames.items():
             df.write.parquet(f"{attempt}/{name}")
-        self.spark.createDataFrame([(attempt,)], "value STRING").coalesce(1).write.text(self._marker(version))
+        # A marker without _SUCCESS was cut off by a stop and never counted.
+        marker = self.spark.createDataFrame([(attempt,)], "value STRING").coalesce(1)
+        marker.write.mode("overwrite").text(self._marker(version))
         return attempt
 
     def frame(self, version: int, name: str) -> DataFrame | None:

@@ -17,16 +17,18 @@ from cobasket.operators.baskets import transactions
 from cobasket.operators.mining import ITEMSET_COLUMNS, mine_itemsets
 from cobasket.sources.blocks import explode_rating_blocks
 from cobasket.sources.raw import assign_headers, parse_raw_lines
-from cobasket.streaming.commits import BatchLog
+from cobasket.streaming.commits import BatchLog, is_folder
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    """A file stream over ``<data_dir>/<name>.parquet`` (and later files of that name)."""
-    schema = spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet").schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    """A file stream over the table ``<data_dir>/<name>.parquet``, a folder of files or a single one."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(data_dir)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)
 
 
 def ingest_block_records(records: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
