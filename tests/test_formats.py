@@ -53,8 +53,9 @@ def test_raw_text_across_splits(spark, data_root, scratch):
             f.write("\n".join(values) + "\n")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "512")
     try:
-        numbered = spark_rows(raw_lines_from_text(spark, scratch).select("source_file", "line_no", "value"))
-        parsed = spark_rows(read_raw_ratings(spark, scratch))
+        name = F.element_at(F.split("source_file", "/"), -1).alias("source_file")
+        numbered = spark_rows(raw_lines_from_text(spark, scratch).select(name, "line_no", "value"))
+        parsed = spark_rows(read_raw_ratings(spark, scratch).withColumn("source_file", name).drop("block_id"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     # The text reader ends lines at \r\n too, so stored carriage returns are gone.
