@@ -205,8 +205,11 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
 
     ``n_chars``, where it exists, follows the new text.
     """
+    own = "spans"
+    while own in docs.columns:
+        own += "_"
     private = saved(
-        spans.select("doc_id", F.array_sort(F.concat("strict", "added"), _by_place).alias("spans")).where(F.size("spans") > 0),
+        spans.select("doc_id", F.array_sort(F.concat("strict", "added"), _by_place).alias(own)).where(F.size(own) > 0),
         "private-spans",
     )
 
@@ -220,11 +223,11 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
         )
 
     start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    marked = F.aggregate("spans", start, cut, lambda d: F.concat(d["text"], F.substring("text", d["at"] + 1, F.length("text"))))
+    marked = F.aggregate(own, start, cut, lambda d: F.concat(d["text"], F.substring("text", d["at"] + 1, F.length("text"))))
     out = docs.join(broadcast_if_small(private, private.count()), "doc_id", "left")
-    out = out.withColumn("text", F.when(F.col("spans").isNotNull(), marked).otherwise(F.col("text")))
+    out = out.withColumn("text", F.when(F.col(own).isNotNull(), marked).otherwise(F.col("text")))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col("spans").isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+        n_chars = F.when(F.col(own).isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
         out = out.withColumn("n_chars", n_chars.cast(dict(docs.dtypes)["n_chars"]))
     return out.select(docs.columns)
 
