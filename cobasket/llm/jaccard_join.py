@@ -134,7 +134,8 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 def _centres(classes: DataFrame) -> DataFrame:
     """``centre, doc_id``: each class with the centres of its lists, the centre itself included."""
-    entries = classes.select("doc_id", F.explode("keys").alias("key"))
+    # Dealt once by key: finding the lists and joining them both use that exchange.
+    entries = classes.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     lists = entries.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
     return entries.join(lists.where("centre < last").drop("last"), "key").select("centre", "doc_id").distinct()
 
