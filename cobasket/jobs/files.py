@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.jobs.tables import table
-from cobasket.operators.baskets import transactions
+from cobasket.operators.baskets import build_baskets, support_ratio, transactions
 from cobasket.operators.candidates import generate_candidates
 from cobasket.operators.counting import count_support
 from cobasket.operators.mining import ITEMSET_COLUMNS, Universe
@@ -172,7 +172,7 @@ def read_itemset_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_itemsets(spark, data_dir).select("line_id", "level", "file_name", "itemset", "k", "support")
 
 
-def _distinct_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+def earlier_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each set of the files once, with its largest written support."""
     return level_itemsets(spark, data_dir).groupBy("itemset").agg(
         F.max("k").alias("k"), F.max("support").alias("support")
@@ -199,7 +199,7 @@ def previous_run_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _candidates(spark: SparkSession, data_dir: str, prune: bool) -> DataFrame:
-    sets = _distinct_sets(spark, data_dir).select(F.col("k").alias("_level"), "itemset")
+    sets = earlier_itemsets(spark, data_dir).select(F.col("k").alias("_level"), "itemset")
     n_rows = sets.agg(F.sum(F.size("itemset"))).first()[0] or 0
     cands = generate_candidates(sets, ["_level"], prune=prune, n_rows=n_rows)
     return cands.select("itemset", F.size("itemset").cast("int").alias("k"))
@@ -217,7 +217,7 @@ def generate_level_candidates_pruned(spark: SparkSession, data_dir: str) -> Data
 
 def level_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rules of an earlier run's sets, confidence from the supports as written."""
-    return rules_of(_distinct_sets(spark, data_dir))
+    return rules_of(earlier_itemsets(spark, data_dir))
 
 
 def rule_lines_from_itemset_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -228,17 +228,18 @@ def rule_lines_from_itemset_files(spark: SparkSession, data_dir: str) -> DataFra
     return read_level_lines(spark, folder)
 
 
-def count_candidate_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Viewers of the ratings table holding every title of each set of the files."""
-    sets = _distinct_sets(spark, data_dir).select("itemset")
+def support_of(spark: SparkSession, data_dir: str, sets: DataFrame) -> DataFrame:
+    """``itemset, k, support_count, support`` of given title sets; a set that no viewer holds gives no row."""
     tx = transactions(table(spark, data_dir, "title_ratings"), "viewer_id", "title_id")
     universe = Universe.of(tx, 0.0)
-    from cobasket.operators.baskets import build_baskets
-
-    counts = count_support(build_baskets(tx), sets)
-    return universe.attach(counts).select(
+    return universe.attach(count_support(build_baskets(tx), sets)).select(
         "itemset",
         F.size("itemset").cast("int").alias("k"),
         "support_count",
-        (F.col("support_count").cast("double") / F.col("n_baskets").cast("double")).alias("support"),
+        support_ratio(F.col("support_count"), F.col("n_baskets")).alias("support"),
     )
+
+
+def count_candidate_support(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Viewers of the ratings table holding every title of each set of the files."""
+    return support_of(spark, data_dir, earlier_itemsets(spark, data_dir).select("itemset"))

@@ -50,7 +50,7 @@ rh AS (
                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS header_line_no
   FROM rl),
 raw_rows AS (
-  SELECT source_file, line_no, title_id,
+  SELECT source_file, line_no, title_id, header_line_no,
          CAST(trim(split_part(line, ',', 1)) AS BIGINT) AS viewer_id,
          CASE WHEN len(string_split(line, ',')) = 3
                    AND regexp_full_match(trim(split_part(line, ',', 2)), '-?[0-9]{1,9}')
@@ -377,8 +377,7 @@ FROM rules LEFT JOIN counts ON counts.antecedent = rules.antecedent AND counts.c
 
 # Per-block counting: level one per block by line count, baskets from
 # lines of passing blocks, later levels by distinct viewers, N over all lines.
-_PER_BLOCK = "WITH RECURSIVE " + BLOCK_LINES + r""",
-allr AS (SELECT viewer_id AS b, title_id AS i, block_id FROM block_rows WHERE viewer_id IS NOT NULL),
+_BLOCK_LEVELS = r""",
 n AS (SELECT count(DISTINCT b) AS n FROM allr),
 pb AS (SELECT i, block_id, count(*) AS c FROM allr GROUP BY i, block_id
        HAVING CAST(count(*) AS DOUBLE) / (SELECT n FROM n) > CAST(0.15 AS DOUBLE)),
@@ -396,9 +395,13 @@ lvl(itemset, k, c) AS (
 ),
 sup AS (SELECT itemset, k, c, CAST(c AS DOUBLE) / (SELECT n FROM n) AS support FROM lvl)"""
 
-PER_BLOCK_ITEMSETS = _PER_BLOCK + """
+_PER_BLOCK = "WITH RECURSIVE " + BLOCK_LINES + """,
+allr AS (SELECT viewer_id AS b, title_id AS i, block_id FROM block_rows WHERE viewer_id IS NOT NULL)""" + _BLOCK_LEVELS
+_SUPPORTS = """
 SELECT itemset, CAST(k AS INTEGER) AS k, CAST(c AS BIGINT) AS support_count, support FROM sup"""
 
+PER_BLOCK_ITEMSETS = _PER_BLOCK + _SUPPORTS
+
 PER_BLOCK_RULES = _PER_BLOCK + """,
 r AS (SELECT itemset, k, support, t AS consequent, list_filter(itemset, lambda y: y <> t) AS antecedent
       FROM sup, unnest(itemset) AS u(t) WHERE k >= 2)
@@ -428,3 +431,93 @@ first AS (
 SELECT CAST(k AS INTEGER) AS k, CAST(n_candidates AS BIGINT) AS n_candidates, CAST(n_frequent AS BIGINT) AS n_frequent,
        CAST(n_baskets_kept AS BIGINT) AS n_baskets_kept
 FROM (SELECT * FROM first UNION ALL SELECT * FROM upper)"""
+
+# Per-block counting of the raw download: a block for every header line.
+RAW_PER_BLOCK_ITEMSETS = "WITH RECURSIVE " + RAW_LINES + """,
+allr AS (SELECT viewer_id AS b, title_id AS i, source_file || ':' || header_line_no AS block_id FROM raw_rows)""" + (
+    _BLOCK_LEVELS + _SUPPORTS
+)
+
+DECADE_ITEMSETS = frequent_sets(
+    "SELECT CAST(release_year // 10 * 10 AS INTEGER) AS g, viewer_id AS b, title_id AS i "
+    "FROM title_ratings JOIN titles USING (title_id)",
+    "0.1",
+) + """
+SELECT lvl.g AS release_decade, itemset, CAST(k AS INTEGER) AS k, CAST(c AS BIGINT) AS support_count,
+       CAST(c AS DOUBLE) / n.n AS support
+FROM lvl JOIN n ON lvl.g = n.g"""
+
+EARLIER_RUN_CHANGES = frequent_sets(RATINGS_TX, "0.15", pre=LEVEL_SETS + ",") + """,
+old AS (SELECT itemset, support AS old_support FROM sets WHERE support IS NOT NULL),
+every AS (SELECT itemset FROM old UNION SELECT itemset FROM lvl),
+held AS (SELECT every.itemset, count(bk.b) AS c FROM every LEFT JOIN bk ON list_has_all(bk.items, every.itemset)
+         GROUP BY every.itemset)
+SELECT held.itemset, CAST(len(held.itemset) AS INTEGER) AS k, old_support,
+       coalesce(CAST(held.c AS DOUBLE) / (SELECT n FROM n), 0) AS new_support,
+       CASE WHEN old_support IS NULL THEN 'new' WHEN lvl.itemset IS NULL THEN 'gone' ELSE 'kept' END AS change
+FROM held LEFT JOIN old ON old.itemset = held.itemset LEFT JOIN lvl ON lvl.itemset = held.itemset"""
+
+# Each frequent order is continued by what its followers rated on a later day.
+TITLE_SEQUENCES = """WITH RECURSIVE
+f AS (SELECT viewer_id AS b, title_id AS i, min(rated_on) AS d FROM title_ratings
+      WHERE viewer_id IS NOT NULL AND rated_on IS NOT NULL GROUP BY viewer_id, title_id),
+n AS (SELECT count(DISTINCT b) AS n FROM f),
+v AS (SELECT b, list(i ORDER BY i) AS items, list(d ORDER BY i) AS days FROM f GROUP BY b),
+lvl(s, k, c) AS (
+  SELECT [i], 1, count(*) FROM f GROUP BY i
+  HAVING CAST(count(*) AS DOUBLE) / (SELECT n FROM n) > CAST(0.02 AS DOUBLE)
+  UNION ALL
+  SELECT list_append(s, f.i), any_value(k) + 1, count(*)
+  FROM (SELECT l.s, l.k, v.b, list_transform(l.s, lambda x: v.days[list_position(v.items, x)]) AS days
+        FROM lvl l JOIN v ON list_has_all(v.items, l.s)) AS x
+  JOIN f ON f.b = x.b AND f.d > x.days[-1]
+  WHERE list_sort(list_distinct(x.days)) = x.days
+  GROUP BY list_append(s, f.i)
+  HAVING CAST(count(*) AS DOUBLE) / (SELECT n FROM n) > CAST(0.02 AS DOUBLE))
+SELECT s AS sequence, CAST(k AS INTEGER) AS k, CAST(c AS BIGINT) AS support_count,
+       CAST(c AS DOUBLE) / (SELECT n FROM n) AS support
+FROM lvl"""
+
+SIMILAR_TITLES = """WITH tx AS (SELECT DISTINCT viewer_id, title_id FROM title_ratings WHERE viewer_id IS NOT NULL),
+c AS (SELECT title_id, count(*) AS c FROM tx GROUP BY title_id),
+p AS (SELECT a.title_id, b.title_id AS similar_title_id, count(*) AS n_both
+      FROM tx a JOIN tx b ON a.viewer_id = b.viewer_id AND a.title_id <> b.title_id GROUP BY ALL),
+s AS (SELECT p.*, CAST(n_both AS DOUBLE) / (ca.c + cb.c - n_both) AS similarity
+      FROM p JOIN c ca ON ca.title_id = p.title_id JOIN c cb ON cb.title_id = p.similar_title_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY title_id ORDER BY similarity DESC, similar_title_id) AS rank FROM s)
+SELECT title_id, CAST(rank AS INTEGER) AS rank, similar_title_id, n_both, similarity FROM r WHERE rank <= 10"""
+
+LATEST_RATINGS = """SELECT viewer_id, title_id, rating, rated_on, ingested_at FROM title_ratings
+WHERE source_file <> 'holdout.txt' AND viewer_id IS NOT NULL AND rated_on IS NOT NULL AND rating BETWEEN 1 AND 5
+QUALIFY row_number() OVER (PARTITION BY viewer_id, title_id ORDER BY rated_on DESC, ingested_at DESC, rating DESC) = 1"""
+
+YEARLY_PAIR_SUPPORT = """WITH tx AS (SELECT DISTINCT year(rated_on) AS y, viewer_id AS b, title_id AS i FROM title_ratings
+           WHERE viewer_id IS NOT NULL AND rated_on IS NOT NULL),
+n AS (SELECT y, count(DISTINCT b) AS n FROM tx GROUP BY y),
+ft AS (SELECT tx.* FROM tx JOIN n USING (y)
+       QUALIFY CAST(count(*) OVER (PARTITION BY y, i) AS DOUBLE) / n > CAST(0.01 AS DOUBLE)),
+p AS (SELECT a.y, [a.i, b.i] AS itemset, count(*) AS c FROM ft a JOIN ft b ON a.y = b.y AND a.b = b.b AND a.i < b.i
+      GROUP BY ALL),
+s AS (SELECT p.*, CAST(c AS DOUBLE) / n.n AS support FROM p JOIN n USING (y))
+SELECT CAST(y AS INTEGER) AS year, itemset, c AS support_count, support, support > CAST(0.01 AS DOUBLE) AS frequent,
+       CAST(count(*) FILTER (WHERE support > CAST(0.01 AS DOUBLE)) OVER (PARTITION BY itemset) AS INTEGER) AS frequent_years
+FROM s"""
+
+RULE_LIFT = frequent_sets(RATINGS_TX, "0.1") + """,
+sup AS (SELECT itemset, k, CAST(c AS DOUBLE) / n.n AS support FROM lvl JOIN n ON lvl.g = n.g),
+r AS (SELECT itemset, k, support, t AS consequent, list_filter(itemset, lambda y: y <> t) AS antecedent
+      FROM sup, unnest(itemset) AS u(t) WHERE k >= 2)
+SELECT r.antecedent, r.consequent, CAST(r.k AS INTEGER) AS k, r.support, r.support / a.support AS confidence,
+       r.support / a.support / c.support AS lift, r.support - a.support * c.support AS leverage
+FROM r JOIN sup a ON a.itemset = r.antecedent JOIN sup c ON c.itemset = [r.consequent]"""
+
+SPLIT_BLOCK_TITLES = "WITH " + BLOCK_LINES + """,
+n AS (SELECT count(DISTINCT viewer_id) AS n FROM block_rows),
+b AS (SELECT title_id, block_id, CAST(count(*) AS DOUBLE) / (SELECT n FROM n) > CAST(0.15 AS DOUBLE) AS passed
+      FROM block_rows GROUP BY title_id, block_id),
+v AS (SELECT title_id, viewer_id, bool_or(passed) AS stays FROM block_rows JOIN b USING (title_id, block_id)
+      GROUP BY title_id, viewer_id),
+t AS (SELECT title_id, count(*) AS n_blocks, count(*) FILTER (WHERE passed) AS n_passing FROM b GROUP BY title_id)
+SELECT title_id, any_value(n_blocks), any_value(n_passing), count(*), count(*) FILTER (WHERE NOT stays)
+FROM t JOIN v USING (title_id) WHERE n_passing BETWEEN 1 AND n_blocks - 1
+GROUP BY title_id"""

@@ -128,3 +128,19 @@ def write_results(
             ).partitionBy("k").text(target)
         written[name] = target
     return written
+
+
+def write_iterations(result, path: str) -> None:
+    """Write the levels of a mining run as text: ``path/iteration_k/itemsets``, ``rules`` and ``baskets``.
+
+    Rules start at level two; baskets are there for runs that track them.
+    Fails where a level was written before.
+    """
+    rules = result.rules()
+    for k, sets in result.levels.items():
+        folder = f"{path}/iteration_{k}"
+        itemset_lines(sets).select("line").write.text(f"{folder}/itemsets")
+        if k > 1:
+            rule_lines(rules.where(F.col("k") == k)).select("line").write.text(f"{folder}/rules")
+        if k in result.kept_baskets:
+            basket_lines(result.kept_baskets[k]).select("line").write.text(f"{folder}/baskets")

@@ -2,7 +2,7 @@
 
 import pytest
 
-from cobasket.jobs import files, orders, ratings, streams
+from cobasket.jobs import files, orders, ratings, reports, streams
 from cobasket.jobs import reference_sql as sql
 
 from helpers import duck_rows, spark_rows
@@ -64,6 +64,15 @@ CASES = [
     (streams.stream_raw_download_ingest, sql.RAW_RATINGS),
     (streams.stream_title_viewer_counts, sql.TITLE_VIEWER_COUNTS),
     (streams.remine_on_new_ratings, sql.TITLE_ITEMSETS),
+    (reports.mine_download_per_block, sql.RAW_PER_BLOCK_ITEMSETS),
+    (reports.itemsets_by_release_decade, sql.DECADE_ITEMSETS),
+    (reports.changes_since_earlier_run, sql.EARLIER_RUN_CHANGES),
+    (reports.title_sequences, sql.TITLE_SEQUENCES),
+    (reports.similar_titles, sql.SIMILAR_TITLES),
+    (reports.latest_ratings, sql.LATEST_RATINGS),
+    (reports.pair_support_by_year, sql.YEARLY_PAIR_SUPPORT),
+    (reports.rule_lift, sql.RULE_LIFT),
+    (reports.split_block_titles, sql.SPLIT_BLOCK_TITLES),
 ]
 
 
