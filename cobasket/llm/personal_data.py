@@ -72,7 +72,7 @@ def strict_spans(text: str) -> list[Span]:
         done = domain.end() if domain else at + 1
         at = text.find("@", done)
     for m in IP.finditer(text):
-        if all(len(part.lstrip("0")) < 4 and int(part) <= 255 for part in m[0].split(".")):
+        if all(len(part) < 4 and int(part or "0") <= 255 for part in (p.lstrip("0") for p in m[0].split("."))):
             spans.append(Span("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13 and 13 <= len(digits := _digits(m[0])) <= 19 and passes_luhn(digits):

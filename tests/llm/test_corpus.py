@@ -279,3 +279,9 @@ def test_filters_keep_columns(spark, small, docs):
     benchmark = spark.read.parquet(f"{small}/benchmark.parquet")
     for kept in (keep_good_documents(docs), drop_near_copies(docs), drop_contaminated(docs, benchmark)):
         assert kept.columns == docs.columns and 500 < kept.count() < docs.count()
+
+
+def test_address_parts_may_have_thousands_of_leading_zeros():
+    zeros = "0" * 5000
+    assert strict_spans(f"{zeros}.{zeros}7.0.255")[0] == ("ip", 0, 10008)
+    assert not [s for s in strict_spans(f"{zeros}256.1.1.1") if s.kind == "ip"]
