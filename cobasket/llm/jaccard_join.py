@@ -15,6 +15,10 @@ The boundary is the set size at which the estimated number of entries is
 lowest.  The smallest class of a list is its centre; a class is compared with
 the whole group around each of its centres, once, and a group reports only
 links that join something new.  A large group is cut into tiles of bounded size.
+
+Before any set is sent, groups are thinned by sketches: elements counted in 256
+bins.  Two sets differ by at least as many elements as their bins do, so a class
+whose bins are too far from all others in the group has no similar set there.
 """
 
 from __future__ import annotations
@@ -42,6 +46,7 @@ LIST_COST = 4.0  # of an inverted-list entry against a subset entry, which costs
 LINKS = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 PAIR = np.uint64(0xD6E8FEB86659FD93)
 TILE = 1000  # classes of a group in one task, twice
+BINS = 256
 
 
 def droppable(size: int, percent: int) -> int:
@@ -88,6 +93,26 @@ def set_keys(own: np.ndarray, frequent: np.ndarray, boundary: int, percent: int)
     return np.concatenate(keys).view(np.int64).tolist()
 
 
+def sketch(own: np.ndarray) -> bytes:
+    """How many elements of a set fall into each bin, one byte a bin (255: that many or more)."""
+    counts = np.bincount((own & np.uint64(BINS - 1)).astype(np.int64), minlength=BINS)
+    return np.minimum(counts, 255).astype(np.uint8).tobytes()
+
+
+def may_have_partner(sizes: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """For each set whether another one may be similar, by size and bins; never false for similar sets."""
+    found = np.zeros(len(sizes), dtype=bool)
+    for i in range(len(sizes)):
+        if found[i]:
+            continue
+        near = np.flatnonzero(np.minimum(sizes, sizes[i]) * 100 >= np.maximum(sizes, sizes[i]) * percent)
+        apart = np.abs(sketches[near] - sketches[i]).sum(axis=1, dtype=np.int64)
+        close = near[apart * (100 + percent) <= (sizes[near] + sizes[i]) * (100 - percent)]
+        if len(close) > 1:  # the set itself is always there
+            found[close] = True
+    return found
+
+
 def _frequent_shingles(docs: DataFrame, width: int) -> DataFrame:
     """Shingles in many documents of some part of the input, with the sizes of all sets.
 
@@ -108,7 +133,7 @@ def _frequent_shingles(docs: DataFrame, width: int) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, signature, keys``; equal sets have equal signatures."""
+    """``doc_id, n_shingles, signature, sketch, keys``; equal sets have equal signatures."""
     counts = saved(_frequent_shingles(docs, width), "shingle-counts")
     sizes = {r["size"]: r["n"] for r in counts.where("shingle is null").select("size", "n").collect()}
     least = max(4, FREQUENT_SHARE * sum(sizes.values()))
@@ -120,15 +145,17 @@ def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
         frequent, boundary = shared.value
         for batch in batches:
             rows = [
-                (len(s), hashlib.md5(s.tobytes()).digest() if len(s) else None, set_keys(s, frequent, boundary, percent) if len(s) else [])
+                (len(s), hashlib.md5(s.tobytes()).digest(), sketch(s), set_keys(s, frequent, boundary, percent))
+                if len(s)
+                else (0, None, None, [])
                 for s in shingle_sets(batch["text"], width)
             ]
-            out = pd.DataFrame(rows, columns=["n_shingles", "signature", "keys"])
+            out = pd.DataFrame(rows, columns=["n_shingles", "signature", "sketch", "keys"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(
-        profiled, "doc_id long, n_shingles long, signature binary, keys array<long>"
+        profiled, "doc_id long, n_shingles long, signature binary, sketch binary, keys array<long>"
     )
 
 
@@ -173,9 +200,39 @@ def link_group(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tu
     return links
 
 
+def _tiles(members: DataFrame, tile: int) -> DataFrame:
+    """``centre, i, j, doc_id``: a group of n classes is cut into chunks; tile (i, j) compares chunk i with chunk j."""
+    chunks = members.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("chunks"))
+    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
+    others = F.transform(
+        F.sequence(F.lit(0), F.col("chunks") - 1),
+        lambda j: F.struct(F.least(F.col("own"), j).alias("i"), F.greatest(F.col("own"), j).alias("j")),
+    )
+    return (
+        members.join(chunks, "centre")
+        .withColumn("own", own)
+        .select("centre", "doc_id", F.explode(others).alias("tile"))
+        .select("centre", "tile.*", "doc_id")
+    )
+
+
+def _thinned(members: DataFrame, classes: DataFrame, percent: int, tile: int) -> DataFrame:
+    """``members`` without the classes that have no similar set in the group, as far as sketches tell."""
+
+    def thinned(group: pa.Table) -> pa.Table:
+        bins = np.frombuffer(b"".join(group["sketch"].to_pylist()), dtype=np.uint8).reshape(-1, BINS).astype(np.int16)
+        keep = may_have_partner(group["n_shingles"].to_numpy(), bins, percent)
+        return group.select(["centre", "doc_id"]).filter(pa.array(keep))
+
+    sketches = classes.select("doc_id", "n_shingles", "sketch")
+    tiles = _tiles(members, tile).join(sketches, "doc_id").groupBy("centre", "i", "j")
+    return tiles.applyInArrow(thinned, "centre long, doc_id long").distinct()
+
+
 def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int, tile: int = TILE) -> DataFrame:
     """``a, b``: enough links to connect all similar classes."""
-    members = saved(_centres(classes), "similar-groups")
+    groups = saved(_centres(classes), "similar-groups")
+    members = saved(_thinned(groups, classes, percent, tile), "thinned-groups")
     needed = members.select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(broadcast_if_small(needed, needed.count()), "doc_id", "left_semi")
 
@@ -185,19 +242,6 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int,
             yield pd.DataFrame({"doc_id": batch["doc_id"], "elements": sets})
 
     sets = texts.mapInPandas(shingled, "doc_id long, elements binary")
-    # A group of n classes is cut into c chunks; tile (i, j) compares chunk i with chunk j.
-    chunks = members.groupBy("centre").agg(F.ceil(F.count(F.lit(1)) / tile).cast("int").alias("chunks"))
-    own = F.pmod(F.xxhash64("doc_id"), F.col("chunks")).cast("int")
-    others = F.transform(
-        F.sequence(F.lit(0), F.col("chunks") - 1),
-        lambda j: F.struct(F.least(F.col("own"), j).alias("i"), F.greatest(F.col("own"), j).alias("j")),
-    )
-    tiles = (
-        members.join(chunks, "centre")
-        .withColumn("own", own)
-        .select("centre", "doc_id", "own", F.explode(others).alias("tile"))
-        .select("centre", "doc_id", "own", "tile.*")
-    )
 
     def linked(group: pa.Table) -> pa.Table:
         group = group.sort_by("doc_id")
@@ -205,7 +249,7 @@ def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int,
         links = link_group(group["doc_id"].to_numpy(), arrays, percent)
         return pa.table({"a": [a for a, _ in links], "b": [b for _, b in links]}, schema=LINKS)
 
-    return tiles.join(sets, "doc_id").groupBy("centre", "i", "j").applyInArrow(linked, "a long, b long")
+    return _tiles(members, tile).join(sets, "doc_id").groupBy("centre", "i", "j").applyInArrow(linked, "a long, b long")
 
 
 def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:

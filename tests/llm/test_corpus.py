@@ -8,13 +8,14 @@ import random
 import re
 import zipfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from cobasket.llm import jobs
 from cobasket.llm.byte_bpe import SPLIT_PATTERN, encode_documents, encoded_digests, read_ranks
 from cobasket.llm.decontamination import contamination, drop_contaminated
-from cobasket.llm.jaccard_join import drop_near_copies, link_group, near_copies
+from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_have_partner, near_copies, sketch
 from cobasket.llm.licenses import SENTENCES, find_licenses, scan_licenses
 from cobasket.llm.personal_data import find_spans, redact, strict_spans
 from cobasket.llm.boosting import CalibratedTrees
@@ -285,3 +286,17 @@ def test_address_parts_may_have_thousands_of_leading_zeros():
     zeros = "0" * 5000
     assert strict_spans(f"{zeros}.{zeros}7.0.255")[0] == ("ip", 0, 10008)
     assert not [s for s in strict_spans(f"{zeros}256.1.1.1") if s.kind == "ip"]
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sketches_keep_every_set_with_a_similar_one(percent):
+    r = np.random.default_rng(5)
+    sets = []
+    for size in [1, 9, 10, 40, 300, 3000, 90_000]:
+        own = np.unique(r.integers(0, 2**64, size, dtype=np.uint64))
+        sets += [own, own[: -(-len(own) * percent // 100)], r.integers(0, 2**64, size, dtype=np.uint64)]
+    bins = np.array([np.frombuffer(sketch(s), dtype=np.uint8) for s in sets], dtype=np.int16)
+    found = may_have_partner(np.array([len(s) for s in sets]), bins, percent)
+    assert bins.shape == (21, BINS)
+    assert all(found[i] and found[i + 1] for i in range(0, 21, 3))
+    assert not found[14]  # 300 elements of its own
