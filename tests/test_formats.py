@@ -86,3 +86,16 @@ def test_rating_blocks_job_reads_back(spark, data_root):
     sizes = {(r["block_id"], r["title_id"]): r["n_lines"] for r in written.collect()}
     expected = ratings.viewer_rows(spark, d).groupBy("block_id", "title_id").count().collect()
     assert sizes == {(r["block_id"], r["title_id"]): r["count"] for r in expected}
+
+
+def test_levels_of_the_raw_download_are_written_where_the_caller_says(spark, data_root, scratch):
+    from cobasket.jobs.reports import mine_download_per_block
+    from cobasket.sources.lines import read_baskets, read_itemsets
+
+    found = mine_download_per_block(spark, f"{data_root}/sf0.001", output=f"{scratch}/run")
+    per_level = {r["k"]: r["count"] for r in found.groupBy("k").count().collect()}
+    assert 2 in per_level
+    for k, n in per_level.items():
+        assert read_itemsets(spark, f"{scratch}/run/iteration_{k}/itemsets").count() == n
+        assert read_baskets(spark, f"{scratch}/run/iteration_{k}/baskets").count() > 0
+    assert spark.read.text(f"{scratch}/run/iteration_2/rules").count() == 2 * per_level[2]
