@@ -12,11 +12,14 @@ from __future__ import annotations
 import math
 import random
 import re
+from bisect import bisect_left, bisect_right
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -91,6 +94,26 @@ def proposals(text: str) -> list[Span]:
     return found
 
 
+def untouched(spans: Iterable[Span], taken: list[Span]) -> list[Span]:
+    """The spans that overlap none of ``taken``."""
+    taken = sorted(taken, key=lambda t: t.start)
+    starts, reach = [t.start for t in taken], list(accumulate((t.end for t in taken), max))
+    before = ((s, bisect_left(starts, s.end)) for s in spans)
+    return [s for s, n in before if n == 0 or reach[n - 1] <= s.start]
+
+
+def without_overlap(ranked: Iterable[Span]) -> list[Span]:
+    """Spans in order of place, of which each overlaps none that is ranked before it."""
+    starts: list[int] = []
+    chosen: list[Span] = []
+    for s in ranked:
+        i = bisect_right(starts, s.start)
+        if (i == 0 or chosen[i - 1].end <= s.start) and (i == len(chosen) or s.end <= chosen[i].start):
+            starts.insert(i, s.start)
+            chosen.insert(i, s)
+    return chosen
+
+
 def format_features(text: str, span: Span) -> list[float]:
     """Format of a proposal and the words before it."""
     own = text[span.start : span.end]
@@ -169,9 +192,7 @@ def find_spans(docs: DataFrame, model: CalibratedTrees, threshold: float = THRES
             strict, proposed = [], []
             for text in batch["text"]:
                 own = strict_spans(text or "")
-                free = [
-                    p for p in proposals(text or "") if all(p.end <= s.start or s.end <= p.start for s in own)
-                ]
+                free = untouched(proposals(text or ""), own)
                 strict.append([s._asdict() for s in own])
                 proposed.append([p._asdict() | {"features": format_features(text, p)} for p in free])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "strict": strict, "proposed": proposed})
@@ -183,23 +204,36 @@ def find_spans(docs: DataFrame, model: CalibratedTrees, threshold: float = THRES
     )
     scored = model.score(found.select("doc_id", F.explode("proposed").alias("p")).select("doc_id", "p.*"))
 
-    def add_if_free(chosen, p):
-        free = ~F.exists(chosen, lambda c: (c["start"] < p["end"]) & (p["start"] < c["end"]))
-        span = F.struct(p["kind"].alias("kind"), p["start"].alias("start"), p["end"].alias("end"))
-        return F.when(free, F.concat(chosen, F.array(span))).otherwise(chosen)
-
     best_first = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("rank"), "start", "end", "kind")))
+
+    def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            ranked = ([Span(r["kind"], r["start"], r["end"]) for r in row] for row in batch["ranked"].to_pylist())
+            added = [[s._asdict() for s in without_overlap(row)] for row in ranked]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(added, span)], ["doc_id", "added"])
+
     added = (
         scored.where(F.col("score") >= threshold)
         .groupBy("doc_id")
         .agg(best_first.alias("ranked"))
-        .select("doc_id", F.aggregate("ranked", F.array().cast(f"array<{SPAN}>"), add_if_free).alias("added"))
+        .mapInArrow(chosen, f"doc_id {kind}, added array<{SPAN}>")
     )
     return found.select("doc_id", "strict").join(added, "doc_id", "left").select(
         "doc_id", "strict", F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")
     )
 
 
+def mark_spans(text: str, spans: Iterable[Span]) -> str:
+    """``text`` with each span replaced by its kind; overlapping spans become one mark."""
+    pieces, at = [], 0
+    for s in sorted(spans, key=lambda s: (s.start, -s.end)):
+        if s.start >= at:
+            pieces += [text[at : s.start], f"[{s.kind.upper()}]"]
+        at = max(at, s.end)
+    return "".join([*pieces, text[at:]])
+
+
 def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     """``docs`` with every span of :func:`find_spans` replaced by its kind, such as ``[EMAIL]``.
 
@@ -209,33 +243,25 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
     while own in docs.columns:
         own += "_"
     private = saved(
-        spans.select("doc_id", F.array_sort(F.concat("strict", "added"), _by_place).alias(own)).where(F.size(own) > 0),
-        "private-spans",
+        spans.select("doc_id", F.concat("strict", "added").alias(own)).where(F.size(own) > 0), "private-spans"
     )
 
-    def cut(done, s):
-        # Overlapping spans of different kinds become one mark.
-        fresh = s["start"] >= done["at"]
-        piece = F.concat(F.substring("text", done["at"] + 1, s["start"] - done["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]"))
-        return F.struct(
-            F.when(fresh, F.concat(done["text"], piece)).otherwise(done["text"]).alias("text"),
-            F.greatest(done["at"], s["end"]).alias("at"),
-        )
-
-    start = F.struct(F.lit("").alias("text"), F.lit(0).alias("at"))
-    marked = F.aggregate(own, start, cut, lambda d: F.concat(d["text"], F.substring("text", d["at"] + 1, F.length("text"))))
+    @F.pandas_udf("string")
+    def marked(text: pd.Series, kinds: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
+        rows = zip(text, kinds, starts, ends)
+        return pd.Series([None if k is None else mark_spans(t, map(Span, k, s, e)) for t, k, s, e in rows], dtype=object)
+
+    found = F.col(own).isNotNull()
     out = docs.join(broadcast_if_small(private, private.count()), "doc_id", "left")
-    out = out.withColumn("text", F.when(F.col(own).isNotNull(), marked).otherwise(F.col("text")))
+    # Texts without spans stay where they are; only the others are sent to be marked.
+    new_text = marked(F.when(found, F.col("text")), *[F.col(f"{own}.{part}") for part in Span._fields])
+    out = out.withColumn("text", F.coalesce(new_text, "text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(F.col(own).isNotNull(), F.length("text")).otherwise(F.col("n_chars"))
+        n_chars = F.when(found, F.length("text")).otherwise(F.col("n_chars"))
         out = out.withColumn("n_chars", n_chars.cast(dict(docs.dtypes)["n_chars"]))
     return out.select(docs.columns)
 
 
-def _by_place(a, b):
-    return F.when(a["start"] != b["start"], a["start"] - b["start"]).otherwise(b["end"] - a["end"])
-
-
 def span_text(spans: Column) -> Column:
     """``kind:start:end`` of an array of spans, joined by commas."""
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

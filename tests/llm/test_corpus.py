@@ -17,7 +17,7 @@ from cobasket.llm.byte_bpe import SPLIT_PATTERN, encode_documents, encoded_diges
 from cobasket.llm.decontamination import contamination, drop_contaminated
 from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_have_partner, near_copies, sketch
 from cobasket.llm.licenses import SENTENCES, find_licenses, scan_licenses
-from cobasket.llm.personal_data import find_spans, redact, strict_spans
+from cobasket.llm.personal_data import Span, find_spans, mark_spans, redact, strict_spans, untouched, without_overlap
 from cobasket.llm.boosting import CalibratedTrees
 from cobasket.llm.quality_rules import judge_documents, keep_good_documents, text_counts
 from cobasket.llm.resharding import plan_transfers, reshard, with_slots
@@ -163,6 +163,34 @@ def test_strict_spans_equal_the_plain_patterns():
     assert [s.kind for s in strict_spans("4111 1111 1111 1111, +1 (555) 010-9999, 4111 1111 1111 1112")] == ["card", "phone"]
 
 
+def test_span_choice_equals_comparing_all_spans():
+    r = random.Random(5)
+    for _ in range(200):
+        spans = [Span("number", a, a + r.randint(1, 9)) for a in r.choices(range(60), k=r.randint(0, 12))]
+        taken = [Span("card", a, a + r.randint(1, 9)) for a in r.choices(range(60), k=r.randint(0, 4))]
+        apart = lambda a, b: a.end <= b.start or b.end <= a.start
+        assert untouched(spans, taken) == [s for s in spans if all(apart(s, t) for t in taken)]
+        chosen = []
+        for s in spans:
+            if all(apart(s, c) for c in chosen):
+                chosen.append(s)
+        assert without_overlap(spans) == sorted(chosen, key=lambda s: s.start)
+
+
+def test_scored_spans_are_added_and_marked(spark):
+    # Made-up numbers; a model that is always sure adds every proposal that touches no strict span.
+    text = "call 555-010-9999 or +1 (555) 010-9998, é 127.0.0.1 " + "x" * 50_000 + " 5550109997"
+    frame = spark.createDataFrame([(1, text), (2, None), (3, "plain")], "doc_id long, text string")
+    found = find_spans(frame, CalibratedTrees(constant=1.0))
+    rows = {r["doc_id"]: r for r in found.collect()}
+    assert [s["kind"] for s in rows[1]["strict"]] == ["ip", "phone"]
+    assert [text[s["start"] : s["end"]] for s in rows[1]["added"]] == ["555-010-9999", "5550109997"]
+    assert rows[2]["added"] == rows[3]["added"] == []
+    got = {r["doc_id"]: r["text"] for r in redact(frame, found).collect()}
+    assert got == {1: "call [NUMBER] or [PHONE], é [IP] " + "x" * 50_000 + " [NUMBER]", 2: None, 3: "plain"}
+    assert mark_spans("abcdef", [Span("card", 1, 4), Span("phone", 2, 5)]) == "a[CARD]f"
+
+
 def test_redaction_leaves_other_text_alone(spark):
     rows = [(1, "é mail a.b@example.org now", None), (2, None, None), (3, "", 0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans int")
