@@ -14,6 +14,7 @@ from cobasket.jobs.tables import table
 from cobasket.operators.baskets import build_baskets, support_ratio, transactions
 from cobasket.operators.candidates import generate_candidates
 from cobasket.operators.counting import count_support
+from cobasket.operators.materialize import materialize_counted
 from cobasket.operators.mining import ITEMSET_COLUMNS, Universe
 from cobasket.operators.rules import association_rules as rules_of
 from cobasket.plans.pipeline import mine, mine_per_block
@@ -231,8 +232,9 @@ def rule_lines_from_itemset_files(spark: SparkSession, data_dir: str) -> DataFra
 def support_of(spark: SparkSession, data_dir: str, sets: DataFrame) -> DataFrame:
     """``itemset, k, support_count, support`` of given title sets; a set that no viewer holds gives no row."""
     tx = transactions(table(spark, data_dir, "title_ratings"), "viewer_id", "title_id")
-    universe = Universe.of(tx, 0.0)
-    return universe.attach(count_support(build_baskets(tx), sets)).select(
+    baskets, n_baskets = materialize_counted(build_baskets(tx))
+    universe = Universe.fixed(spark, n_baskets, 0.0)
+    return universe.attach(count_support(baskets, sets, n_baskets=n_baskets)).select(
         "itemset",
         F.size("itemset").cast("int").alias("k"),
         "support_count",

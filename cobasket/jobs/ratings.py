@@ -142,7 +142,7 @@ def candidate_pair_support(spark: SparkSession, data_dir: str, cutoff: float = C
 
     universe, first, n_first, baskets = _frequent_baskets(spark, data_dir, cutoff)
     pairs = _pair_candidates(first, n_first)
-    index = BasketIndex(baskets)
+    index = BasketIndex(baskets, keep_baskets=False, n_baskets=universe.n_baskets)
     counts = index.support(pairs, pairs.count(), 2)
     with_n = universe.attach(counts).withColumn("support", support_ratio(F.col("support_count"), F.col("n_baskets")))
     return with_n.select(
@@ -159,9 +159,9 @@ def match_baskets_to_candidates(spark: SparkSession, data_dir: str, cutoff: floa
 
 def prune_viewer_baskets(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Baskets of frequent titles that hold at least one candidate pair, unchanged."""
-    _, first, n_first, baskets = _frequent_baskets(spark, data_dir, cutoff)
+    universe, first, n_first, baskets = _frequent_baskets(spark, data_dir, cutoff)
     pairs = _pair_candidates(first, n_first)
-    return prune_baskets(baskets, pairs)
+    return prune_baskets(baskets, pairs, n_baskets=universe.n_baskets)
 
 
 def mine_title_ratings(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -247,9 +247,8 @@ def recommend_titles(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF,
     result = mine(ratings(spark, data_dir), cutoff)
     rules = materialize(result.rules())
     singles = result.levels[1].select(F.get("itemset", 0).alias("item"), "support")
-    return recommend(
-        build_baskets(viewer_titles(spark, data_dir)), rules, rules.count(), top, singles, singles.count()
-    )
+    # Rules hold frequent titles only, and so do the baskets of the run.
+    return recommend(result.baskets, rules, rules.count(), top, singles, singles.count())
 
 
 def holdout_rule_hits(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -263,7 +262,7 @@ def holdout_rule_hits(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF
     rules = materialize(result.rules())
     singles = result.levels[1].select(F.get("itemset", 0).alias("item"), "support")
     return rule_hits(
-        build_baskets(transactions(training, "viewer_id", "title_id")),
+        result.baskets,
         transactions(holdout, "viewer_id", "title_id"),
         rules,
         rules.count(),

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 
 from cobasket.operators.mining import ITEMSET_COLUMNS
@@ -43,12 +41,12 @@ def stream_raw_download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "raw-ingest")
     log = BatchLog(spark, f"{folder}/batches")
     ingest_raw_lines(spark, table_stream(spark, data_dir, "rating_lines"), log, f"{folder}/checkpoint").awaitTermination()
-    frames = log.all_frames("rows")
-    if not frames:
+    rows = log.all_rows("rows")
+    if rows is None:
         return spark.createDataFrame(
             [], "source_file STRING, line_no BIGINT, title_id BIGINT, viewer_id BIGINT, rating INT, rated_on DATE"
         )
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    return rows
 
 
 def remine_on_new_ratings(spark: SparkSession, data_dir: str, cutoff: float = 0.1) -> DataFrame:

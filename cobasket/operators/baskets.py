@@ -78,12 +78,6 @@ def item_support(tx: DataFrame, group_cols: Sequence[str] = (), per_block: bool
     return tx.groupBy(*keys).agg(F.count(F.lit(1)).alias("support_count"))
 
 
-def filter_support(counts: DataFrame, n_baskets: int, min_support: float) -> DataFrame:
-    """Add ``support = support_count / N`` and keep rows strictly above the cutoff."""
-    support = support_ratio(F.col("support_count"), F.lit(n_baskets))
-    return counts.withColumn("support", support).where(passes(F.col("support"), F.lit(min_support)))
-
-
 def keep_frequent_items(
     df: DataFrame,
     frequent_items: DataFrame,

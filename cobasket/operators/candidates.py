@@ -7,15 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.functions.formatting import canonical_set
 from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, chunks
 
 
-def distinct_itemsets(df: DataFrame, col: str = "itemset", group_cols: Sequence[str] = ()) -> DataFrame:
-    """Each set once, in canonical (ascending, repeat-free) form."""
-    return df.select(*group_cols, canonical_set(F.col(col)).alias("itemset")).distinct()
-
-
 def generate_candidates(
     itemsets: DataFrame,
     group_cols: Sequence[str] = (),

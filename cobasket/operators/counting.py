@@ -17,12 +17,11 @@ import math
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.materialize import materialize
-from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, chunks
+from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, chunks
 
 # Spark's bitmap functions use fixed 4 KB bitmaps of 32,768 bits.
 BUCKET_BITS = 15
@@ -45,7 +44,8 @@ class BasketIndex:
     ``baskets`` holds ``(group..., basket_id, items)`` with distinct items.
     The bitmaps are materialized once, which fixes every position for the
     run; with ``keep_baskets`` the positioned baskets are materialized too,
-    so kept baskets can be looked up by position later.
+    so kept baskets can be looked up by position later.  ``items``
+    (``group..., item``) limits the bitmaps to the items that will be asked for.
     """
 
     def __init__(
@@ -54,6 +54,7 @@ class BasketIndex:
         group_cols: Sequence[str] = (),
         keep_baskets: bool = True,
         n_baskets: int | None = None,
+        items: DataFrame | None = None,
     ):
         self.group_cols = list(group_cols)
         # Positions are dense inside a task, so tasks of about one bucket each
@@ -71,21 +72,20 @@ class BasketIndex:
         )
         self.baskets = materialize(positioned) if keep_baskets else positioned
         g = self.group_cols
+        held = self.baskets.select(*g, "bucket", "pos", F.explode("items").alias("item"))
+        if items is not None:
+            held = held.join(items, [*g, "item"], "left_semi")
         bitmaps = (
-            self.baskets.select(*g, "bucket", "pos", F.explode("items").alias("item"))
-            .groupBy(*g, "item", "bucket")
+            held.groupBy(*g, "item", "bucket")
             .agg(F.bitmap_construct_agg("pos").alias("bitmap"))
             .repartition(*g, "bucket")
         )
         self.bitmaps = materialize(bitmaps, keep_partitioning=True)
 
-    def count(self) -> int:
-        return self.baskets.count()
-
-    def candidate_bitmaps(
+    def _candidate_bitmaps(
         self, candidates: DataFrame, n_candidates: int, max_k: int, limit: int = BROADCAST_ROW_LIMIT
-    ) -> DataFrame:
-        """``(group..., itemset, bucket, bitmap)``: baskets of each bucket holding the whole set.
+    ) -> list[DataFrame]:
+        """``(group..., itemset, bucket, bitmap)`` for each chunk of candidates: baskets holding the whole set.
 
         Buckets in which some item of the set is missing give no row.
         """
@@ -101,25 +101,37 @@ class BasketIndex:
                 .drop("_m")
             )
             parts.append(per_bucket)
-        return _union(parts)
+        return parts
 
-    @staticmethod
-    def support_from(per_bucket: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
-        """``(group..., itemset, support_count)`` for sets held by at least one basket."""
-        return (
-            per_bucket.select(*group_cols, "itemset", F.bitmap_count("bitmap").alias("_c"))
-            .where(F.col("_c") > 0)
-            .groupBy(*group_cols, "itemset")
-            .agg(F.sum("_c").cast("bigint").alias("support_count"))
-        )
+    def _summed(self, counts: DataFrame) -> DataFrame:
+        g = self.group_cols
+        summed = counts.where(F.col("held") > 0).groupBy(*g, "itemset")
+        return summed.agg(F.sum("held").cast("bigint").alias("support_count"))
 
     def support(self, candidates: DataFrame, n_candidates: int, max_k: int) -> DataFrame:
-        return self.support_from(self.candidate_bitmaps(candidates, n_candidates, max_k), self.group_cols)
+        """``(group..., itemset, support_count)`` for sets held by at least one basket."""
+        per_bucket = _union(self._candidate_bitmaps(candidates, n_candidates, max_k))
+        return self._summed(per_bucket.select(*self.group_cols, "itemset", F.bitmap_count("bitmap").alias("held")))
+
+    def bucket_summaries(self, candidates: DataFrame, n_candidates: int, max_k: int) -> DataFrame:
+        """``(group..., bucket, counts, kept)``: what a bucket tells about the candidates.
+
+        ``counts`` holds ``(itemset, held)`` for each candidate, ``kept`` one
+        bitmap of the baskets holding any of them, so the candidates' own
+        bitmaps need not be kept.
+        """
+        found = F.collect_list(F.struct("itemset", F.bitmap_count("bitmap").alias("held"))).alias("counts")
+        kept = F.bitmap_or_agg("bitmap").alias("kept")
+        parts = self._candidate_bitmaps(candidates, n_candidates, max_k)
+        return _union([part.groupBy(*self.group_cols, "bucket").agg(found, kept) for part in parts])
+
+    def support_from(self, summaries: DataFrame) -> DataFrame:
+        """:meth:`support` from :meth:`bucket_summaries`."""
+        return self._summed(summaries.select(*self.group_cols, F.inline("counts")))
 
-    def kept_bitmaps(self, per_bucket: DataFrame) -> DataFrame:
+    def kept_bitmaps(self, summaries: DataFrame) -> DataFrame:
         """``(group..., bucket, kept)``: baskets holding at least one of the sets."""
-        g = self.group_cols
-        return per_bucket.groupBy(*g, "bucket").agg(F.bitmap_or_agg("bitmap").alias("kept"))
+        return summaries.groupBy(*self.group_cols, "bucket").agg(F.bitmap_or_agg("kept").alias("kept"))
 
     def kept_baskets(self, kept: DataFrame) -> DataFrame:
         """The baskets, unchanged, whose bit is set in ``kept``."""
@@ -138,28 +150,35 @@ class BasketIndex:
         )
 
 
+def _index_for(
+    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str], n_baskets: int | None, keep_baskets: bool
+) -> tuple[BasketIndex, DataFrame, int, int]:
+    """An index of the candidates' items, the distinct candidates, their number and largest size."""
+    cands = materialize(candidates.select(*group_cols, "itemset").distinct())
+    n, max_k = cands.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("itemset")), F.lit(0))).first()
+    items = cands.select(*group_cols, F.explode("itemset").alias("item")).distinct()
+    index = BasketIndex(baskets, group_cols, keep_baskets, n_baskets, broadcast_if_small(items, n * max_k))
+    return index, cands, n, max_k
+
+
 def count_support(
-    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = ()
+    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = (), n_baskets: int | None = None
 ) -> DataFrame:
     """Baskets containing each candidate: ``(group..., itemset, support_count)``.
 
-    Candidates held by no basket give no row.
+    Candidates held by no basket give no row.  ``n_baskets``, the number of
+    baskets where it is known, saves counting them.
     """
-    index = BasketIndex(baskets, group_cols)
-    cands = materialize(candidates.select(*group_cols, "itemset").distinct())
-    n = cands.count()
-    max_k = cands.agg(F.max(F.size("itemset"))).first()[0] or 0
+    index, cands, n, max_k = _index_for(baskets, candidates, group_cols, n_baskets, keep_baskets=False)
     return index.support(cands, n, max_k)
 
 
-def prune_baskets(baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+def prune_baskets(
+    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = (), n_baskets: int | None = None
+) -> DataFrame:
     """Transaction reduction: baskets, unchanged, that hold at least one candidate."""
-    index = BasketIndex(baskets, group_cols)
-    cands = materialize(candidates.select(*group_cols, "itemset").distinct())
-    n = cands.count()
-    max_k = cands.agg(F.max(F.size("itemset"))).first()[0] or 0
-    per_bucket = index.candidate_bitmaps(cands, n, max_k).persist(StorageLevel.MEMORY_AND_DISK)
-    return index.kept_baskets(index.kept_bitmaps(per_bucket))
+    index, cands, n, max_k = _index_for(baskets, candidates, group_cols, n_baskets, keep_baskets=True)
+    return index.kept_baskets(index.kept_bitmaps(index.bucket_summaries(cands, n, max_k)))
 
 
 def match_itemsets(

@@ -17,7 +17,6 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -119,7 +118,10 @@ class LevelStats:
 
 @dataclass
 class MiningResult:
-    """Frequent sets of every level, plus what a run reports per level."""
+    """Frequent sets of every level, plus what a run reports per level.
+
+    ``baskets`` holds the frequent items of each basket that has any.
+    """
 
     itemsets: DataFrame
     universe: Universe
@@ -278,11 +280,10 @@ def mine_itemsets(
 
     frequent_items = level_rows[1].select(*g, F.get("itemset", 0).alias("item"))
     kept_tx = keep_frequent_items(tx, frequent_items, counts[1], [*g, "item"])
-    index = BasketIndex(build_baskets(kept_tx, g), g, keep_baskets=track_levels, n_baskets=universe.n_baskets)
+    baskets = build_baskets(kept_tx, g)
+    index = BasketIndex(baskets, g, keep_baskets=track_levels, n_baskets=universe.n_baskets)
 
-    result = MiningResult(
-        itemsets=level_rows[1], universe=universe, group_cols=g, baskets=index.baskets
-    )
+    result = MiningResult(itemsets=level_rows[1], universe=universe, group_cols=g, baskets=baskets)
     if track_levels:
         n_cand = _count_rows(tx.select(*g, "item").distinct(), g, "n_candidates")
         kept_n = _count_rows(index.baskets, g, "n_baskets_kept")
@@ -315,17 +316,17 @@ def mine_itemsets(
         n_candidates = counts[k - 1] * (counts[k - 1] - 1) // 2
         if n_candidates * k > BROADCAST_ROW_LIMIT or track_levels:
             candidates, n_candidates = materialize_counted(candidates)
-        per_bucket = index.candidate_bitmaps(candidates, n_candidates, k)
         if track_levels:
-            per_bucket = per_bucket.persist(StorageLevel.MEMORY_AND_DISK)
-        support = BasketIndex.support_from(per_bucket, g)
+            summaries = materialize(index.bucket_summaries(candidates, n_candidates, k))
+            support = index.support_from(summaries)
+        else:
+            support = index.support(candidates, n_candidates, k)
         frequent = universe.frequent(support).select(
             *g, "itemset", F.lit(k).cast("int").alias("k"), "support_count", "support"
         )
         level_rows[k], counts[k] = materialize_counted(frequent)
         if track_levels:
-            kept = materialize(index.kept_bitmaps(per_bucket))
-            per_bucket.unpersist()
+            kept = materialize(index.kept_bitmaps(summaries))
             result.stats.append(
                 LevelStats(
                     k,

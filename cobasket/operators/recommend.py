@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,55 +12,46 @@ from cobasket.operators.materialize import materialize
 from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, chunks
 
 
-def _numbered(rules: DataFrame) -> DataFrame:
-    return materialize(rules.withColumn("rule_id", F.monotonically_increasing_id()))
-
+def anchor_rules(rules: DataFrame, item_support: DataFrame | None = None, n_items: int = 0) -> DataFrame:
+    """Rules with ``rule_id`` and ``item``, the item of the antecedent by which baskets find the rule.
 
-def anchor_items(rules: DataFrame, item_support: DataFrame | None, n_items: int | None = None) -> DataFrame:
-    """Each rule with ``item``: the rarest item of its antecedent when supports
-    ``(item, support)`` are given, else its first item.  A rare anchor meets
-    few baskets, so fewer rows are checked."""
+    That is the rarest one where supports ``(item, support)`` are given, else
+    the first.  A rare anchor meets few baskets, so fewer rules are checked.
+    """
+    numbered = materialize(rules.withColumn("rule_id", F.monotonically_increasing_id()))
     if item_support is None:
-        return rules.withColumn("item", F.get("antecedent", 0))
-    supports = broadcast_if_small(item_support.select("item", "support"), n_items or 0)
-    per_item = rules.select("rule_id", F.explode("antecedent").alias("item")).join(supports, "item", "left")
+        return numbered.withColumn("item", F.get("antecedent", 0))
+    supports = broadcast_if_small(item_support.select("item", "support"), n_items)
+    per_item = numbered.select("rule_id", F.explode("antecedent").alias("item")).join(supports, "item", "left")
     rarest = per_item.groupBy("rule_id").agg(
         F.min_by("item", F.struct(F.coalesce("support", F.lit(0.0)), F.col("item"))).alias("item")
     )
-    return rules.join(rarest, "rule_id")
+    return materialize(numbered.join(rarest, "rule_id"))
 
 
 def fired_rules(
-    baskets: DataFrame,
-    rules: DataFrame,
-    n_rules: int,
-    limit: int = BROADCAST_ROW_LIMIT,
-    item_support: DataFrame | None = None,
-    n_items: int | None = None,
+    baskets: DataFrame, anchored: DataFrame, n_rules: int, keep: Sequence[str] = (), limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    """``(basket_id, rule_id, consequent)`` for each rule whose antecedent the basket
-    holds wholly and whose consequent it lacks.
-
-    ``baskets`` holds ``(basket_id, items)`` as :func:`build_baskets` leaves
-    them, hash-partitioned by basket.  Each rule is anchored on the first item
-    of its antecedent, so a basket meets only the rules anchored on one of its
-    items; the rest of the rule is checked against the basket's items.  Rules
-    are broadcast in checked chunks and the basket partitioning is kept, so
-    nothing is shuffled.
+    """``(basket_id, keep..., rule_id, consequent, confidence)`` for each rule whose
+    antecedent the basket holds wholly and whose consequent it lacks.
+
+    ``baskets`` holds ``(basket_id, items, keep...)`` as :func:`build_baskets`
+    leaves them, hash-partitioned by basket.  A basket meets only the rules
+    anchored on one of its items (see :func:`anchor_rules`); the rest of the
+    rule is checked against the basket's items.  Rules are broadcast in checked
+    chunks and the basket partitioning is kept, so nothing is shuffled.
     """
-    anchored = rules.select("rule_id", "antecedent", "consequent", F.get("antecedent", 0).alias("item"))
-    exploded = baskets.select("basket_id", "items", F.explode("items").alias("item"))
+    exploded = baskets.select("basket_id", "items", *keep, F.explode("items").alias("item"))
     holds = F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x))
     lacks = ~F.array_contains(F.col("items"), F.col("consequent"))
-    parts = []
-    for chunk in chunks(anchored, "rule_id", n_rules, limit):
-        parts.append(
-            exploded.join(F.broadcast(chunk), "item").where(holds & lacks).select("basket_id", "rule_id", "consequent")
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    sent = anchored.select("rule_id", "antecedent", "consequent", "confidence", "item")
+    parts = [
+        exploded.join(F.broadcast(chunk), "item")
+        .where(holds & lacks)
+        .select("basket_id", *keep, "rule_id", "consequent", "confidence")
+        for chunk in chunks(sent, "rule_id", n_rules, limit)
+    ]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def recommend(
@@ -66,7 +60,7 @@ def recommend(
     n_rules: int,
     top: int = 3,
     item_support: DataFrame | None = None,
-    n_items: int | None = None,
+    n_items: int = 0,
 ) -> DataFrame:
     """Up to ``top`` items per basket that firing rules point to.
 
@@ -74,10 +68,8 @@ def recommend(
     ranked by score, then by smaller id.  Scoring and ranking stay inside the
     basket partitioning.
     """
-    numbered = _numbered(rules)
-    fired = fired_rules(baskets, numbered, n_rules, item_support=item_support, n_items=n_items)
-    conf = broadcast_if_small(numbered.select("rule_id", "confidence"), n_rules)
-    scored = fired.join(conf, "rule_id").groupBy("basket_id", "consequent").agg(F.max("confidence").alias("score"))
+    fired = fired_rules(baskets, anchor_rules(rules, item_support, n_items), n_rules)
+    scored = fired.groupBy("basket_id", "consequent").agg(F.max("confidence").alias("score"))
     order = Window.partitionBy("basket_id").orderBy(F.col("score").desc(), F.col("consequent").asc())
     ranked = scored.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)
     return ranked.select(
@@ -94,20 +86,18 @@ def rule_hits(
     rules: DataFrame,
     n_rules: int,
     item_support: DataFrame | None = None,
-    n_items: int | None = None,
+    n_items: int = 0,
 ) -> DataFrame:
-    """Per rule: baskets with holdout rows it fires for, and how many of them ask for the consequent."""
-    numbered = _numbered(rules)
-    asked = holdout_tx.select("basket_id").distinct()
-    fired = fired_rules(
-        train_baskets.join(asked, "basket_id", "left_semi"), numbered, n_rules, item_support=item_support, n_items=n_items
-    )
-    hit = fired.join(
-        holdout_tx.select("basket_id", F.col("item").alias("consequent")), ["basket_id", "consequent"], "left_semi"
-    )
-    n_fired = fired.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_fired"))
-    n_hit = hit.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_hit"))
-    out = numbered.join(n_fired, "rule_id", "left").join(n_hit, "rule_id", "left")
+    """Per rule: baskets with holdout rows it fires for, and how many of them ask for the consequent.
+
+    Each basket carries the items it asks for, so rules fire once for both counts.
+    """
+    anchored = anchor_rules(rules, item_support, n_items)
+    asked = holdout_tx.groupBy("basket_id").agg(F.collect_set("item").alias("asked"))
+    fired = fired_rules(train_baskets.join(asked, "basket_id"), anchored, n_rules, keep=["asked"])
+    is_hit = F.array_contains("asked", F.col("consequent"))
+    counts = fired.groupBy("rule_id").agg(F.count(F.lit(1)).alias("n_fired"), F.count_if(is_hit).alias("n_hit"))
+    out = anchored.join(counts, "rule_id", "left")
     n_f = F.coalesce(F.col("n_fired"), F.lit(0)).cast("bigint")
     n_h = F.coalesce(F.col("n_hit"), F.lit(0)).cast("bigint")
     return out.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.operators.baskets import cap_baskets, cap_items, transactions
+from cobasket.operators.materialize import materialize
 from cobasket.operators.mining import ITEMSET_COLUMNS, MiningResult, Universe, mine_itemsets
 
 
@@ -55,12 +56,12 @@ def itemset_rows(result: MiningResult) -> DataFrame:
 def per_block_first_level(lines: DataFrame, universe: Universe) -> tuple[DataFrame, DataFrame]:
     """Level one judged per block, counting lines (repeats included).
 
-    ``lines`` holds ``(basket_id, item, block_id)``, one row per rating line.
+    ``lines`` holds ``(basket_id, item, block_id, n_lines)``.
     A block passes when its line count / N is above the cutoff.  Returns the
     level-one sets (one per item with a passing block, with the count of its
     largest passing block) and the lines of passing blocks.
     """
-    per_block = lines.groupBy("item", "block_id").agg(F.count(F.lit(1)).alias("support_count"))
+    per_block = lines.groupBy("item", "block_id").agg(F.sum("n_lines").alias("support_count"))
     passing = universe.frequent(per_block)
     first = passing.groupBy("item").agg(
         F.max("support_count").alias("support_count"), F.max("support").alias("support")
@@ -84,6 +85,10 @@ def mine_per_block(lines: DataFrame, min_support: float, **kwargs) -> MiningResu
     block, which is also what its rules divide by.
     """
     clean = lines.where(F.col("basket_id").isNotNull() & F.col("item").isNotNull())
+    # One pass over the input: lines are dealt by basket and kept, and N, the
+    # block counts and the baskets all come from that copy.
+    by_basket = clean.repartition("basket_id").groupBy("basket_id", "item", "block_id")
+    clean = materialize(by_basket.agg(F.count(F.lit(1)).alias("n_lines")), keep_partitioning=True)
     universe = Universe.of(clean.select("basket_id"), min_support)
     first_level, kept_lines = per_block_first_level(clean, universe)
     tx = kept_lines.select("basket_id", "item").distinct()

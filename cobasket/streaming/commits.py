@@ -82,10 +82,10 @@ class BatchLog:
         versions = self.committed_versions()
         return versions[-1] if versions else None
 
-    def all_frames(self, name: str) -> list[DataFrame]:
-        frames = []
-        for v in self.committed_versions():
-            f = self.frame(v, name)
-            if f is not None:
-                frames.append(f)
-        return frames
+    def all_rows(self, name: str) -> DataFrame | None:
+        """The frame ``name`` of every committed version, in one scan however many there are."""
+        markers = [self._marker(v) for v in self.committed_versions()]
+        if not markers:
+            return None
+        attempts = [r["value"] for r in self.spark.read.text(markers).select("value").collect()]
+        return self.spark.read.parquet(*[f"{attempt}/{name}" for attempt in attempts])

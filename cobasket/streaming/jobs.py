@@ -7,8 +7,6 @@ restart neither loses nor repeats input.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -186,8 +184,8 @@ def remine_batches(ratings: DataFrame, log: BatchLog, checkpoint: str, min_suppo
         if log.is_committed(batch_id):
             return
         new_pairs = transactions(batch, "viewer_id", "title_id")
-        history = [f for f in log.all_frames("pairs")]
-        so_far = reduce(lambda a, b: a.unionByName(b), history + [new_pairs]).distinct()
+        history = log.all_rows("pairs")
+        so_far = new_pairs if history is None else history.unionByName(new_pairs).distinct()
         result = mine_itemsets(so_far, min_support).itemsets.select(*ITEMSET_COLUMNS)
         log.commit(batch_id, {"pairs": new_pairs, "itemsets": result})
 

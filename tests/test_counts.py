@@ -67,4 +67,5 @@ def test_write_results_by_level(spark, data_root):
     rules = Counter(r["k"] for r in ratings.title_rating_rules(spark, d).collect())
     assert {k: v for (o, k), v in got.items() if o == "itemsets"} == dict(sets)
     assert {k: v for (o, k), v in got.items() if o == "rules"} == dict(rules)
-    assert all(k >= 2 for (o, k) in got if o == "baskets")
+    kept = {r["k"]: r["n_baskets_kept"] for r in ratings.level_summary_report(spark, d).collect() if r["k"] >= 2}
+    assert {k: v for (o, k), v in got.items() if o == "baskets"} == {k: n for k, n in kept.items() if n}

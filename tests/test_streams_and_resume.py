@@ -29,12 +29,8 @@ def test_raw_lines_out_of_order(spark, data_root, scratch):
     stream = _shuffled_parts(spark, lines, f"{scratch}/in", "rating_lines", 5)
     log = BatchLog(spark, f"{scratch}/log")
     ingest_raw_lines(spark, stream, log, f"{scratch}/ck").awaitTermination()
-    got = log.all_frames("rows")
     assert len(log.committed_versions()) == 5
-    out = got[0]
-    for g in got[1:]:
-        out = out.unionByName(g)
-    assert spark_rows(out) == spark_rows(files.read_raw_ratings(spark, d))
+    assert spark_rows(log.all_rows("rows")) == spark_rows(files.read_raw_ratings(spark, d))
 
 
 def test_remine_matches_batch(spark, data_root, scratch):
