@@ -1,37 +1,36 @@
-"""Licences named or quoted in text, recognised sentence by sentence.
+"""Licences named or quoted in text, recognised by their sentences.
 
-Each sentence is normalised and looked up in a table of sentences that licences
-and licence notices consist of.  What remains of a document is a short sequence
-of sentence names, and ordered rules say which sequences make up which licence:
-two BSD licences share their sentences and differ by one more.
+Text is compared word by word, so line breaks, comment signs and punctuation do
+not matter.  There are three kinds of findings:
+
+* long licences, whose published texts lie in ``license_texts``: a document
+  holds one if it has at least half of its words, sentence by sentence in order;
+* short licences: known sentences are looked up, and ordered rules say which
+  sequences make up which licence, as two BSD licences share their sentences and
+  differ by one more;
+* notices such as "licensed under the ... licence", which name a licence.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
+from pathlib import Path
 from typing import NamedTuple
 
 import pandas as pd
 from pyspark.sql import DataFrame
 
-# Name and wording of known sentences.  ``#`` stands for a version number.
+# Name and wording of known sentences.  ``*`` stands for up to twelve words.
 SENTENCES = {
-    "mit-notice": "released under the mit license",
-    "mit-notice-2": "licensed under the mit license",
-    "apache-notice": "licensed under the apache license version #",
-    "gpl-notice": "this work is licensed under the gnu general public license version #",
-    "gpl-program": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
-    "general public license as published by the free software foundation either version # of the license or at your "
-    "option any later version",
-    "cc-by-notice": "licensed under cc by #",
-    "cc-by-sa-notice": "licensed under cc by sa #",
-    "cc-by-nc-notice": "licensed under cc by nc #",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and "
     "associated documentation files the software to deal in the software without restriction including without "
     "limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software "
     "and to permit persons to whom the software is furnished to do so subject to the following conditions",
-    "mit-condition": "the above copyright notice and this permission notice shall be included in all copies or "
+    "mit-condition": "the above copyright notice and this permission notice * shall be included in all copies or "
     "substantial portions of the software",
     "bsd-grant": "redistribution and use in source and binary forms with or without modification are permitted provided "
     "that the following conditions are met",
@@ -39,90 +38,255 @@ SENTENCES = {
     "the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and "
     "the following disclaimer in the documentation and or other materials provided with the distribution",
+    "bsd-advertising": "all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by *",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
     "promote products derived from this software without specific prior written permission",
+    "bsd-other-names": "neither the name * nor the names of * contributors may be used to endorse or promote products "
+    "derived from this software without specific prior written permission",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "isc-old-grant": "permission to use copy modify and distribute this software for any purpose with or without fee is "
+    "hereby granted provided that the above copyright notice and this permission notice appear in all copies",
+    "free-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is "
+    "hereby granted",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications "
+    "and to alter it and redistribute it freely subject to the following restrictions",
+    "boost-grant": "permission is hereby granted free of charge to any person or organization obtaining a copy of the "
+    "software and accompanying documentation covered by this license",
+    "unlicense": "this is free and unencumbered software released into the public domain",
 }
 
 
 class LicenseRule(NamedTuple):
-    """A licence and the sentences that follow each other in it; ``{}`` takes the version found."""
+    """A licence and the sentences that follow each other in it."""
 
     license: str
     sentences: tuple[str, ...]
 
 
 # The first rule that fits at a place is taken, so longer ones come first.
+BSD = ("bsd-grant", "bsd-source", "bsd-binary")
 RULES = (
-    LicenseRule("BSD-3-Clause", ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")),
-    LicenseRule("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
+    LicenseRule("BSD-4-Clause", (*BSD, "bsd-advertising", "bsd-names")),
+    LicenseRule("BSD-4-Clause", (*BSD, "bsd-advertising", "bsd-other-names")),
+    LicenseRule("BSD-3-Clause", (*BSD, "bsd-names")),
+    LicenseRule("BSD-3-Clause", (*BSD, "bsd-other-names")),
+    LicenseRule("BSD-2-Clause", BSD),
     LicenseRule("MIT", ("mit-grant", "mit-condition")),
-    LicenseRule("MIT", ("mit-notice",)),
-    LicenseRule("MIT", ("mit-notice-2",)),
-    LicenseRule("Apache-{}", ("apache-notice",)),
-    LicenseRule("GPL-{}-or-later", ("gpl-program",)),
-    LicenseRule("GPL-{}", ("gpl-notice",)),
-    LicenseRule("CC-BY-{}", ("cc-by-notice",)),
-    LicenseRule("CC-BY-SA-{}", ("cc-by-sa-notice",)),
-    LicenseRule("CC-BY-NC-{}", ("cc-by-nc-notice",)),
+    LicenseRule("ISC", ("isc-grant",)),
+    LicenseRule("ISC", ("isc-old-grant",)),
+    LicenseRule("0BSD", ("free-grant",)),
+    LicenseRule("Zlib", ("zlib-grant",)),
+    LicenseRule("BSL-1.0", ("boost-grant",)),
+    LicenseRule("Unlicense", ("unlicense",)),
+)
+
+# Names of licences in notices, as words; ``#`` is a number.
+VERSION = r"(?: licen[sc]e)?(?: as published by the free software foundation(?: inc)?)?(?: either)?(?: version| v)?(?P<version> #)?"
+LATER = r"(?P<later>(?: of the licen[sc]e)?(?: as published by the free software foundation(?: inc)?)? or (?:at your option )?(?:any )?(?:later|newer|greater))?"
+LICENSE = r"(?: licen[sc]e(?! (?:apache|mit)\b))?"  # but not the start of a file name such as LICENSE-MIT
+CC_PARTS = {"nc": "nc|non ?commercial", "sa": "sa|share ?alike", "nd": "nd|no ?deriv(?:ative)?s(?: works)?"}
+NAMES = {
+    "MIT": r"(?:mit|expat)\b",
+    "Apache": r"apache(?: software)?\b" + VERSION,
+    "AGPL": r"(?:gnu )?(?:affero general public licen[sc]e|affero gpl|agplv?)\b" + VERSION + LATER,
+    "LGPL": r"(?:gnu )?(?:(?:lesser|library)(?: general public licen[sc]e| gpl)|lgplv?)\b" + VERSION + LATER,
+    "GPL": r"(?:gnu )?(?:general public licen[sc]e|gplv?)\b" + VERSION + LATER,
+    "GFDL": r"(?:gnu )?(?:free documentation licen[sc]e|gfdl|fdl)\b" + VERSION + LATER,
+    "MPL": r"(?:mozilla public licen[sc]e|mpl)\b" + VERSION,
+    "EPL": r"(?:eclipse public licen[sc]e|epl)\b" + VERSION,
+    "BSD": r"(?:(?P<before>#|two|three|four) clause )?(?:\w+ )?bsd\b(?: (?P<after>#|two|three|four) clause)?",
+    "ISC": r"isc\b",
+    "Zlib": r"zlib\b",
+    "BSL": r"(?:boost software licen[sc]e|bsl)\b" + VERSION,
+    "CC0": r"(?:cc|creative commons)(?: zero)? 0(?: universal)?(?P<version> #)?",
+    "CC-BY": rf"(?:a )?(?:cc|creative commons) (?:by|attribution)\b(?P<parts>(?: (?:{'|'.join(CC_PARTS.values())})\b)*)" + VERSION,
+}
+NAMES = {name: re.compile(pattern + LICENSE) for name, pattern in NAMES.items()}
+LEAD = re.compile(
+    r"(?:\bthis (?:\w+ ){1,3}(?:is|are) )?(?:\b(?:is free software )?you (?:can|may) redistribute it and or )?(?<!\bnot )"
+    r"\b(?:(?:licen[sc]ed|released|distributed|redistributed|available|provided|published|covered|shared|offered|modify it|"
+    r"modify this \w+)(?: to you)? under|subject to|governed by|spdx licen[sc]e identifier|osi approved)"
+    r"(?: either(?: of)?| both)?(?: the| a)?(?: terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| a)? "
+)
+# What may stand before another name of the same notice: links to licence files, then "or" or "and".
+ALSO = re.compile(
+    r"(?: licen[sc]e (?:apache|mit)\b| https? www apache org licen[sc]es licen[sc]e #| https? opensource org licen[sc]es mit\b"
+    r"| or(?= (?:licen[sc]e|https?)\b))*( and or| or| and)?(?: the)? "
 )
 
 # Only texts with one of these are taken apart.
-HINT = re.compile(r"[Ll]icen[sc]ed?\b|LICENSE|[Rr]edistribution|[Pp]ermission is hereby")
-VERSION = re.compile(r"\d+(?:\.\d+)*")
-# Sentences end at punctuation, and before a line that starts one that is known.
-FIRST_WORDS = "|".join(sorted({s.split()[0] for s in SENTENCES.values()}))
-BREAK = re.compile(rf"[.;:!?]+(?:\s+|$)|\n+(?=\W*(?:{FIRST_WORDS})\b)", re.IGNORECASE)
-NAMES = {text: name for name, text in SENTENCES.items()}
+HINT = re.compile(
+    r"licen[sc]|redistribut|permission|public domain|\bunder\s+(?:the\s+|a\s+)?(?:mit|gnu|[al]?gpl|apache|bsd|isc|mpl|cc|creative)",
+    re.IGNORECASE,
+)
+WORD = re.compile(r"[A-Za-z]+|[0-9]+(?:\.[0-9]+)*")
+SENTENCE_END = re.compile(r"[.;:!?]+(?=[\"')\]]*(?:\s|$))")
+TEXTS = Path(__file__).with_name("license_texts")
+SHORTEST = 4  # words of a sentence that says something about a long licence
+# The Affero licence is the other one with a section more.
+AFFERO = "remote network interaction"
+
+
+class Words:
+    """The words of a text in lower case, numbers as ``#``, and where each one lies."""
+
+    def __init__(self, text: str) -> None:
+        found = list(WORD.finditer(text))
+        self.raw = [m[0] for m in found]
+        self.starts = [m.start() for m in found]
+        self.ends = [m.end() for m in found]
+        words = ["#" if w[0].isdigit() and w != "0" else w.lower() for w in self.raw]
+        self.joined = " ".join(words)
+        self.places, at = [], 0
+        for w in words:
+            self.places.append(at)
+            at += len(w) + 1
+
+    def index(self, place: int) -> int:
+        """The word that holds this character of ``joined``."""
+        return bisect_right(self.places, place) - 1
 
 
 class Found(NamedTuple):
-    sentence: str
-    version: str
+    """A name and its words, ``end`` exclusive."""
+
+    name: str
     start: int
     end: int
 
 
-def normalise(sentence: str) -> tuple[str, str]:
-    """The sentence as lower-case words with ``#`` for numbers, and its first number."""
-    numbers = VERSION.findall(sentence)
-    words = re.sub(r"[^a-z#]+", " ", VERSION.sub(" # ", sentence.lower())).strip()
-    return words.removeprefix("# ") if words.startswith("# redistributions") else words, numbers[0] if numbers else ""
+def _pattern(sentence: str) -> re.Pattern[str]:
+    return re.compile(r"\b" + sentence.replace(" *", r"(?: \S+){0,12}?") + r"(?!\w)")
 
 
-def known_sentences(text: str) -> list[list[Found]]:
-    """Runs of known sentences that follow each other directly."""
-    runs: list[list[Found]] = [[]]
-    start = 0
-    ends = [(m.start(), m.end()) for m in BREAK.finditer(text)] + [(len(text), len(text))]
-    for end, following in ends:
-        words, version = normalise(text[start:end])
-        if name := NAMES.get(words):
-            runs[-1].append(Found(name, version, start, end))
-        elif len(words) > 2 and runs[-1]:
-            runs.append([])
-        start = following
-    return [run for run in runs if run]
+PATTERNS = {name: _pattern(sentence) for name, sentence in SENTENCES.items()}
 
 
-def find_licenses(text: str, rules: tuple[LicenseRule, ...] = RULES) -> list[tuple[str, int, int]]:
-    """Licences with the characters they cover, in order of appearance."""
-    if not HINT.search(text):
-        return []
+def split_sentences(text: str, words: Words) -> Iterator[Found]:
+    """The sentences of a text, each as its words."""
+    first = 0
+    for end in [m.start() for m in SENTENCE_END.finditer(text)] + [len(text)]:
+        last = bisect_left(words.starts, end)
+        if last - first >= SHORTEST:
+            begin = words.places[first]
+            yield Found(words.joined[begin : words.places[last - 1] + len(words.raw[last - 1])], first, last)
+        first = last
+
+
+@cache
+def long_licenses() -> tuple[dict[str, int], dict[str, dict[str, list[int]]]]:
+    """Words in the sentences of each long licence, and the places of every sentence in each."""
+    sizes: dict[str, int] = {}
+    places: dict[str, dict[str, list[int]]] = defaultdict(dict)
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8")
+        sentences = list(split_sentences(text, Words(text)))
+        sizes[path.stem] = sum(s.end - s.start for s in sentences)
+        for i, s in enumerate(sentences):
+            places[s.name].setdefault(path.stem, []).append(i)
+    return sizes, dict(places)
+
+
+def full_texts(text: str, words: Words) -> list[Found]:
+    """Long licences of which the text has at least half; where several fit, the one with most words."""
+    sizes, places = long_licenses()
+    runs: dict[str, list[list[int]]] = defaultdict(list)  # first and last word, words found, place in the licence
+    for s in split_sentences(text, words):
+        for name, own in places.get(s.name, {}).items():
+            run = runs[name][-1] if runs[name] else None
+            following = next((i for i in own if run and i > run[3]), None)
+            if following is None:
+                runs[name].append([s.start, s.end, s.end - s.start, own[0]])
+            else:
+                run[1:] = [s.end, run[2] + s.end - s.start, following]
+    fit = [(n, n / sizes[name], name, a, b) for name, own in runs.items() for a, b, n, _ in own if 2 * n >= sizes[name]]
+    chosen: list[Found] = []
+    for _, _, name, a, b in sorted(fit, reverse=True):
+        if all(b <= c.start or c.end <= a for c in chosen):
+            inside = words.joined[words.places[a] : words.places[b - 1]]
+            chosen.append(Found("AGPL-3" if name == "GPL-3" and AFFERO in inside else name, a, b))
+    return chosen
+
+
+def short_texts(words: Words, rules: tuple[LicenseRule, ...]) -> list[Found]:
+    """Licences whose sentences follow each other with no more than list signs between them."""
+    known = []
+    for name, pattern in PATTERNS.items():
+        known += [Found(name, words.index(m.start()), words.index(m.end() - 1) + 1) for m in pattern.finditer(words.joined)]
+    known.sort(key=lambda f: (f.start, list(PATTERNS).index(f.name)))
+    known = [f for i, f in enumerate(known) if i == 0 or f.start >= known[i - 1].end]
+    runs: list[list[Found]] = []
+    for f in known:
+        between = words.raw[runs[-1][-1].end : f.start] if runs else []
+        # The acknowledgement of the old BSD licence ends in names of any length.
+        after_names = bool(runs) and runs[-1][-1].name == "bsd-advertising" and len(between) <= 20
+        if runs and (after_names or (len(between) <= 3 and all(len(w) <= 3 for w in between))):
+            runs[-1].append(f)
+        else:
+            runs.append([f])
     out = []
-    for run in known_sentences(text):
-        at = 0
-        names = tuple(f.sentence for f in run)
+    for run in runs:
+        at, names = 0, tuple(f.name for f in run)
         while at < len(run):
             rule = next((r for r in rules if names[at : at + len(r.sentences)] == r.sentences), None)
-            if rule is None:
-                at += 1
-                continue
-            last = run[at + len(rule.sentences) - 1]
-            out.append((rule.license.format(run[at].version), run[at].start, last.end))
-            at += len(rule.sentences)
+            if rule:
+                out.append(Found(rule.license, run[at].start, run[at + len(rule.sentences) - 1].end))
+            at += len(rule.sentences) if rule else 1
+    return out
+
+
+def _full_name(name: str, m: re.Match[str], words: Words) -> str:
+    """The name with the version and the parts that the notice gives."""
+    parts = m.groupdict()
+    number = lambda group: words.raw[words.index(m.end(group) - 1)] if parts.get(group) else ""
+    version = number("version")
+    if name == "BSD":
+        clauses = next((g for g in ("before", "after") if parts[g]), None)
+        count = {"two": "2", "three": "3", "four": "4"}.get(parts[clauses], number(clauses)) if clauses else ""
+        return f"BSD-{count}-Clause" if count else name
+    if name == "CC-BY":
+        name += "".join(f"-{p.upper()}" for p, wording in CC_PARTS.items() if re.search(rf"\b(?:{wording})\b", parts["parts"]))
+    if name in ("GPL", "LGPL", "AGPL"):
+        version = version.removesuffix(".0")
+    elif version and "." not in version:
+        version += ".0"
+    return name + (f"-{version}" if version else "") + ("-or-later" if version and parts.get("later") else "")
+
+
+def notices(words: Words) -> list[Found]:
+    """Licences named by a notice; one notice may name several."""
+    out = []
+    for lead in LEAD.finditer(words.joined):
+        start, at = lead.start(), lead.end()
+        while True:
+            named = next(((n, m) for n, p in NAMES.items() if (m := p.match(words.joined, at))), None)
+            if named is None:
+                break
+            name, m = named
+            out.append(Found(_full_name(name, m, words), words.index(start), words.index(m.end() - 1) + 1))
+            more = ALSO.match(words.joined, m.end())
+            if not more or not (more[1] or "either" in lead[0]):
+                break
+            start = at = more.end()
     return out
 
 
+def find_licenses(text: str, rules: tuple[LicenseRule, ...] = RULES) -> list[tuple[str, int, int]]:
+    """Licences with the characters they cover, in order of appearance.
+
+    What a full text says about itself or others is not a finding of its own.
+    """
+    if not HINT.search(text):
+        return []
+    words = Words(text)
+    whole = full_texts(text, words)
+    others = [f for f in short_texts(words, rules) + notices(words) if all(f.end <= w.start or w.end <= f.start for w in whole)]
+    found = sorted(whole + others, key=lambda f: (f.start, f.end))
+    return [(f.name, words.starts[f.start], words.ends[f.end - 1]) for f in found]
+
+
 def scan_licenses(docs: DataFrame, rules: tuple[LicenseRule, ...] = RULES) -> DataFrame:
     """``doc_id, licenses, places`` for every row of ``docs``.
 

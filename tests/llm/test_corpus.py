@@ -6,6 +6,7 @@ import io
 import os
 import random
 import re
+import textwrap
 import zipfile
 
 import numpy as np
@@ -16,7 +17,7 @@ from cobasket.llm import jobs
 from cobasket.llm.byte_bpe import SPLIT_PATTERN, encode_documents, encoded_digests, read_ranks
 from cobasket.llm.decontamination import contamination, drop_contaminated
 from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_have_partner, near_copies, sketch
-from cobasket.llm.licenses import SENTENCES, find_licenses, scan_licenses
+from cobasket.llm.licenses import SENTENCES, TEXTS, find_licenses, scan_licenses
 from cobasket.llm.personal_data import Span, find_spans, mark_spans, redact, strict_spans, untouched, without_overlap
 from cobasket.llm.boosting import CalibratedTrees
 from cobasket.llm.quality_rules import judge_documents, keep_good_documents, text_counts
@@ -261,6 +262,45 @@ def test_licences_by_sentence_order():
     assert names("a license for nothing") == names("") == []
 
 
+@pytest.mark.parametrize(
+    "text,want",
+    [
+        (
+            " * This program is free software; you can redistribute it and/or modify\n * it under the terms of the GNU General "
+            "Public License as published by\n * the Free Software Foundation; either version 2 of the License, or\n * (at your "
+            "option) any later version.",
+            ["GPL-2-or-later"],
+        ),
+        ('Licensed under the Apache License, Version 2.0 (the "License");\nyou may not use this file except', ["Apache-2.0"]),
+        ("This project is licensed under the MIT License. BSD systems are supported.", ["MIT"]),
+        ("It is not licensed under the MIT License.", []),
+        ("Licensed under either of\n * Apache License, Version 2.0 (LICENSE-APACHE)\n * MIT license (LICENSE-MIT)", ["Apache-2.0", "MIT"]),
+        ("released under CC0 1.0", ["CC0-1.0"]),
+        (
+            "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the "
+            "following conditions\nare met:\n1. Redistributions of source code must retain the above copyright\n   notice, this "
+            "list of conditions and the following disclaimer.\n2. Redistributions in binary form must reproduce the above "
+            "copyright notice,\n   this list of conditions and the following disclaimer in the\n   documentation and/or other "
+            "materials provided with the distribution.\n3. Neither the name of the University nor the names of its contributors"
+            "\n   may be used to endorse or promote products derived from this software\n   without specific prior written "
+            "permission.",
+            ["BSD-3-Clause"],
+        ),
+    ],
+)
+def test_published_notices(text, want):
+    assert [n for n, _, _ in find_licenses(text)] == want
+
+
+def test_full_texts_are_found_wrapped_anew_and_cut():
+    for path in TEXTS.glob("*.txt"):
+        text = path.read_text(encoding="utf-8")
+        wrapped = "\n".join(f"// {line}" for line in textwrap.wrap(text, 60))
+        for own in (text, "Some words before.\n" + wrapped, text[: len(text) * 2 // 3]):
+            assert path.stem in [n for n, _, _ in find_licenses(own)]
+        assert [n for n, _, _ in find_licenses(text)] == [path.stem]
+
+
 def test_longest_rule_decides(spark):
     urls = {
         "https://WWW.Example.net/en/1": ("example.net/en/", "allow"),
