@@ -5,8 +5,9 @@ are rejected at once.  The others are judged against their own language and
 source: the counts are transformed to near-symmetric statistics, their centre
 and covariance are estimated with the minimum covariance determinant (the half
 of the group that lies closest together, found by repeated concentration
-steps), and documents at a large Mahalanobis distance are rejected.  Only
-built-in column functions are used; group estimates are ordinary aggregates, so
+steps), and documents at a large Mahalanobis distance are rejected.  A small
+group says little about what is usual, so its estimates are drawn towards those
+of its language, and these towards those of all documents.  Only built-in column functions are used; group estimates are ordinary aggregates, so
 a large group costs no single task more than its partial sums.
 """
 
@@ -16,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.expressions import bind, saved, split_words
+from cobasket.operators.sizing import broadcast_if_small
 
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -25,7 +27,7 @@ STATISTICS = ("length", "word_length", "symbols", "repeats")
 # statistic hardly varies does not reject everything that differs a little.
 VARIANCE_FLOOR = {"length": 0.25, "word_length": 0.01, "symbols": 0.04, "repeats": 0.01}
 STEPS = 4
-SMALLEST_GROUP = 20
+PRIOR_ROWS = 20  # what is usual in the wider group counts as much as so many rows
 MAX_DISTANCE = 7.5
 
 
@@ -114,21 +116,30 @@ def with_statistics(counts: DataFrame) -> DataFrame:
     )
 
 
+def _cells(names: list[str]) -> list[tuple[str, str]]:
+    """The lower triangle of a matrix over ``names``, row by row."""
+    return [(a, b) for i, a in enumerate(names) for b in names[: i + 1]]
+
+
+def _factored(moments: DataFrame, names: list[str], floors: dict[str, float]) -> DataFrame:
+    """``moments`` with the Cholesky factor ``l_`` of the covariance in place of the covariance ``c_``."""
+    out = moments
+    for a, b in _cells(names):
+        rest = F.col(f"c_{a}_{b}")
+        for c in names[: names.index(b)]:
+            rest = rest - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
+        # On the diagonal what other statistics leave unexplained keeps its floor.
+        cell = F.sqrt(F.greatest(rest, F.lit(floors[a]))) if a == b else rest / F.col(f"l_{b}_{b}")
+        out = out.withColumn(f"l_{a}_{b}", cell)
+    return out.drop(*[f"c_{a}_{b}" for a, b in _cells(names)])
+
+
 def _estimate(rows: DataFrame, keys: list[str], names: list[str], floors: dict[str, float]) -> DataFrame:
-    """Per group: means and the Cholesky factor of the covariance, as columns."""
+    """Per group: row count, means and the Cholesky factor of the covariance, as columns."""
     sums = [F.count(F.lit(1)).alias("rows")]
     sums += [F.avg(a).alias(f"m_{a}") for a in names]
-    sums += [F.covar_pop(a, b).alias(f"c_{a}_{b}") for i, a in enumerate(names) for b in names[: i + 1]]
-    out = rows.groupBy(*keys).agg(*sums)
-    for i, a in enumerate(names):
-        for j, b in enumerate(names[: i + 1]):
-            rest = F.col(f"c_{a}_{b}")
-            for c in names[:j]:
-                rest = rest - F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}")
-            # On the diagonal what other statistics leave unexplained keeps its floor.
-            cell = F.sqrt(F.greatest(rest, F.lit(floors[a]))) if i == j else rest / F.col(f"l_{b}_{b}")
-            out = out.withColumn(f"l_{a}_{b}", cell)
-    return out.drop(*[c for c in out.columns if c.startswith("c_")])
+    sums += [F.covar_pop(a, b).alias(f"c_{a}_{b}") for a, b in _cells(names)]
+    return _factored(rows.groupBy(*keys).agg(*sums), names, floors)
 
 
 def _distance(names: list[str]) -> Column:
@@ -144,41 +155,80 @@ def _distance(names: list[str]) -> Column:
     return total
 
 
+def _robust_moments(rows: DataFrame, groups: list[str], floors: dict[str, float], steps: int) -> tuple[DataFrame, int]:
+    """Per group: ``rows`` in the half that lies closest together, its means ``m_`` and the covariance ``c_`` of the whole.
+
+    Also returns the number of groups.
+    """
+    names = list(floors)
+    medians = saved(rows.groupBy(*groups).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names]), "medians")
+    n_groups = medians.count()
+
+    def per_group(table: DataFrame) -> DataFrame:
+        return broadcast_if_small(table, n_groups)
+
+    # The first half lies closest to the medians, each statistic in its own unit.
+    start = sum(
+        (F.pow((F.col(a) - F.col(f"m_{a}")), 2) / F.lit(floors[a]) for a in names), F.lit(0.0)
+    )
+    near = rows.join(per_group(medians), groups).select(*groups, *names, start.alias("d2"))
+    for _ in range(steps):
+        half = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
+        closest = near.join(per_group(half), groups).where("d2 <= half")
+        model = saved(_estimate(closest, groups, names, floors), "covariance-step")
+        near = rows.join(per_group(model), groups).select(*groups, *names, _distance(names).alias("d2"))
+    # The half's covariance is too small for the whole: scale by the median distance.
+    scale = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
+    median_of_normal = len(names) * (1 - 2 / (9 * len(names))) ** 3
+    spread = F.greatest(F.col("half") / median_of_normal, F.lit(1.0))
+    covariance = [
+        (spread * sum((F.col(f"l_{a}_{c}") * F.col(f"l_{b}_{c}") for c in names[: names.index(b) + 1]), F.lit(0.0))).alias(f"c_{a}_{b}")
+        for a, b in _cells(names)
+    ]
+    moments = model.join(per_group(scale), groups).select(*groups, "rows", *[f"m_{a}" for a in names], *covariance)
+    return saved(moments, "moments"), n_groups
+
+
 def robust_distances(
     rows: DataFrame,
     keys: tuple[str, ...] = GROUP,
     floors: dict[str, float] = VARIANCE_FLOOR,
     steps: int = STEPS,
-    smallest: int = SMALLEST_GROUP,
+    prior_rows: int = PRIOR_ROWS,
 ) -> DataFrame:
     """``rows`` with ``distance``, the robust Mahalanobis distance within the row's group.
 
     ``rows`` has a numeric column for each key of ``floors``.  Null keys form a
-    group of their own.  The distance is null in groups of fewer than
-    ``smallest`` rows, which are too few to tell what is usual.
+    group of their own.  Centre and covariance of a group are averaged with
+    those of the group that the keys without the last one make, which count as
+    ``prior_rows`` rows; the widest group is the whole table.
     """
     names = list(floors)
     groups = [f"group_{k}" for k in keys]
     rows = rows.withColumns({g: F.coalesce(F.col(k).cast("string"), F.lit("\0")) for g, k in zip(groups, keys)})
-    medians = rows.groupBy(*groups).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names])
-    # The first half lies closest to the medians, each statistic in its own unit.
-    start = sum(
-        (F.pow((F.col(a) - F.col(f"m_{a}")), 2) / F.lit(floors[a]) for a in names), F.lit(0.0)
+    # Each row counts in its own group and in every wider one; ``depth`` is the number of keys that a group has.
+    levels = [
+        F.struct(F.lit(n).alias("depth"), *[(F.col(g) if i < n else F.lit("")).alias(g) for i, g in enumerate(groups)])
+        for n in range(len(groups) + 1)
+    ]
+    narrow = saved(rows.select(F.explode(F.array(*levels)).alias("g"), *names).select("g.*", *names), "statistics")
+    found, n_groups = _robust_moments(narrow, ["depth", *groups], floors, steps)
+    moments = [f"m_{a}" for a in names] + [f"c_{a}_{b}" for a, b in _cells(names)]
+    wider = found.where("depth = 0").select(*moments)
+    for n in range(1, len(groups) + 1):
+        own = found.where(F.col("depth") == n).select(*groups[:n], "rows", *moments)
+        prior = broadcast_if_small(wider.select(*groups[: n - 1], *[F.col(c).alias(f"wider_{c}") for c in moments]), n_groups)
+        share = F.col("rows") / (F.col("rows") + prior_rows)
+        drawn = [(share * F.col(c) + (1 - share) * F.col(f"wider_{c}")).alias(c) for c in moments]
+        both = own.join(prior, groups[: n - 1]) if n > 1 else own.crossJoin(prior)
+        wider = saved(both.select(*groups[:n], *drawn), "drawn-moments")
+    model = saved(_factored(wider, names, floors), "covariance")
+    distance = F.sqrt(_distance(names))
+    return (
+        rows.join(broadcast_if_small(model, n_groups), groups)
+        .withColumn("distance", distance)
+        .drop(*model.columns)
     )
-    near = rows.join(medians, groups).withColumn("d2", start).select(*groups, *names, "d2")
-    for _ in range(steps):
-        half = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
-        model = saved(
-            _estimate(near.join(half, groups).where("d2 <= half"), groups, names, floors), "covariance-step"
-        )
-        near = rows.join(model, groups).withColumn("d2", _distance(names)).select(*groups, *names, "d2")
-    # The half's covariance is too small for the whole: scale by the median distance.
-    scale = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"), F.count(F.lit(1)).alias("group_rows"))
-    median_of_normal = len(names) * (1 - 2 / (9 * len(names))) ** 3
-    model = saved(model.join(scale, groups), "covariance")
-    spread = F.greatest(F.col("half") / median_of_normal, F.lit(1.0))
-    distance = F.when(F.col("group_rows") >= smallest, F.sqrt(_distance(names) / spread))
-    return rows.join(model, groups).withColumn("distance", distance).drop(*groups, *[c for c in model.columns if c not in groups])
 
 
 def judge_documents(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
@@ -194,7 +244,7 @@ def judge_documents(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> Data
         "text-counts",
     )
     passed = robust_distances(with_statistics(rows.where(~F.col("base_failed"))))
-    within = F.coalesce(F.col("distance") <= max_distance, F.lit(True))
+    within = F.col("distance") <= max_distance
     out = ["doc_id", *GROUP, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     return passed.select(*out, "distance", within.alias("kept")).unionByName(
         rows.where("base_failed").select(*out, F.lit(None).cast("double").alias("distance"), F.lit(False).alias("kept"))

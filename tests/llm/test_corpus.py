@@ -151,6 +151,17 @@ def test_quality_rules_part_good_from_bad(spark, data_root):
     assert sum(rejected[0]) > 0.9 * len(rejected[0]) and sum(rejected[1]) < 0.01 * len(rejected[1])
 
 
+def test_quality_rules_judge_small_groups(spark, data_root):
+    docs = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.01/labels.parquet")
+    judged = judge_documents(docs).where("not base_failed").join(labels, "doc_id", "left").collect()
+    sizes = collections.Counter((r["lang"], r["source"]) for r in judged)
+    small = [r for r in judged if sizes[r["lang"], r["source"]] < 20]
+    rejected = {q: [not r["kept"] for r in small if r["quality"] == q] for q in (0, 1)}
+    assert all(r["distance"] is not None for r in small)
+    assert sum(rejected[0]) > 0.8 * len(rejected[0]) > 0 and sum(rejected[1]) < 0.01 * len(rejected[1])
+
+
 def test_strict_spans_equal_the_plain_patterns():
     r = random.Random(3)
     email = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
