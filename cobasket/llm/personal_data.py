@@ -119,7 +119,7 @@ def format_features(text: str, span: Span) -> list[float]:
     own = text[span.start : span.end]
     before = text[max(0, span.start - CONTEXT) : span.start]
     digits, n = _digits(own), len(own)
-    shares = [c / n for c in Counter(own[:200]).values()]
+    shares = [c / n for c in Counter(own).values()]
     return [
         float(span.kind == "token"),
         float(span.kind == "address"),

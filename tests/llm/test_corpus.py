@@ -18,7 +18,7 @@ from cobasket.llm.byte_bpe import SPLIT_PATTERN, encode_documents, encoded_diges
 from cobasket.llm.decontamination import contamination, drop_contaminated
 from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_have_partner, near_copies, sketch
 from cobasket.llm.licenses import SENTENCES, TEXTS, find_licenses, scan_licenses
-from cobasket.llm.personal_data import Span, find_spans, mark_spans, redact, strict_spans, untouched, without_overlap
+from cobasket.llm.personal_data import Span, find_spans, format_features, mark_spans, redact, strict_spans, untouched, without_overlap
 from cobasket.llm.boosting import CalibratedTrees
 from cobasket.llm.quality_rules import judge_documents, keep_good_documents, text_counts
 from cobasket.llm.resharding import plan_transfers, reshard, with_slots
@@ -175,6 +175,13 @@ def test_strict_spans_equal_the_plain_patterns():
     assert [s.kind for s in strict_spans("4111 1111 1111 1111, +1 (555) 010-9999, 4111 1111 1111 1112")] == ["card", "phone"]
 
 
+def test_long_secrets_look_as_random_as_short_ones():
+    # A made-up secret: sixteen characters, each equally often, are four bits.
+    for n in (2, 40):
+        secret = "0123456789abcdef" * n
+        assert format_features(secret, Span("token", 0, len(secret)))[6] == pytest.approx(4)
+
+
 def test_span_choice_equals_comparing_all_spans():
     r = random.Random(5)
     for _ in range(200):
