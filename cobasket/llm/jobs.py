@@ -20,6 +20,7 @@ from cobasket.llm.licenses import scan_licenses
 from cobasket.llm.personal_data import KINDS, find_spans, fit_span_model, span_text
 from cobasket.llm.quality_rules import judge_documents
 from cobasket.llm.resharding import reshard, rewrite_shards, with_slots
+from cobasket.llm.source_mix import mix_sources
 from cobasket.llm.toxicity import fit_toxicity
 from cobasket.llm.url_rules import SECTION_RULES, judge_urls
 from cobasket.llm.warc_archives import read_archives, write_archives
@@ -117,3 +118,9 @@ def judge_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def judge_page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """The allow and block list applied to every page."""
     return judge_urls(table(spark, data_dir, "pages"), SECTION_RULES)
+
+
+def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document a mix of all sources takes."""
+    mixed = mix_sources(table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
