@@ -15,11 +15,12 @@ from pyspark.sql import functions as F
 from cobasket.jobs.tables import table
 from cobasket.llm.byte_bpe import encoded_digests, read_ranks
 from cobasket.llm.decontamination import contamination
+from cobasket.llm.expressions import saved
 from cobasket.llm.jaccard_join import near_copies
 from cobasket.llm.licenses import scan_licenses
 from cobasket.llm.personal_data import KINDS, find_spans, fit_span_model, span_text
 from cobasket.llm.quality_rules import judge_documents
-from cobasket.llm.resharding import reshard, rewrite_shards, with_slots
+from cobasket.llm.resharding import document_size, reshard, with_slots
 from cobasket.llm.source_mix import mix_sources
 from cobasket.llm.toxicity import fit_toxicity
 from cobasket.llm.url_rules import SECTION_RULES, judge_urls
@@ -61,13 +62,9 @@ def reshard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     present = F.pmod(F.xxhash64("_metadata.file_name"), F.lit(SHARDS)).cast("int")
     docs = table(spark, data_dir, "documents").select("doc_id", "text", present.alias("shard"))
-    size = (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long").alias("size")
-    before = docs.select("doc_id", size, "shard")
-    stored = rewrite_shards(docs, before, reshard(before, SHARDS))
     checksum = F.crc32(F.coalesce("text", F.lit("")).cast("binary")).alias("text_crc32")
-    return with_slots(stored.select("doc_id", size, checksum, F.lit("bytes").alias("law"), "shard")).select(
-        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
-    )
+    stored = reshard(docs, SHARDS).select("doc_id", document_size().alias("size"), checksum, F.lit("bytes").alias("law"), "shard")
+    return with_slots(saved(stored, "stored-documents")).withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:

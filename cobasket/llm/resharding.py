@@ -2,22 +2,25 @@
 
 Which shard gives how many bytes to which other is a minimum-cost flow from
 what the shards hold to what they may hold; it needs the shard sizes only.  The
-flow is then filled with whole blocks of documents, and only blocks that a
-transfer cuts are looked at row by row.  Shards that neither give nor take keep
-their files.
+flow is then filled with whole blocks of documents.  A block holds documents of
+one shard and of about the same size, so there are large blocks for most of a
+transfer and small ones for its end.  How many blocks there are does not depend
+on the number of documents; the table of those that move goes to every task, and
+no text is shuffled.  Shards that neither give nor take keep their files.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.llm.places import with_place
 from cobasket.session import run_folder
-from cobasket.llm.expressions import saved
 
-PIECES = 1024  # blocks of a shard and size class: each stays small however large the shard is
+PIECES = 64  # blocks of a shard for documents of one size class; there are 40 classes at most
 
 
 def plan_transfers(held: list[int], capacity: list[int]) -> dict[tuple[int, int], int]:
@@ -67,90 +70,60 @@ def even_capacities(total: int, shards: int) -> list[int]:
     return [total // shards + (i < total % shards) for i in range(shards)]
 
 
-def _move(rows: DataFrame, capacity: list[int], by_size: bool) -> DataFrame:
-    """One round: ``rows`` (``doc_id, size, shard``) with new shards, small documents moved first if ``by_size``."""
-    spark = rows.sparkSession
-    held = {r["shard"]: r["n"] for r in rows.groupBy("shard").agg(F.sum("size").alias("n")).collect()}
-    flow = plan_transfers([held.get(i, 0) for i in range(max([*held, len(capacity) - 1]) + 1)], capacity)
-    # What a shard gives away comes first on its line of bytes, what stays comes last.
-    cuts, reached = [], {}
-    for (i, j), n in sorted(flow.items(), key=lambda x: (x[0][0] == x[0][1], x[0])):
-        begin = reached.get(i, 0)
-        reached[i] = begin + n
-        cuts.append((i, begin, reached[i], j))
-    cuts = [(i, a, b if b < held[i] else None, j) for i, a, b, j in cuts]
-    parts = F.broadcast(spark.createDataFrame(cuts, "shard int, begin long, end long, target int"))
-
-    piece = F.pmod(F.xxhash64("doc_id"), F.lit(PIECES))
-    size_class = F.floor(F.log2("size")) if by_size else F.lit(0)
-    rows = rows.withColumn("block", size_class * PIECES + piece)
-    blocks = rows.groupBy("shard", "block").agg(F.sum("size").alias("bytes"))
-    so_far = Window.partitionBy("shard").orderBy("block")
-    blocks = saved(blocks.withColumn("first", F.sum("bytes").over(so_far) - F.col("bytes")), "blocks")
-
-    def in_part(at: Column) -> Column:
-        return (at >= F.col("begin")) & (F.col("end").isNull() | (at < F.col("end")))
-
-    whole = blocks.join(parts, "shard").where(
-        in_part(F.col("first")) & (F.col("end").isNull() | (F.col("first") + F.col("bytes") <= F.col("end")))
-    )
-    moved = rows.join(whole.select("shard", "block", "target"), ["shard", "block"])
-    divided = blocks.join(whole, ["shard", "block"], "left_anti").select("shard", "block", "first")
-    in_block = Window.partitionBy("shard", "block").orderBy("size", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    # A document goes where its middle lies.
-    middle = F.col("first") + F.sum("size").over(in_block) - F.col("size") / 2
-    single = (
-        rows.join(divided, ["shard", "block"])
-        .withColumn("middle", middle)
-        .join(parts, "shard")
-        .where(in_part(F.col("middle")))
-    )
-    out = ["doc_id", "size", F.col("target").alias("shard")]
-    return saved(moved.select(*out).unionByName(single.select(*out)), "moved")
-
-
-def reshard(rows: DataFrame, shards: int) -> DataFrame:
-    """New shards for ``rows`` (``doc_id``, positive ``size`` in bytes, present ``shard`` from 0).
-
-    Returns ``doc_id, size, shard`` with ``shard`` below ``shards``.  The first
-    round leaves sizes a few documents apart, because documents are not
-    divided; the second evens that out with small ones.  ``doc_id`` must be
-    unique.  An empty table stays empty.
-    """
-    rows = saved(rows.select("doc_id", "size", F.col("shard").cast("int").alias("shard")), "present")
-    total = rows.agg(F.sum("size")).first()[0] or 0
-    if not total:
-        return rows
-    capacity = even_capacities(total, shards)
-    return _move(_move(rows, capacity, by_size=False), capacity, by_size=True)
+def document_size() -> Column:
+    """UTF-8 bytes of ``text`` (none if null) plus one, so that every document counts."""
+    return (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("long")
 
 
-def rewrite_shards(docs: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Write the documents of every shard that changed to new files, ``shard=<n>/``, and return all documents.
+def fill_transfers(blocks: dict[tuple[int, int], int], flow: dict[tuple[int, int], int]) -> dict[tuple[int, int], int]:
+    """The new shard of every block (old shard and number, with its bytes), as near to ``flow`` as blocks allow.
 
-    ``before`` and ``after`` hold ``doc_id, shard``.  Rows of shards that stay as
-    they are come from ``docs`` itself, whose files are left alone.
+    Blocks go, largest first, to where most bytes are still missing.
+    """
+    missing: dict[int, dict[int, int]] = defaultdict(dict)
+    for (old, new), n in flow.items():
+        missing[old][new] = n
+    targets = {}
+    for (old, block), n in sorted(blocks.items(), key=lambda b: (-b[1], b[0])):
+        new = max(missing[old], key=lambda j: (missing[old][j], j == old, -j))
+        missing[old][new] -= n
+        targets[old, block] = new
+    return targets
+
+
+def reshard(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` (with ``text`` and the present ``shard``, from 0) spread over ``shards`` shards of nearly equal size.
+
+    Documents of shards that change are written to new files,
+    ``shard=<n>/``; all others are returned from where they are.  Any column may
+    be null but ``shard``; rows are never matched by id, so repeated rows stay as
+    they are.  An empty table stays empty.
     """
-    both = before.select("doc_id", F.col("shard").alias("old")).join(after.select("doc_id", "shard"), "doc_id")
-    moves = both.where("old != shard").select("old", "shard").distinct().collect()  # at most old times new shards
-    changed = sorted({r["shard"] for r in moves} | {r["old"] for r in moves})
-    placed = docs.drop("shard").join(after.select("doc_id", "shard"), "doc_id")
+    size, own = document_size(), [c for c in docs.columns if c != "shard"]
+    piece = F.pmod(F.xxhash64(*[c for c in ("doc_id", "text") if c in own]), F.lit(PIECES))
+    block = (F.floor(F.log2(size)) * PIECES + piece).cast("int")
+    sizes = docs.groupBy("shard", block.alias("block")).agg(F.sum(size).alias("bytes"))
+    blocks = {(r["shard"], r["block"]): r["bytes"] for r in sizes.collect()}
+    held = [0] * max([shards, *[shard + 1 for shard, _ in blocks]])
+    for (shard, _), n in blocks.items():
+        held[shard] += n
+    targets = fill_transfers(blocks, plan_transfers(held, even_capacities(sum(held), shards)))
+    moves = [(old, number, new) for (old, number), new in targets.items() if old != new]
+    if not moves:
+        return docs.select(*own, "shard")
+    changed = sorted({old for old, _, _ in moves} | {new for _, _, new in moves})
+    table = docs.sparkSession.createDataFrame(moves, "_old int, _block int, _new int")
     affected = F.col("shard").isin(changed)
+    moved = docs.where(affected).join(F.broadcast(table), (F.col("shard") == F.col("_old")) & (block == F.col("_block")), "left")
+    moved = moved.select(*own, F.coalesce("_new", "shard").cast("int").alias("shard"))
     path = run_folder(docs.sparkSession, "shards")
-    placed.where(affected).write.partitionBy("shard").parquet(path)
-    schema = placed.schema
-    return docs.sparkSession.read.schema(schema).parquet(path).select(placed.columns).unionByName(placed.where(~affected))
+    moved.write.partitionBy("shard").parquet(path)
+    written = docs.sparkSession.read.schema(moved.schema).parquet(path)
+    if len(changed) == len(held):
+        return written
+    return written.unionByName(docs.where(~affected).select(*own, F.col("shard").cast("int")))
 
 
 def with_slots(rows: DataFrame) -> DataFrame:
-    """``rows`` with ``slot``, the place within the shard, from 0 without gaps."""
-    rows = rows.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)))
-    counts = rows.groupBy("shard", "piece").agg(F.count(F.lit(1)).alias("n"))
-    first = counts.withColumn("first", F.sum("n").over(Window.partitionBy("shard").orderBy("piece")) - F.col("n"))
-    place = F.row_number().over(Window.partitionBy("shard", "piece").orderBy("doc_id")) - 1
-    return (
-        rows.withColumn("place", place)
-        .join(first.drop("n"), ["shard", "piece"])
-        .withColumn("slot", (F.col("first") + F.col("place")).cast("long"))
-        .drop("piece", "place", "first")
-    )
+    """``rows`` (``doc_id, shard`` and a few narrow columns) with ``slot``, the place within the shard, from 0 without gaps."""
+    return with_place(rows, ["shard"], ["doc_id"]).withColumnRenamed("place", "slot")

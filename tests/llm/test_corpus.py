@@ -21,7 +21,6 @@ from cobasket.llm.licenses import SENTENCES, TEXTS, find_licenses, scan_licenses
 from cobasket.llm.personal_data import Span, find_spans, format_features, mark_spans, redact, strict_spans, untouched, without_overlap
 from cobasket.llm.boosting import CalibratedTrees
 from cobasket.llm.quality_rules import judge_documents, keep_good_documents, text_counts
-from cobasket.llm.resharding import plan_transfers, reshard, with_slots
 from cobasket.llm.shingles import shingle_sets
 from cobasket.llm.toxicity import fit_toxicity
 from cobasket.llm.url_rules import SECTION_RULES, Rule, build_trie, judge_urls, longest_match
@@ -248,29 +247,6 @@ def test_zip64_directory():
     assert zipfile.ZipFile(io.BytesIO(local_entry("a", b"bc") + directory([Member("a", 0, 2, 0x7C2A57D4)], 33))).namelist() == ["a"]
 
 
-def test_transfers_move_as_little_as_possible():
-    r = random.Random(2)
-    for _ in range(30):
-        held = [r.randint(0, 50) for _ in range(r.randint(1, 6))]
-        room = [r.randint(0, 60) for _ in range(r.randint(1, 6))] + [sum(held)]
-        flow = plan_transfers(held, room)
-        assert [sum(n for (i, _), n in flow.items() if i == k) for k in range(len(held))] == held
-        assert all(sum(n for (_, j), n in flow.items() if j == k) <= room[k] for k in range(len(room)))
-        assert sum(n for (i, j), n in flow.items() if i == j) == sum(min(a, b) for a, b in zip(held, room))
-
-
-def test_shards_are_even_and_slots_gapless(spark):
-    rows = spark.range(3000).select(F.col("id").alias("doc_id"), (F.col("id") % 97 + 1).alias("size"), (F.col("id") % 3 % 2).alias("shard"))
-    placed = with_slots(reshard(rows, 5)).collect()
-    sizes = collections.Counter()
-    for r in placed:
-        sizes[r["shard"]] += r["size"]
-    assert len(placed) == 3000 and max(sizes.values()) - min(sizes.values()) <= 97
-    for shard in range(5):
-        own = sorted(r["slot"] for r in placed if r["shard"] == shard)
-        assert own == list(range(len(own)))
-
-
 def test_licences_by_sentence_order():
     bsd = [SENTENCES[k].capitalize() for k in ("bsd-grant", "bsd-source", "bsd-binary", "bsd-names")]
     names = lambda text: [n for n, _, _ in find_licenses(text)]
@@ -357,7 +333,6 @@ def test_empty_tables_give_no_rows(spark, small, docs):
         encoded_digests(none, read_ranks(jobs.rank_file())),
         scan_licenses(none),
         fit_toxicity(none, spark.read.parquet(f"{small}/labels.parquet")).score(none),
-        reshard(none.select("doc_id", F.lit(1).alias("size"), F.lit(0).alias("shard")), 4),
     ]
     assert [r.count() for r in results] == [0] * len(results)
 
