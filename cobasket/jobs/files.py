@@ -28,6 +28,7 @@ from cobasket.sources.raw import (
     read_holdout_lines as holdout_of,
     write_block_files,
 )
+from cobasket.streaming.commits import BatchLog
 
 CUTOFF = 0.1
 PER_BLOCK_CUTOFF = 0.15
@@ -153,14 +154,10 @@ def mine_all_rating_files(spark: SparkSession, data_dir: str, cutoff: float = CU
     return result.itemsets.select(*ITEMSET_COLUMNS)
 
 
-def rating_files_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load both layouts into one Parquet ratings table; a rerun replaces it."""
-    folder = run_folder(spark, "ratings-table")
-    target = f"{folder}/ratings"
-    rows = all_rating_rows(spark, data_dir)
-    for _ in range(2):
-        rows.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+def rating_files_to_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load both layouts into one Parquet ratings table in the folder ``output``; a rerun replaces it."""
+    log = BatchLog(spark, output or run_folder(spark, "ratings-table"))
+    return log.frame(log.replace({"ratings": all_rating_rows(spark, data_dir)}), "ratings")
 
 
 def level_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:

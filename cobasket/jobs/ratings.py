@@ -9,6 +9,8 @@ strictly above the cutoff in double precision.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -154,14 +156,14 @@ def match_baskets_to_candidates(spark: SparkSession, data_dir: str, cutoff: floa
     """Every (viewer, candidate pair) with both titles rated by the viewer."""
     _, first, n_first, baskets = _frequent_baskets(spark, data_dir, cutoff)
     pairs = _pair_candidates(first, n_first)
-    return match_itemsets(baskets, pairs, pairs.count())
+    return match_itemsets(baskets, pairs)
 
 
 def prune_viewer_baskets(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
     """Baskets of frequent titles that hold at least one candidate pair, unchanged."""
-    universe, first, n_first, baskets = _frequent_baskets(spark, data_dir, cutoff)
+    _, first, n_first, baskets = _frequent_baskets(spark, data_dir, cutoff)
     pairs = _pair_candidates(first, n_first)
-    return prune_baskets(baskets, pairs, n_baskets=universe.n_baskets)
+    return prune_baskets(baskets, pairs)
 
 
 def mine_title_ratings(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
@@ -284,12 +286,11 @@ def write_title_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     from cobasket.session import run_folder
     from cobasket.sources.blocks import rating_blocks, write_rating_blocks
 
-    blocks = rating_blocks(viewer_rows(spark, data_dir))
+    rows = viewer_rows(spark, data_dir)
     folder = run_folder(spark, "rating-blocks")
-    blocks.write.parquet(f"{folder}/records")
-    written = spark.read.parquet(f"{folder}/records")
-    write_rating_blocks(written, f"{folder}/text", mode="errorifexists")
-    return written
+    write_rating_blocks(rows, f"{folder}/text")
+    rating_blocks(rows).write.parquet(f"{folder}/records")
+    return spark.read.parquet(f"{folder}/records")
 
 
 def write_viewer_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -325,33 +326,28 @@ def write_rule_lines(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF)
     return read_level_lines(spark, folder)
 
 
-def write_results_by_level(spark: SparkSession, data_dir: str, cutoff: float = CUTOFF) -> DataFrame:
-    """Frequent sets, rules and kept baskets written as Parquet split by level, counted back."""
+def write_results_by_level(
+    spark: SparkSession, data_dir: str, cutoff: float = CUTOFF, output: str | None = None
+) -> DataFrame:
+    """Frequent sets, rules and kept baskets written to the folder ``output``, split by level, and counted back.
+
+    A second run with the same folder replaces the first.
+    """
     from cobasket.session import run_folder
-    from cobasket.sources.lines import write_results
+    from cobasket.streaming.commits import BatchLog
 
     result = mine(ratings(spark, data_dir), cutoff, track_levels=True)
-    kept = None
-    for k, df in result.kept_baskets.items():
-        if k < 2:
-            continue
-        part = df.select("basket_id", "items", F.lit(k).cast("int").alias("k"))
-        kept = part if kept is None else kept.unionByName(part)
     outputs = {"itemsets": result.itemsets, "rules": result.rules()}
-    if kept is not None:
-        outputs["baskets"] = kept
-    folder = run_folder(spark, "results-by-level")
-    written = write_results(outputs, folder, fmt="parquet", mode="overwrite")
-    frames = [
-        spark.read.schema(outputs[name].schema).parquet(path).groupBy("k").agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(name).alias("output"), F.col("k").cast("int"), "rows"
-        )
-        for name, path in written.items()
+    kept = [df.select("basket_id", "items", F.lit(k).alias("k")) for k, df in result.kept_baskets.items() if k > 1]
+    if kept:
+        outputs["baskets"] = reduce(DataFrame.unionByName, kept)
+    log = BatchLog(spark, output or run_folder(spark, "results-by-level"))
+    version = log.replace(outputs, split_by=["k"])
+    counts = [
+        log.frame(version, name, df.schema).groupBy("k").agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("output"), "k", "rows")
+        for name, df in outputs.items()
     ]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, counts)
 
 
 def resume_mining_after_stop(

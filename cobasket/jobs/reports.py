@@ -29,6 +29,7 @@ from cobasket.plans.pipeline import mine, mine_per_block
 from cobasket.session import run_folder
 from cobasket.sources.lines import write_iterations
 from cobasket.sources.raw import parse_raw_lines
+from cobasket.streaming.commits import BatchLog
 
 
 def mine_download_per_block(
@@ -95,12 +96,8 @@ def similar_titles(spark: SparkSession, data_dir: str, top: int = 10) -> DataFra
     return found.withColumnsRenamed({"item": "title_id", "similar_item": "similar_title_id"})
 
 
-def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current rating per viewer and title; unusable rows go to a quarantine table.
-
-    Both tables are written below one folder, ``ratings`` and ``quarantine``;
-    the latter keeps the rows as they are and adds ``reason``.
-    """
+def judged_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training rows with the ``reason`` why they can't be used, null for usable ones."""
     rows = ratings(spark, data_dir).where(F.col("source_file") != HOLDOUT_FILE)
     reason = (
         F.when(F.col("viewer_id").isNull(), "no viewer")
@@ -108,15 +105,25 @@ def latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("rating").isNull(), "no rating")
         .when(~F.col("rating").between(1, 5), "rating out of range")
     )
-    folder = run_folder(spark, "latest-ratings")
-    judged = rows.withColumn("reason", reason)
-    judged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{folder}/quarantine")
+    return rows.withColumn("reason", reason)
+
+
+def latest_ratings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """One current rating per viewer and title; unusable rows go to a quarantine table.
+
+    Both tables, ``ratings`` and ``quarantine``, are kept in the folder
+    ``output``; a rerun replaces both at once.  The latter holds the rows as they
+    are and adds ``reason``.
+    """
+    judged = judged_ratings(spark, data_dir)
     latest = F.max(F.struct("rated_on", "ingested_at", "rating")).alias("last")
     current = judged.where(F.col("reason").isNull()).groupBy("viewer_id", "title_id").agg(latest)
-    current.select("viewer_id", "title_id", "last.rating", "last.rated_on", "last.ingested_at").write.mode(
-        "overwrite"
-    ).parquet(f"{folder}/ratings")
-    return spark.read.parquet(f"{folder}/ratings")
+    tables = {
+        "ratings": current.select("viewer_id", "title_id", "last.rating", "last.rated_on", "last.ingested_at"),
+        "quarantine": judged.where(F.col("reason").isNotNull()),
+    }
+    log = BatchLog(spark, output or run_folder(spark, "latest-ratings"))
+    return log.frame(log.replace(tables), "ratings")
 
 
 def pair_support_by_year(spark: SparkSession, data_dir: str, cutoff: float = 0.01) -> DataFrame:

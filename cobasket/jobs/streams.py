@@ -1,4 +1,9 @@
-"""Streaming jobs over the tables, run until every row present has arrived."""
+"""Streaming jobs over the tables, run until every row present has arrived.
+
+A job keeps its progress and its results in ``folder``.  Called again with the
+same folder, it goes on where it stopped and reads only what is new; without one
+it starts afresh below the checkpoint folder.
+"""
 
 from __future__ import annotations
 
@@ -17,17 +22,17 @@ from cobasket.streaming.jobs import (
 )
 
 
-def ingest_rating_blocks_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_rating_blocks_stream(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Block records as a stream, parsed and appended to a ratings table."""
-    folder = run_folder(spark, "block-ingest")
+    folder = folder or run_folder(spark, "block-ingest")
     query = ingest_block_records(table_stream(spark, data_dir, "title_blocks"), f"{folder}/table", f"{folder}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{folder}/table")
 
 
-def stream_title_viewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_title_viewer_counts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Distinct viewers per title, kept current as ratings arrive."""
-    folder = run_folder(spark, "title-viewer-counts")
+    folder = folder or run_folder(spark, "title-viewer-counts")
     log = BatchLog(spark, f"{folder}/published")
     title_viewer_counts(table_stream(spark, data_dir, "title_ratings"), log, f"{folder}/checkpoint").awaitTermination()
     out = latest_frame(log, "counts")
@@ -36,9 +41,9 @@ def stream_title_viewer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
-def stream_raw_download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_download_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Raw download lines as a stream, each rating line given the title of its header."""
-    folder = run_folder(spark, "raw-ingest")
+    folder = folder or run_folder(spark, "raw-ingest")
     log = BatchLog(spark, f"{folder}/batches")
     ingest_raw_lines(spark, table_stream(spark, data_dir, "rating_lines"), log, f"{folder}/checkpoint").awaitTermination()
     rows = log.all_rows("rows")
@@ -49,9 +54,11 @@ def stream_raw_download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows
 
 
-def remine_on_new_ratings(spark: SparkSession, data_dir: str, cutoff: float = 0.1) -> DataFrame:
+def remine_on_new_ratings(
+    spark: SparkSession, data_dir: str, cutoff: float = 0.1, folder: str | None = None
+) -> DataFrame:
     """Frequent title sets republished after each batch of arriving ratings."""
-    folder = run_folder(spark, "remine")
+    folder = folder or run_folder(spark, "remine")
     log = BatchLog(spark, f"{folder}/batches")
     remine_batches(table_stream(spark, data_dir, "title_ratings"), log, f"{folder}/checkpoint", cutoff).awaitTermination()
     out = latest_frame(log, "itemsets")

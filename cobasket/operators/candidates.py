@@ -16,6 +16,7 @@ def generate_candidates(
     prune: bool = False,
     n_rows: int | None = None,
     limit: int = BROADCAST_ROW_LIMIT,
+    with_parent: bool = False,
 ) -> DataFrame:
     """All sets one larger that are the union of two given sets of one size.
 
@@ -27,11 +28,12 @@ def generate_candidates(
     exactly k(k-1)/2 pairs.  ``n_rows``, the number of exploded rows (given
     sets times their size), lets that side be broadcast when it is small; at
     the second level every core is empty, so the broadcast keeps the single
-    join key from landing in one task.
+    join key from landing in one task.  ``with_parent`` adds ``parent``, one of
+    the given sets that the candidate extends by one item.
     """
     g = list(group_cols)
     exploded = itemsets.select(*g, "itemset", F.explode("itemset").alias("x")).select(
-        *g, F.array_remove("itemset", F.col("x")).alias("core"), "x"
+        *g, F.array_remove("itemset", F.col("x")).alias("core"), "x", "itemset"
     )
     right = exploded.select(*g, "core", F.col("x").alias("y"))
     if n_rows is None or n_rows <= limit:
@@ -44,14 +46,13 @@ def generate_candidates(
     cand = None
     for side in sides:
         pairs = exploded.join(side, [*g, "core"]).where(F.col("x") < F.col("y"))
-        part = pairs.select(*g, F.array_sort(F.concat("core", F.array("x", "y"))).alias("itemset"))
+        part = pairs.select(*g, F.array_sort(F.concat("core", F.array("x", "y"))).alias("itemset"), F.col("itemset").alias("parent"))
         cand = part if cand is None else cand.unionByName(part)
-    if not prune:
-        return cand.distinct()
-    k = F.size("itemset")
-    return (
-        cand.groupBy(*g, "itemset")
-        .agg(F.count(F.lit(1)).alias("_pairs"))
-        .where(F.col("_pairs") == (k * (k - 1) / 2).cast("bigint"))
-        .select(*g, "itemset")
-    )
+    out = [*g, "itemset", "parent"] if with_parent else [*g, "itemset"]
+    if not (prune or with_parent):
+        return cand.select(*out).distinct()
+    found = cand.groupBy(*g, "itemset").agg(F.count(F.lit(1)).alias("_pairs"), F.min("parent").alias("parent"))
+    if prune:
+        k = F.size("itemset")
+        found = found.where(F.col("_pairs") == (k * (k - 1) / 2).cast("bigint"))
+    return found.select(*out)

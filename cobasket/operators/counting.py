@@ -9,23 +9,31 @@ basket and candidate, never enumerates the pairs inside a basket, and a hot
 item is split across all buckets.  Bitmaps are hash-partitioned by bucket, and
 candidates are broadcast in checked chunks, so the per-bucket AND runs without
 a shuffle; only one partial count per candidate and task is shuffled.
+
+A level-wise search keeps the bitmaps of the frequent sets of the level below.
+Each candidate extends one of them by an item, so two bitmaps per candidate and
+bucket are enough, however large the candidates are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.operators.materialize import materialize
+from cobasket.operators.materialize import materialize, materialize_counted
 from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small, chunks
 
 # Spark's bitmap functions use fixed 4 KB bitmaps of 32,768 bits.
 BUCKET_BITS = 15
 BUCKET_MASK = (1 << BUCKET_BITS) - 1
+# Keeping a level's bitmaps takes a job of its own, which so many buckets repay.
+LEAST_BUCKETS_TO_KEEP = 16
+# Candidates are dealt over more tasks than there are buckets in parts of at least so many rows.
+SMALLEST_PART = 100_000
 
 
 def bit_is_set(bitmap: Column, pos: Column) -> Column:
@@ -39,7 +47,7 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 
 
 class BasketIndex:
-    """Baskets with bit positions, and one bitmap per ``(group..., item, bucket)``.
+    """Baskets with bit positions, and one bitmap per ``(group..., part, bucket)``, where a part is ``[item]``.
 
     ``baskets`` holds ``(group..., basket_id, items)`` with distinct items.
     The bitmaps are materialized once, which fixes every position for the
@@ -61,7 +69,8 @@ class BasketIndex:
         # keep the bitmaps full; ``n_baskets`` is an upper bound of the rows.
         if n_baskets is None:
             n_baskets = baskets.count()
-        n_tasks = max(1, math.ceil(n_baskets / (1 << BUCKET_BITS)))
+        self.n_buckets = n_tasks = max(1, math.ceil(n_baskets / (1 << BUCKET_BITS)))
+        self.sets: DataFrame | None = None
         seq = F.monotonically_increasing_id()
         positioned = baskets.coalesce(n_tasks).withColumn("_seq", seq).select(
             *self.group_cols,
@@ -78,30 +87,56 @@ class BasketIndex:
         bitmaps = (
             held.groupBy(*g, "item", "bucket")
             .agg(F.bitmap_construct_agg("pos").alias("bitmap"))
+            .select(*g, F.array("item").alias("part"), "bucket", "bitmap")
             .repartition(*g, "bucket")
         )
         self.bitmaps = materialize(bitmaps, keep_partitioning=True)
 
-    def _candidate_bitmaps(
-        self, candidates: DataFrame, n_candidates: int, max_k: int, limit: int = BROADCAST_ROW_LIMIT
-    ) -> list[DataFrame]:
-        """``(group..., itemset, bucket, bitmap)`` for each chunk of candidates: baskets holding the whole set.
+    def _parts(self, candidates: DataFrame, n_rows: int) -> Iterator[DataFrame]:
+        """``candidates`` in parts small enough to broadcast, and enough of them to use every core."""
+        per_core = math.ceil(n_rows * self.n_buckets / candidates.sparkSession.sparkContext.defaultParallelism)
+        for part in chunks(candidates, "itemset", n_rows, min(BROADCAST_ROW_LIMIT, max(SMALLEST_PART, per_core))):
+            yield F.broadcast(part)
+
+    def _candidate_bitmaps(self, candidates: DataFrame, n_candidates: int, max_k: int) -> list[DataFrame]:
+        """``(group..., itemset, bucket, bitmap)`` for each part of the candidates: baskets holding the whole set.
 
         Buckets in which some item of the set is missing give no row.
         """
         g = self.group_cols
-        cand_items = candidates.select(*g, "itemset", F.explode("itemset").alias("item"))
-        parts = []
-        for chunk in chunks(cand_items, "itemset", n_candidates * max(max_k, 1), limit):
-            joined = self.bitmaps.join(F.broadcast(chunk), [*g, "item"])
-            per_bucket = (
-                joined.groupBy(*g, "itemset", "bucket")
-                .agg(F.count(F.lit(1)).alias("_m"), F.bitmap_and_agg("bitmap").alias("bitmap"))
-                .where(F.col("_m") == F.size("itemset"))
-                .drop("_m")
-            )
-            parts.append(per_bucket)
-        return parts
+        if self.sets is None:
+            parts = candidates.select(*g, "itemset", F.explode("itemset").alias("item"))
+            bitmaps = self.bitmaps.withColumn("item", F.get("part", 0))
+            n_rows, on, needed = n_candidates * max(max_k, 1), "item", F.size("itemset")
+        else:
+            added = F.array_except("itemset", "parent")
+            parts = candidates.select(*g, "itemset", F.explode(F.array("parent", added)).alias("part"))
+            bitmaps = self.sets.union(self.bitmaps)
+            n_rows, on, needed = n_candidates * 2, "part", F.lit(2)
+        return [
+            bitmaps.join(chunk, [*g, on])
+            .groupBy(*g, "itemset", "bucket")
+            .agg(F.count(F.lit(1)).alias("_m"), F.bitmap_and_agg("bitmap").alias("bitmap"))
+            .where(F.col("_m") == needed)
+            .drop("_m")
+            for chunk in self._parts(parts, n_rows)
+        ]
+
+    def keep_sets(self, frequent: DataFrame, n_frequent: int, k: int) -> None:
+        """Keep the bitmaps of a level's frequent sets, so that the next level builds on them.
+
+        From then on candidates need their ``parent`` (see
+        :func:`cobasket.operators.candidates.generate_candidates`) among
+        ``frequent``, which holds ``(group..., itemset)`` of size ``k``.
+        """
+        if self.n_buckets < LEAST_BUCKETS_TO_KEEP:
+            return
+        # Every subset of a frequent set is frequent, so its first items are a set of the level below.
+        sets = frequent.select(*self.group_cols, "itemset", F.slice("itemset", 1, k - 1).alias("parent"))
+        bitmaps = _union(self._candidate_bitmaps(sets, n_frequent, k))
+        self.sets = materialize(
+            bitmaps.select(*self.group_cols, F.col("itemset").alias("part"), "bucket", "bitmap"), keep_partitioning=True
+        )
 
     def _summed(self, counts: DataFrame) -> DataFrame:
         g = self.group_cols
@@ -150,55 +185,67 @@ class BasketIndex:
         )
 
 
-def _index_for(
-    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str], n_baskets: int | None, keep_baskets: bool
-) -> tuple[BasketIndex, DataFrame, int, int]:
-    """An index of the candidates' items, the distinct candidates, their number and largest size."""
-    cands = materialize(candidates.select(*group_cols, "itemset").distinct())
-    n, max_k = cands.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("itemset")), F.lit(0))).first()
-    items = cands.select(*group_cols, F.explode("itemset").alias("item")).distinct()
-    index = BasketIndex(baskets, group_cols, keep_baskets, n_baskets, broadcast_if_small(items, n * max_k))
-    return index, cands, n, max_k
-
-
 def count_support(
     baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = (), n_baskets: int | None = None
 ) -> DataFrame:
     """Baskets containing each candidate: ``(group..., itemset, support_count)``.
 
-    Candidates held by no basket give no row.  ``n_baskets``, the number of
-    baskets where it is known, saves counting them.
+    Candidates may be any sets; those held by no basket give no row.
+    ``n_baskets``, the number of baskets where it is known, saves counting them.
     """
-    index, cands, n, max_k = _index_for(baskets, candidates, group_cols, n_baskets, keep_baskets=False)
+    cands = materialize(candidates.select(*group_cols, "itemset").distinct())
+    n, max_k = cands.agg(F.count(F.lit(1)), F.coalesce(F.max(F.size("itemset")), F.lit(0))).first()
+    items = cands.select(*group_cols, F.explode("itemset").alias("item")).distinct()
+    index = BasketIndex(baskets, group_cols, False, n_baskets, broadcast_if_small(items, n * max_k))
     return index.support(cands, n, max_k)
 
 
+def anchor_sets(sets: DataFrame, baskets: DataFrame, group_cols: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """``(group..., itemset, anchor)`` with the item of each set that the fewest baskets hold, and the number of sets.
+
+    A basket that holds a set holds its anchor, and rare anchors meet few baskets.
+    """
+    g = list(group_cols)
+    held = baskets.select(*g, F.explode("items").alias("anchor")).groupBy(*g, "anchor").agg(F.count(F.lit(1)).alias("_n"))
+    per_item = sets.select(*g, "itemset", F.explode("itemset").alias("anchor")).join(held, [*g, "anchor"], "left")
+    rarest = F.min_by("anchor", F.struct(F.coalesce("_n", F.lit(0)), "anchor")).alias("anchor")
+    return materialize_counted(per_item.groupBy(*g, "itemset").agg(rarest))
+
+
+def _within(items: Column):
+    return lambda itemset: F.forall(itemset, lambda x: F.array_contains(items, x))
+
+
 def prune_baskets(
-    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = (), n_baskets: int | None = None
+    baskets: DataFrame, candidates: DataFrame, group_cols: Sequence[str] = (), limit: int = BROADCAST_ROW_LIMIT
 ) -> DataFrame:
-    """Transaction reduction: baskets, unchanged, that hold at least one candidate."""
-    index, cands, n, max_k = _index_for(baskets, candidates, group_cols, n_baskets, keep_baskets=True)
-    return index.kept_baskets(index.kept_bitmaps(index.bucket_summaries(cands, n, max_k)))
+    """Transaction reduction: baskets, unchanged, that hold at least one candidate.
 
+    Nothing is counted: a basket looks up the candidates anchored on each of
+    its items and stops at the first one it holds.
+    """
+    g = list(group_cols)
+    anchored, n = anchor_sets(candidates, baskets, g)
+    exploded = baskets.select(*g, "basket_id", "items", F.explode("items").alias("anchor"))
+    parts = []
+    for chunk in chunks(anchored, "itemset", n, limit):
+        per_anchor = chunk.groupBy(*g, "anchor").agg(F.collect_list("itemset").alias("_sets"))
+        parts.append(exploded.join(F.broadcast(per_anchor), [*g, "anchor"]).where(F.exists("_sets", _within(F.col("items")))))
+    return _union(parts).select(*g, "basket_id", "items").dropDuplicates([*g, "basket_id"])
 
-def match_itemsets(
-    baskets: DataFrame, candidates: DataFrame, n_candidates: int, limit: int = BROADCAST_ROW_LIMIT
-) -> DataFrame:
+
+def match_itemsets(baskets: DataFrame, candidates: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Set-containment join: one ``(basket_id, itemset)`` row per basket and contained set.
 
-    Each candidate is anchored on its first item; a basket meets only the
+    Each candidate is anchored on its rarest item; a basket meets only the
     candidates anchored on one of its own items, then the rest of the set is
     checked against the basket's items.  Candidates are broadcast in checked
     chunks.
     """
+    anchored, n = anchor_sets(candidates, baskets)
     exploded = baskets.select("basket_id", "items", F.explode("items").alias("anchor"))
-    anchored = candidates.select("itemset", F.get("itemset", 0).alias("anchor"))
-    parts = []
-    for chunk in chunks(anchored, "itemset", n_candidates, limit):
-        joined = exploded.join(F.broadcast(chunk), "anchor")
-        parts.append(
-            joined.where(F.forall("itemset", lambda x: F.array_contains(F.col("items"), x))).select(
-                "basket_id", "itemset"
-            )
-        )
-    return _union(parts)
+    parts = [
+        exploded.join(F.broadcast(chunk), "anchor").where(_within(F.col("items"))(F.col("itemset")))
+        for chunk in chunks(anchored, "itemset", n, limit)
+    ]
+    return _union(parts).select("basket_id", "itemset")

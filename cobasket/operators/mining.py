@@ -30,10 +30,10 @@ from cobasket.operators.baskets import (
     support_ratio,
 )
 from cobasket.operators.candidates import generate_candidates
-from cobasket.operators.counting import BasketIndex
+from cobasket.operators.counting import SMALLEST_PART, BasketIndex
 from cobasket.operators.materialize import materialize, materialize_counted
 from cobasket.operators.rules import association_rules
-from cobasket.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from cobasket.operators.sizing import broadcast_if_small
 
 ITEMSET_COLUMNS = ["itemset", "k", "support_count", "support"]
 
@@ -309,12 +309,16 @@ def mine_itemsets(
             k += 1
             continue
         candidates = generate_candidates(
-            prev.select(*g, "itemset"), g, prune=prune and not track_levels, n_rows=counts[k - 1] * (k - 1)
+            prev.select(*g, "itemset"),
+            g,
+            prune=prune and not track_levels,
+            n_rows=counts[k - 1] * (k - 1),
+            with_parent=index.sets is not None,
         )
         # Two sets give at most one candidate, so this bounds the candidates
         # without counting them; only a larger bound needs the exact count.
         n_candidates = counts[k - 1] * (counts[k - 1] - 1) // 2
-        if n_candidates * k > BROADCAST_ROW_LIMIT or track_levels:
+        if n_candidates * k > SMALLEST_PART or track_levels:
             candidates, n_candidates = materialize_counted(candidates)
         if track_levels:
             summaries = materialize(index.bucket_summaries(candidates, n_candidates, k))
@@ -338,6 +342,8 @@ def mine_itemsets(
             result.kept_baskets[k] = index.kept_baskets(kept)
         if on_level and k not in completed:
             on_level(k, level_rows[k])
+        if counts[k] > 1 and k not in (max_size, stop_after_level):
+            index.keep_sets(level_rows[k], counts[k], k)
         k += 1
 
     result.levels = level_rows

@@ -8,15 +8,33 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def pair_counts(baskets: DataFrame, group_cols: Sequence[str] = ()) -> DataFrame:
+# Items of a basket that are paired in one step; larger baskets are cut into such parts.
+PART = 1_000
+
+
+def pair_counts(baskets: DataFrame, group_cols: Sequence[str] = (), part: int = PART) -> DataFrame:
     """``(group..., a, b, n_both)`` for items ``a < b`` that share a basket.
 
     ``baskets`` holds sorted distinct ``items``.  Pairs are counted in the task
-    that makes them; only one partial count per pair and task is shuffled.
+    that makes them; only one partial count per pair and task is shuffled.  The
+    pairs of a basket with more than ``part`` items are made by many tasks: one
+    for every two parts of the basket.
     """
     g = list(group_cols)
-    first = baskets.select(*g, "items", F.posexplode("items").alias("_at", "a"))
-    later = F.slice("items", F.col("_at") + 2, F.size("items"))
+    large = F.size("items") > part
+    whole = baskets.where(~large).select(*g, F.col("items").alias("left"), F.lit(None).cast(dict(baskets.dtypes)["items"]).alias("right"))
+    n_parts = F.ceil(F.size("items") / part).cast("int")
+    left, right = (F.slice("items", F.col(at) * part + 1, F.lit(part)) for at in ("_i", "_j"))
+    parts = (
+        baskets.where(large)
+        .select(*g, "items", F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("_i"), n_parts.alias("_n"))
+        .select(*g, "items", "_i", F.explode(F.sequence("_i", F.col("_n") - 1)).alias("_j"))
+        .select(*g, left.alias("left"), F.when(F.col("_i") != F.col("_j"), right).alias("right"), F.rand(seed=5).alias("_task"))
+        .repartition("_task")
+        .drop("_task")
+    )
+    first = whole.unionByName(parts).select(*g, "left", "right", F.posexplode("left").alias("_at", "a"))
+    later = F.coalesce("right", F.slice("left", F.col("_at") + 2, F.size("left")))
     return first.select(*g, "a", F.explode(later).alias("b")).groupBy(*g, "a", "b").agg(
         F.count(F.lit(1)).alias("n_both")
     )

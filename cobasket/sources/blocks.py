@@ -25,11 +25,14 @@ def explode_rating_blocks(df: DataFrame, body_col: str = "body", keep: Sequence[
     The body is split at newlines and empty lines are dropped; the first line
     left must be the header ``T:``.  Other lines are ``viewer,rating,date``
     or ``viewer,date``.  A record that is empty or a header alone gives no
-    rows.  A non-numeric title or viewer id fails the job.  Records are
+    rows.  A non-numeric title or viewer id fails the job, also that of a header alone.  Records are
     neither merged nor deduplicated.
     """
     lines = F.filter(F.split(F.col(body_col), "\n"), lambda x: clean_line(x) != "")
-    records = df.select(*keep, lines.alias("_lines")).where(F.size("_lines") >= 2)
+    records = df.select(*keep, lines.alias("_lines"))
+    # A lone header gives no rows, but reading it fails if it isn't one.
+    lone = F.when(F.size("_lines") == 1, header_id(clean_line(F.get("_lines", 0))).isNull())
+    records = records.where(F.coalesce(lone, F.size("_lines") > 1))
     with_title = records.select(
         *keep,
         header_id(clean_line(F.get("_lines", 0))).alias("title_id"),
@@ -86,6 +89,18 @@ def rating_blocks(ratings: DataFrame) -> DataFrame:
     )
 
 
-def write_rating_blocks(blocks: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write record bodies as text separated by one blank line."""
-    blocks.select("body").write.mode(mode).text(path, lineSep=RECORD_SEPARATOR)
+def write_rating_blocks(ratings: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write rating rows as text: the records of :func:`rating_blocks`, separated by one blank line.
+
+    The lines of a record are sorted next to each other and written one by one,
+    so the record of a very popular title never has to fit in memory.
+    """
+    key = ["block_id", "title_id"]
+    lines = ratings.select(
+        *key, F.lit(1).alias("_order"), rating_line(F.col("viewer_id"), F.col("rating"), F.col("rated_on")).alias("value")
+    )
+    header = F.struct(F.lit(0).alias("_order"), F.concat(F.col("title_id").cast("string"), F.lit(":")).alias("value"))
+    blank = F.struct(F.lit(2).alias("_order"), F.lit("").alias("value"))
+    frame = ratings.select(*key).distinct().select(*key, F.inline(F.array(header, blank)))
+    in_place = lines.unionByName(frame).repartition(*key).sortWithinPartitions(*key, "_order")
+    in_place.select("value").write.mode(mode).text(path)

@@ -9,8 +9,10 @@ Nothing is ever deleted.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,21 +64,30 @@ class BatchLog:
             return None
         return self.spark.read.text(self._marker(version)).first()[0]
 
-    def commit(self, version: int, frames: dict[str, DataFrame]) -> str:
-        """Write ``frames`` under a new attempt, then mark the version committed."""
+    def commit(self, version: int, frames: dict[str, DataFrame], split_by: Sequence[str] = ()) -> str:
+        """Write ``frames``, each in folders by ``split_by``, under a new attempt, then mark the version committed."""
         attempt = f"{self.path}/data/v={version:012d}/{uuid.uuid4().hex}"
         for name, df in frames.items():
-            df.write.parquet(f"{attempt}/{name}")
+            df.write.partitionBy(*split_by).parquet(f"{attempt}/{name}")
         # A marker without _SUCCESS was cut off by a stop and never counted.
         marker = self.spark.createDataFrame([(attempt,)], "value STRING").coalesce(1)
         marker.write.mode("overwrite").text(self._marker(version))
         return attempt
 
-    def frame(self, version: int, name: str) -> DataFrame | None:
+    def replace(self, frames: dict[str, DataFrame], split_by: Sequence[str] = ()) -> int:
+        """Commit ``frames`` as the newest version, which readers see in place of earlier ones, all at once."""
+        latest = self.latest()
+        version = 0 if latest is None else latest + 1
+        self.commit(version, frames, split_by)
+        return version
+
+    def frame(self, version: int, name: str, schema: StructType | None = None) -> DataFrame | None:
+        """A frame of a committed version; an empty one needs its ``schema``."""
         attempt = self.attempt(version)
         if attempt is None or not exists(self.spark, f"{attempt}/{name}/_SUCCESS"):
             return None
-        return self.spark.read.parquet(f"{attempt}/{name}")
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(f"{attempt}/{name}")
 
     def latest(self) -> int | None:
         versions = self.committed_versions()

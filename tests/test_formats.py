@@ -5,7 +5,7 @@ import random
 from pyspark.sql import functions as F
 
 from cobasket.jobs import files, ratings
-from cobasket.sources.blocks import rating_blocks, read_rating_blocks, write_rating_blocks
+from cobasket.sources.blocks import read_rating_blocks, write_rating_blocks
 from cobasket.sources.lines import read_baskets, read_itemsets, write_baskets, write_itemsets, write_rules
 from cobasket.sources.raw import raw_lines_from_text, read_raw_ratings
 
@@ -14,7 +14,7 @@ from helpers import spark_rows
 
 def test_blocks_round_trip(spark, data_root, scratch):
     rows = ratings.viewer_rows(spark, f"{data_root}/sf0.001")
-    write_rating_blocks(rating_blocks(rows), f"{scratch}/blocks")
+    write_rating_blocks(rows, f"{scratch}/blocks")
     back = read_rating_blocks(spark, f"{scratch}/blocks")
     cols = ["title_id", "viewer_id", "rating", "rated_on"]
     assert spark_rows(back.select(*cols)) == spark_rows(rows.select(*cols))
