@@ -521,3 +521,20 @@ t AS (SELECT title_id, count(*) AS n_blocks, count(*) FILTER (WHERE passed) AS n
 SELECT title_id, any_value(n_blocks), any_value(n_passing), count(*), count(*) FILTER (WHERE NOT stays)
 FROM t JOIN v USING (title_id) WHERE n_passing BETWEEN 1 AND n_blocks - 1
 GROUP BY title_id"""
+
+DOWNLOAD_DIFFERENCES = "WITH " + BLOCK_LINES + "," + RAW_LINES + """
+SELECT title_id, viewer_id, rating, rated_on, count(*) FILTER (WHERE d) AS n_download, count(*) FILTER (WHERE NOT d) AS n_blocks
+FROM (SELECT title_id, viewer_id, rating, rated_on, true AS d FROM raw_rows
+      UNION ALL SELECT title_id, viewer_id, rating, rated_on, false FROM block_rows)
+GROUP BY ALL HAVING count(*) FILTER (WHERE d) <> count(*) FILTER (WHERE NOT d)"""
+
+# Every month's end looks at all rows up to it.
+RATING_HISTORY = """WITH u AS (SELECT * FROM title_ratings WHERE source_file <> 'holdout.txt' AND viewer_id IS NOT NULL
+           AND rated_on IS NOT NULL AND rating BETWEEN 1 AND 5),
+m AS (SELECT CAST(unnest(generate_series(date_trunc('month', min(rated_on)), date_trunc('month', max(rated_on)), INTERVAL 1 MONTH)) AS DATE)
+      AS month FROM u),
+e AS (SELECT month, count(DISTINCT viewer_id) AS n FROM m JOIN u ON rated_on < month + INTERVAL 1 MONTH GROUP BY month),
+c AS (SELECT month, title_id, viewer_id, arg_max(rating, (rated_on, ingested_at, rating)) AS rating
+      FROM m JOIN u ON rated_on < month + INTERVAL 1 MONTH GROUP BY ALL)
+SELECT title_id, month, count(*) AS n_viewers, CAST(count(*) AS DOUBLE) / any_value(n) AS support, avg(rating) AS mean_rating
+FROM c JOIN e USING (month) GROUP BY title_id, month"""

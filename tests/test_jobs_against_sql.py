@@ -2,7 +2,7 @@
 
 import pytest
 
-from cobasket.jobs import files, orders, ratings, reports, streams
+from cobasket.jobs import files, insights, orders, ratings, reports, streams
 from cobasket.jobs import reference_sql as sql
 
 from helpers import duck_rows, spark_rows
@@ -73,6 +73,8 @@ CASES = [
     (reports.pair_support_by_year, sql.YEARLY_PAIR_SUPPORT),
     (reports.rule_lift, sql.RULE_LIFT),
     (reports.split_block_titles, sql.SPLIT_BLOCK_TITLES),
+    (insights.compare_download_with_blocks, sql.DOWNLOAD_DIFFERENCES),
+    (insights.title_rating_history, sql.RATING_HISTORY),
 ]
 
 
