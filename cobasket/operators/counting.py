@@ -33,7 +33,7 @@ BUCKET_MASK = (1 << BUCKET_BITS) - 1
 # Keeping a level's bitmaps takes a job of its own, which so many buckets repay.
 LEAST_BUCKETS_TO_KEEP = 16
 # Candidates are dealt over more tasks than there are buckets in parts of at least so many rows.
-SMALLEST_PART = 100_000
+SMALLEST_PART = 250_000
 
 
 def bit_is_set(bitmap: Column, pos: Column) -> Column:
