@@ -65,6 +65,8 @@ def _item_blocks(benchmark: DataFrame, window: int) -> DataFrame:
         .where(F.col("width") > 0)
         .select("item_id", "width", F.explode(bind(F.col("words"), lambda w: _blocks(w, F.col("width"), F.lit(1)))).alias("b"))
         .select("item_id", "width", "b.key", F.col("b.left").alias("item_left"), F.col("b.around").alias("item_around"))
+        # An item that repeats itself has few different blocks; each is compared once.
+        .distinct()
     )
 
 

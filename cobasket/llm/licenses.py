@@ -8,7 +8,8 @@ not matter.  There are three kinds of findings:
 * short licences: known sentences are looked up, and ordered rules say which
   sequences make up which licence, as two BSD licences share their sentences and
   differ by one more;
-* notices such as "licensed under the ... licence", which name a licence.
+* notices such as "licensed under the ... licence": their clauses (a grant, a name,
+  a version) are looked up like sentences, and rules read the licence off their order.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache
+from itertools import product
 from pathlib import Path
 from typing import NamedTuple
 
@@ -82,39 +84,58 @@ RULES = (
     LicenseRule("Unlicense", ("unlicense",)),
 )
 
-# Names of licences in notices, as words; ``#`` is a number.
-VERSION = r"(?: licen[sc]e)?(?: as published by the free software foundation(?: inc)?)?(?: either)?(?: version| v)?(?P<version> #)?"
-LATER = r"(?P<later>(?: of the licen[sc]e)?(?: as published by the free software foundation(?: inc)?)? or (?:at your option )?(?:any )?(?:later|newer|greater))?"
-LICENSE = r"(?: licen[sc]e(?! (?:apache|mit)\b))?"  # but not the start of a file name such as LICENSE-MIT
-CC_PARTS = {"nc": "nc|non ?commercial", "sa": "sa|share ?alike", "nd": "nd|no ?deriv(?:ative)?s(?: works)?"}
+# What a notice says, clause by clause: known wordings and what they stand for.  ``#`` is a number.
+GRANTS = (
+    "licensed under|released under|distributed under|redistributed under|available under|provided under|published under|"
+    "covered under|shared under|offered under|modify it under|modify this program under|subject to|governed by|"
+    "spdx license identifier|osi approved"
+).split("|")
+VERSIONS = "#|version #|v #|either version #".split("|")
+LATER = "or later|or any later|or newer|or greater|or at your option any later|or at your option later".split("|")
 NAMES = {
-    "MIT": r"(?:mit|expat)\b",
-    "Apache": r"apache(?: software)?\b" + VERSION,
-    "AGPL": r"(?:gnu )?(?:affero general public licen[sc]e|affero gpl|agplv?)\b" + VERSION + LATER,
-    "LGPL": r"(?:gnu )?(?:(?:lesser|library)(?: general public licen[sc]e| gpl)|lgplv?)\b" + VERSION + LATER,
-    "GPL": r"(?:gnu )?(?:general public licen[sc]e|gplv?)\b" + VERSION + LATER,
-    "GFDL": r"(?:gnu )?(?:free documentation licen[sc]e|gfdl|fdl)\b" + VERSION + LATER,
-    "MPL": r"(?:mozilla public licen[sc]e|mpl)\b" + VERSION,
-    "EPL": r"(?:eclipse public licen[sc]e|epl)\b" + VERSION,
-    "BSD": r"(?:(?P<before>#|two|three|four) clause )?(?:\w+ )?bsd\b(?: (?P<after>#|two|three|four) clause)?",
-    "ISC": r"isc\b",
-    "Zlib": r"zlib\b",
-    "BSL": r"(?:boost software licen[sc]e|bsl)\b" + VERSION,
-    "CC0": r"(?:cc|creative commons)(?: zero)? 0(?: universal)?(?P<version> #)?",
-    "CC-BY": rf"(?:a )?(?:cc|creative commons) (?:by|attribution)\b(?P<parts>(?: (?:{'|'.join(CC_PARTS.values())})\b)*)" + VERSION,
+    "MIT": "mit|expat",
+    "Apache": "apache|apache software",
+    "AGPL": "affero general public|affero gpl|agpl|agplv",
+    "LGPL": "lesser general public|library general public|lesser gpl|library gpl|lgpl|lgplv",
+    "GPL": "general public|gpl|gplv",
+    "GFDL": "free documentation|gfdl|fdl",
+    "MPL": "mozilla public|mpl",
+    "EPL": "eclipse public|epl",
+    "BSD": "bsd",
+    "ISC": "isc",
+    "Zlib": "zlib",
+    "BSL": "boost software|bsl",
+    "CC0": "cc 0|creative commons 0|creative commons zero 0",
 }
-NAMES = {name: re.compile(pattern + LICENSE) for name, pattern in NAMES.items()}
-LEAD = re.compile(
-    r"(?:\bthis (?:\w+ ){1,3}(?:is|are) )?(?:\b(?:is free software )?you (?:can|may) redistribute it and or )?(?<!\bnot )"
-    r"\b(?:(?:licen[sc]ed|released|distributed|redistributed|available|provided|published|covered|shared|offered|modify it|"
-    r"modify this \w+)(?: to you)? under|subject to|governed by|spdx licen[sc]e identifier|osi approved)"
-    r"(?: either(?: of)?| both)?(?: the| a)?(?: terms(?: and conditions)? of)?(?: either(?: of)?| both)?(?: the| a)? "
-)
-# What may stand before another name of the same notice: links to licence files, then "or" or "and".
-ALSO = re.compile(
-    r"(?: licen[sc]e (?:apache|mit)\b| https? www apache org licen[sc]es licen[sc]e #| https? opensource org licen[sc]es mit\b"
-    r"| or(?= (?:licen[sc]e|https?)\b))*( and or| or| and)?(?: the)? "
+# Words between clauses that change nothing.
+FILLERS = frozenset(
+    "the a an terms conditions of and either both to you gnu license version clause universal international new modified "
+    "revised simplified as published by free software foundation inc at your option".split()
 )
+CREATIVE_COMMONS = {"NC": ("nc", "noncommercial", "non commercial"), "SA": ("sa", "sharealike", "share alike"), "ND": ("nd", "noderivatives", "no derivatives")}
+COUNTS = {"two": "2", "three": "3", "four": "4"}
+
+
+def _clauses() -> dict[tuple[str, ...], str]:
+    """Every known clause as its words, with its identifier."""
+    known = {wording: name for name, wordings in NAMES.items() for wording in wordings.split("|")}
+    known |= {wording: "grant" for wording in GRANTS} | {f"not {wording}": "refusal" for wording in GRANTS}
+    known |= {wording: "version" for wording in VERSIONS} | {wording: "later" for wording in LATER}
+    known |= {"or": "or", "license apache": "file", "license mit": "file"}
+    for count in ("#", *COUNTS):
+        known |= {f"bsd {count} clause": "BSD-Clause", f"{count} clause bsd": "BSD-Clause"}
+    for begin in ("cc by", "cc attribution", "creative commons by", "creative commons attribution"):
+        known[begin] = "CC-BY"
+        for parts in (("NC",), ("SA",), ("ND",), ("NC", "SA"), ("NC", "ND")):
+            for wording in product(*[CREATIVE_COMMONS[p] for p in parts]):
+                known[" ".join([begin, *wording])] = "-".join(["CC-BY", *parts])
+    return {tuple(wording.split()): name for wording, name in known.items()}
+
+
+CLAUSES = _clauses()
+LONGEST_CLAUSE = max(map(len, CLAUSES))
+# What follows a name in a notice; the first rule that fits is taken.
+NOTICE_RULES = (("version", "later"), ("version",), ())
 
 # Only texts with one of these are taken apart.
 HINT = re.compile(
@@ -237,39 +258,62 @@ def short_texts(words: Words, rules: tuple[LicenseRule, ...]) -> list[Found]:
     return out
 
 
-def _full_name(name: str, m: re.Match[str], words: Words) -> str:
-    """The name with the version and the parts that the notice gives."""
-    parts = m.groupdict()
-    number = lambda group: words.raw[words.index(m.end(group) - 1)] if parts.get(group) else ""
-    version = number("version")
-    if name == "BSD":
-        clauses = next((g for g in ("before", "after") if parts[g]), None)
-        count = {"two": "2", "three": "3", "four": "4"}.get(parts[clauses], number(clauses)) if clauses else ""
-        return f"BSD-{count}-Clause" if count else name
-    if name == "CC-BY":
-        name += "".join(f"-{p.upper()}" for p, wording in CC_PARTS.items() if re.search(rf"\b(?:{wording})\b", parts["parts"]))
-    if name in ("GPL", "LGPL", "AGPL"):
-        version = version.removesuffix(".0")
-    elif version and "." not in version:
-        version += ".0"
-    return name + (f"-{version}" if version else "") + ("-or-later" if version and parts.get("later") else "")
-
-
-def notices(words: Words) -> list[Found]:
-    """Licences named by a notice; one notice may name several."""
-    out = []
-    for lead in LEAD.finditer(words.joined):
-        start, at = lead.start(), lead.end()
-        while True:
-            named = next(((n, m) for n, p in NAMES.items() if (m := p.match(words.joined, at))), None)
-            if named is None:
-                break
-            name, m = named
-            out.append(Found(_full_name(name, m, words), words.index(start), words.index(m.end() - 1) + 1))
-            more = ALSO.match(words.joined, m.end())
-            if not more or not (more[1] or "either" in lead[0]):
+def clauses_of(text: str, words: Words) -> list[list[Found]]:
+    """The known clauses of notices in order, in runs without any other words between them.
+
+    A run begins with a grant; the end of a sentence ends it, a semicolon or colon does not.
+    """
+    plain = ["license" if w == "licence" else w for w in words.joined.replace("licenced", "licensed").split(" ")]
+    ends = {bisect_left(words.starts, m.start()) for m in SENTENCE_END.finditer(text) if m[0][0] in ".!?"}
+    runs: list[list[Found]] = []
+    at, within = 0, False
+    while at < len(plain):
+        within = within and at not in ends
+        for n in range(min(LONGEST_CLAUSE, len(plain) - at), 0, -1):
+            name = CLAUSES.get(tuple(plain[at : at + n]))
+            if name:
                 break
-            start = at = more.end()
+        if name in ("grant", "refusal"):
+            runs.append([])
+            within = name == "grant"
+        if name and within:
+            runs[-1].append(Found(name, at, at + n))
+        elif not name:
+            within = within and plain[at] in FILLERS
+        at += n if name else 1
+    return [run for run in runs if run]
+
+
+def _full_name(name: Found, version: Found | None, later: bool, words: Words) -> str:
+    """The name with the version that the notice gives."""
+    if name.name == "BSD-Clause":
+        count = next(w for w in words.raw[name.start : name.end] if w[0].isdigit() or w.lower() in COUNTS)
+        return f"BSD-{COUNTS.get(count.lower(), count)}-Clause"
+    if version is None:
+        return name.name
+    number = words.raw[version.end - 1]
+    if name.name in ("GPL", "LGPL", "AGPL"):
+        number = number.removesuffix(".0")
+    elif "." not in number:
+        number += ".0"
+    return f"{name.name}-{number}" + ("-or-later" if later else "")
+
+
+def notices(text: str, words: Words) -> list[Found]:
+    """Licences named by notices such as "released under the ... licence"; one notice may name several."""
+    out = []
+    for run in clauses_of(text, words):
+        start, at = run[0].start, 1
+        while at < len(run):
+            if run[at].name in ("or", "file", "version", "later", "grant"):
+                at += 1
+                continue
+            following = tuple(c.name for c in run[at + 1 : at + 3])
+            rule = next(r for r in NOTICE_RULES if following[: len(r)] == r)
+            version = run[at + 1] if rule else None
+            out.append(Found(_full_name(run[at], version, "later" in rule, words), start, run[at + len(rule)].end))
+            at += 1 + len(rule)
+            start = run[at].start if at < len(run) else start
     return out
 
 
@@ -282,7 +326,7 @@ def find_licenses(text: str, rules: tuple[LicenseRule, ...] = RULES) -> list[tup
         return []
     words = Words(text)
     whole = full_texts(text, words)
-    others = [f for f in short_texts(words, rules) + notices(words) if all(f.end <= w.start or w.end <= f.start for w in whole)]
+    others = [f for f in short_texts(words, rules) + notices(text, words) if all(f.end <= w.start or w.end <= f.start for w in whole)]
     found = sorted(whole + others, key=lambda f: (f.start, f.end))
     return [(f.name, words.starts[f.start], words.ends[f.end - 1]) for f in found]
 

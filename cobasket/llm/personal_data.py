@@ -35,8 +35,11 @@ CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 NUMBER = re.compile(r"[0-9](?:[ ().-]{0,2}[0-9]){6,}")
-TOKEN = re.compile(r"\b[A-Za-z0-9_-]{20,}")
+GROUP = re.compile(r"[0-9]+")
+TOKEN = re.compile(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_-][A-Za-z0-9_+/-]{19,}={0,2}")
 WRITTEN_ADDRESS = re.compile(r"\b\w{1,64}(?:\(at\)|\[at\]| at )\w{1,64}(?:\(dot\)|\[dot\]| dot )\w{2,24}\b")
+PHONE_FORM = re.compile(r"[0-9]{3}[-. ][0-9]{3}[-. ][0-9]{4}")
+CARD_FORM = re.compile(r"[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -]?)[0-9]{6}\2[0-9]{5}")
 CONTEXT = 24  # characters before a proposal
 REACHED_BY = re.compile(r"(?i)phone|tel\b|tel[.:]|call|mobile|fax|mail|contact")
 SECRET = re.compile(r"(?i)token|key|secret|passw|auth|bearer|api|credential|ssn|iban|account|passport")
@@ -85,9 +88,29 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
+def numbers_within(text: str, start: int, end: int) -> list[Span]:
+    """Cards and phone numbers inside a longer run of digit groups: neighbouring groups that have their form."""
+    groups = [m.span() for m in GROUP.finditer(text, start, end)]
+    found = []
+    for i, (first, _) in enumerate(groups):
+        n_digits = 0
+        for a, last in groups[i : i + 19]:
+            n_digits += last - a
+            if n_digits > 19:
+                break
+            own = text[first:last]
+            if n_digits >= 13 and passes_luhn(_digits(own)) or PHONE_FORM.fullmatch(own):
+                found.append(Span("number", first, last))
+    return found
+
+
 def proposals(text: str) -> list[Span]:
     """Everything that may be private; spans may overlap."""
-    found = [Span("number", *m.span()) for m in NUMBER.finditer(text)]
+    found = []
+    for m in NUMBER.finditer(text):
+        found.append(Span("number", *m.span()))
+        if m.end() - m.start() > 19:
+            found += [s for s in numbers_within(text, *m.span()) if s != found[-1]]
     found += [Span("token", *m.span()) for m in TOKEN.finditer(text) if any("0" <= c <= "9" for c in m[0])]
     if "dot" in text:
         found += [Span("address", *m.span()) for m in WRITTEN_ADDRESS.finditer(text)]
@@ -129,6 +152,9 @@ def format_features(text: str, span: Span) -> list[float]:
         float(sum(not c.isalnum() for c in own)),
         -sum(s * math.log2(s) for s in shares),
         float(13 <= len(digits) <= 19 and passes_luhn(digits)),
+        float(bool(CARD_FORM.fullmatch(own))),
+        float(bool(PHONE_FORM.fullmatch(own))),
+        own.count("/") / n,
         float(bool(REACHED_BY.search(before))),
         float(bool(SECRET.search(before))),
         float(before[-1:] in "\"'=:") if before else 0.0,
@@ -142,8 +168,20 @@ def _examples(n: int = EXAMPLES, seed: int = 11) -> list[tuple[list[float], int,
     number = lambda k: "".join(r.choices("0123456789", k=k))
     hexed = lambda k: "".join(r.choices("0123456789abcdef", k=k))
     mixed = lambda k: "".join(r.choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnpqrstuvwxyz0123456789", k=k))
+    based = lambda k: mixed(k // 3) + r.choice("+/") + mixed(k // 3) + r.choice("+/") + mixed(k // 3) + r.choice(["", "=", "=="])
     word = lambda: "".join(r.choices("aeinorstlumd", k=r.randint(3, 9)))
+
+    def card() -> str:
+        """Sixteen digits in fours with a right check digit."""
+        digits = r.choice("3456") + number(14)
+        digits = next(digits + d for d in "0123456789" if passes_luhn(_digits(digits + d)))
+        return r.choice([" ", "-", ""]).join(digits[i : i + 4] for i in range(0, 16, 4))
+
     private = [
+        lambda: (word(), card()),
+        lambda: (r.choice(["card", "pay with", word()]), card()),
+        lambda: (word(), f"{number(3)}-{number(3)}-{number(4)}"),
+        lambda: (r.choice(["secret = \"", "key: ", "password=", "aws_secret_access_key = "]), based(r.choice([28, 40, 64]))),
         lambda: (r.choice(["call", "phone", "tel", "mobile:", "fax"]), f"({number(3)}) {number(3)}-{number(4)}"),
         lambda: (r.choice(["call", "phone:", "tel.", "contact"]), f"{number(3)}-{number(3)}-{number(4)}"),
         lambda: (r.choice(["ssn", "SSN:", "account", "passport"]), f"{number(3)}-{number(2)}-{number(4)}"),
@@ -161,6 +199,8 @@ def _examples(n: int = EXAMPLES, seed: int = 11) -> list[tuple[list[float], int,
         lambda: (word(), f"{word()}-{word()}-{word()}-{word()}-{number(1)}"),
         lambda: (word(), f"{word()} at {word()} dot {word()}"),
         lambda: (word(), f"{number(3)} {number(3)} {number(3)}"),
+        lambda: (r.choice(["see", "www.example.com/", word()]), f"{word()}/{word()}/{word()}/{number(4)}/{word()}"),
+        lambda: (word(), " ".join(number(r.randint(1, 4)) for _ in range(r.randint(4, 9)))),
     ]
     rows = []
     while len(rows) < n:

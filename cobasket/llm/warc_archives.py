@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.llm.expressions import saved
+from cobasket.operators.sizing import broadcast_if_small
 
 SMALLEST_SHARED = 1000  # payload bytes from which equal payloads are stored once
 MEMBER_BYTES = 4_000_000
@@ -38,6 +39,8 @@ BIG = 0xFFFFFFFF
 DAY = 0x21  # 1980-01-01 in the format of ZIP
 CRLF = b"\r\n"
 RECORD_ID = "<urn:page:{}>"
+NO_ID = "none"
+TASK_BYTES = 64_000_000  # of archives, for a task that reads them
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -130,7 +133,7 @@ def data_start(file: BinaryIO, member: Member) -> int:
 # --- WARC --------------------------------------------------------------------
 
 
-def record(page_id: int, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
+def record(page_id: int | str, url: str | None, payload: bytes, refers_to: int | str | None, date: str) -> bytes:
     """One gzipped record; with ``refers_to`` a revisit, which has no payload but its size and digest."""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     block = http if refers_to is not None else http + payload
@@ -159,7 +162,11 @@ def parse_record(packed: bytes) -> dict:
     revisit = fields["WARC-Type"] == "revisit"
     if not revisit and hashlib.sha1(payload).hexdigest() != digest:
         raise ValueError(f"damaged payload in {fields['WARC-Record-ID']}")
-    page = lambda name: int(fields[name].rpartition(":")[2].rstrip(">")) if name in fields else None
+
+    def page(name: str) -> int | None:
+        number = fields.get(name, NO_ID).rpartition(":")[2].rstrip(">")
+        return None if number == NO_ID else int(number)
+
     return {
         "page_id": page("WARC-Record-ID"),
         "url": fields.get("WARC-Target-URI"),
@@ -174,21 +181,27 @@ def parse_record(packed: bytes) -> dict:
 # --- Spark -------------------------------------------------------------------
 
 
-def find_revisits(pages: DataFrame, smallest: int = SMALLEST_SHARED) -> DataFrame:
-    """``page_id, refers_to`` for pages whose payload of at least ``smallest`` bytes a page with a larger id has too."""
+def shared_payloads(pages: DataFrame, smallest: int = SMALLEST_SHARED) -> DataFrame:
+    """``digest, refers_to`` for payloads of at least ``smallest`` bytes on several pages; the largest id holds it."""
     large = pages.where(F.octet_length("html") >= smallest).select("page_id", F.sha1("html").alias("digest"))
-    shared = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    return large.join(shared, "digest").where("page_id < refers_to").select("page_id", "refers_to")
+    shared = large.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count(F.lit(1)).alias("n"))
+    return shared.where("n > 1 AND refers_to IS NOT NULL").select("digest", "refers_to")
 
 
 def write_archives(pages: DataFrame, path: str, date: str = "1980-01-01T00:00:00Z") -> None:
     """Write ``pages`` (``page_id, url, html``) as archives under the new folder ``path``.
 
     A null ``html`` is an empty payload, a null ``url`` is left out.  ``page_id``
-    must be a unique integer.  ``path`` may lie in any store Spark writes to.
+    is an integer.  Every row becomes a record, also repeated ones and those
+    without an id.  ``path`` may lie in any store Spark writes to.
     """
-    revisits = saved(find_revisits(pages), "revisits")
-    rows = pages.select("page_id", "url", "html").join(revisits, "page_id", "left")
+    shared = saved(shared_payloads(pages), "shared-payloads")
+    rows = pages.select("page_id", "url", "html", F.sha1("html").alias("digest")).join(
+        broadcast_if_small(shared, shared.count()), "digest", "left"
+    )
+    refers_to = F.when(F.coalesce(F.col("page_id") < F.col("refers_to"), F.lit(True)), F.col("refers_to"))
+    # Ids go as text, since a column of numbers with gaps loses digits in pandas.
+    rows = rows.select(F.coalesce(F.col("page_id").cast("string"), F.lit(NO_ID)), "url", "html", refers_to.cast("string"))
 
     def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         at, members = 0, []
@@ -212,8 +225,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "1980-01-01T00:00:00
         records, size = [], 0
         for batch in batches:
             for page_id, url, html, refers_to in batch.itertuples(index=False):
-                target = None if pd.isna(refers_to) else int(refers_to)
-                records.append((page_id, record(page_id, url, (html or "").encode(), target, date)))
+                records.append((page_id, record(page_id, url, (html or "").encode(), refers_to, date)))
                 size += len(records[-1][1])
                 if size >= MEMBER_BYTES:
                     yield from stored(records)
@@ -269,11 +281,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                         data = file.read(places[n - 1]["offset"] + places[n - 1]["length"] - first)
                         cut = [data[p["offset"] - first :][: p["length"]] for p in places[:n]]
                         out = pd.DataFrame([parse_record(c) for c in cut])
-                        yield out.astype({"refers_to": "Int64"})
+                        yield out.astype({"page_id": "Int64", "refers_to": "Int64"})
                         places = places[n:]
 
     members = files.mapInPandas(located, "path string, data_at long, index_at long, index_bytes long")
-    return members.repartition("path", "data_at").mapInPandas(
+    # The few index rows stand for all records, so the number of tasks follows from the archives' size.
+    size = files.agg(F.sum("length")).first()[0] or 0
+    n_tasks = max(size // TASK_BYTES, 2 * spark.sparkContext.defaultParallelism)
+    return members.repartition(n_tasks, "path", "data_at").mapInPandas(
         fetched,
         "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary",
     )

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import textwrap
+import time
 import zipfile
 
 import numpy as np
@@ -18,7 +19,7 @@ from cobasket.llm.byte_bpe import SPLIT_PATTERN, encode_documents, encoded_diges
 from cobasket.llm.decontamination import contamination, drop_contaminated
 from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_have_partner, near_copies, sketch
 from cobasket.llm.licenses import SENTENCES, TEXTS, find_licenses, scan_licenses
-from cobasket.llm.personal_data import Span, find_spans, format_features, mark_spans, redact, strict_spans, untouched, without_overlap
+from cobasket.llm.personal_data import Span, find_spans, fit_span_model, format_features, mark_spans, redact, strict_spans, untouched, without_overlap
 from cobasket.llm.boosting import CalibratedTrees
 from cobasket.llm.quality_rules import judge_documents, keep_good_documents, text_counts
 from cobasket.llm.shingles import shingle_sets
@@ -76,6 +77,14 @@ def test_contamination_equals_brute_force(spark, docs, texts):
     assert got == want and got[-3][1] == 4
 
 
+def test_texts_of_one_word_are_compared_in_time(spark):
+    item = spark.createDataFrame([("i", "la " * 20_000)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "la " * 20_000), (2, "la " * 12), (3, "x " + "la " * 13)], "doc_id long, text string")
+    start = time.monotonic()
+    got = {r["doc_id"]: (r["n_words"], r["n_hit"]) for r in contamination(docs, item).collect()}
+    assert got == {1: (20_000, 20_000), 2: (12, 0), 3: (14, 13)} and time.monotonic() - start < 60
+
+
 def brute_components(texts, width, percent):
     sets = {}
     for doc_id, text in texts.items():
@@ -181,6 +190,24 @@ def test_long_secrets_look_as_random_as_short_ones():
         assert format_features(secret, Span("token", 0, len(secret)))[6] == pytest.approx(4)
 
 
+def test_private_data_that_strict_patterns_miss_is_found(spark):
+    # Made-up cards, phone numbers and secrets; each text has what should be found and nothing else that is private.
+    planted = {
+        "pay 4111 1111 1111 1111 5500 0000 0000 0004 now": ["4111 1111 1111 1111", "5500 0000 0000 0004"],
+        "word 4111111111111111 5500000000000004 word": ["4111111111111111", "5500000000000004"],
+        "call 555-123-4567 555-765-4321": ["555-123-4567", "555-765-4321"],
+        "aws_secret_access_key = wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY": ["wJalrXUtnFEMI/K7MDENG/bPxRfiCYEXAMPLEKEY"],
+        'token = "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"': ["b44e15e09fd311c3cf3163b66d5a9875b883d8ce"],
+        "see www.example.com/articles/2020/05/some-long-title-here-2020": [],
+        "numbers 12 33 4021 553 12 90 221 4410 22 91 4 100 2200 13 24": [],
+        "built on 2020-05-17 10 as version 1.2.2020": [],
+    }
+    texts = dict(enumerate(planted))
+    spans = find_spans(spark.createDataFrame(list(texts.items()), "doc_id long, text string"), fit_span_model(spark))
+    got = {texts[r["doc_id"]]: [texts[r["doc_id"]][s["start"] : s["end"]] for s in r["added"]] for r in spans.collect()}
+    assert got == planted
+
+
 def test_span_choice_equals_comparing_all_spans():
     r = random.Random(5)
     for _ in range(200):
@@ -240,6 +267,26 @@ def test_archives_round_trip(spark, scratch):
             assert zipfile.ZipFile(f"{scratch}/archives/{name}").testzip() is None
 
 
+def test_archives_keep_rows_without_ids_and_repeated_ones(spark, scratch):
+    page = "<p>" + "x" * 2000
+    rows = [(None, None, page), (3, "a", page), (3, "a", page), (2, "b", page), (2**60 + 1, "c", "short"), (None, "d", None)]
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), f"{scratch}/archives")
+    back = read_archives(spark, f"{scratch}/archives")
+    got = collections.Counter((r["page_id"], r["record_type"], r["refers_to"], r["payload_bytes"]) for r in back.collect())
+    size = len(page)
+    assert got == {
+        (None, "revisit", 3, size): 1,
+        (3, "response", None, size): 2,
+        (2, "revisit", 3, size): 1,
+        (2**60 + 1, "response", None, 5): 1,
+        (None, "response", None, 0): 1,
+    }
+    # The index rows are few, but the records behind them are read by many tasks.
+    assert back.rdd.getNumPartitions() >= 2 * spark.sparkContext.defaultParallelism
+    write_archives(spark.createDataFrame([], "page_id long, url string, html string"), f"{scratch}/none")
+    assert read_archives(spark, f"{scratch}/none").count() == 0
+
+
 def test_zip64_directory():
     members = [Member(f"m{i}", i * 50, 3, 0) for i in range(70_000)] + [Member("far", 5 << 32, 6 << 32, 0)]
     raw = b"xxxx" + directory(members, 4)
