@@ -4,15 +4,18 @@ Every document is reduced to a few counts.  Documents that break a plain limit
 are rejected at once.  The others are judged against their own language and
 source: the counts are transformed to near-symmetric statistics, their centre
 and covariance are estimated with the minimum covariance determinant (the half
-of the group that lies closest together, found by repeated concentration
-steps), and documents at a large Mahalanobis distance are rejected.  A small
+of the group that lies closest together, found by concentration steps from two
+starts until nothing changes), and documents at a large Mahalanobis distance are rejected.  A small
 group says little about what is usual, so its estimates are drawn towards those
-of its language, and these towards those of all documents.  Only built-in column functions are used; group estimates are ordinary aggregates, so
-a large group costs no single task more than its partial sums.
+of its language, and these towards those of all documents.  Only built-in column
+functions are used; group estimates are ordinary aggregates, so a large group
+costs no single task more than its partial sums.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,7 +29,8 @@ STATISTICS = ("length", "word_length", "symbols", "repeats")
 # Each statistic's variance counts as at least this, so that a group in which a
 # statistic hardly varies does not reject everything that differs a little.
 VARIANCE_FLOOR = {"length": 0.25, "word_length": 0.01, "symbols": 0.04, "repeats": 0.01}
-STEPS = 4
+STEPS = 12  # at most; most groups settle after a few
+SETTLED = 1e-4  # change of a group's log determinant that no longer counts
 PRIOR_ROWS = 20  # what is usual in the wider group counts as much as so many rows
 MAX_DISTANCE = 7.5
 
@@ -161,22 +165,37 @@ def _robust_moments(rows: DataFrame, groups: list[str], floors: dict[str, float]
     Also returns the number of groups.
     """
     names = list(floors)
-    medians = saved(rows.groupBy(*groups).agg(*[F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names]), "medians")
+    medians = [F.percentile_approx(a, 0.5, 1000).alias(f"m_{a}") for a in names]
+    quartiles = [F.percentile_approx(a, [0.25, 0.75], 1000).alias(f"q_{a}") for a in names]
+    medians = saved(rows.groupBy(*groups).agg(*medians, *quartiles), "medians")
     n_groups = medians.count()
 
     def per_group(table: DataFrame) -> DataFrame:
         return broadcast_if_small(table, n_groups)
 
-    # The first half lies closest to the medians, each statistic in its own unit.
-    start = sum(
-        (F.pow((F.col(a) - F.col(f"m_{a}")), 2) / F.lit(floors[a]) for a in names), F.lit(0.0)
-    )
-    near = rows.join(per_group(medians), groups).select(*groups, *names, start.alias("d2"))
+    # Two first halves lie closest to the medians: one in fixed units, the other in units of the group's own quartiles.
+    def start(units: dict[str, Column]) -> Column:
+        return sum((F.pow((F.col(a) - F.col(f"m_{a}")), 2) / units[a] for a in names), F.lit(0.0))
+
+    own = {a: F.greatest(F.pow(F.col(f"q_{a}")[1] - F.col(f"q_{a}")[0], 2), F.lit(floors[a])) for a in names}
+    starts = [start({a: F.lit(floors[a]) for a in names}), start(own)]
+    begun = F.explode(F.array(*[F.struct(F.lit(i).alias("start"), d2.alias("d2")) for i, d2 in enumerate(starts)]))
+    near = rows.join(per_group(medians), groups).select(*groups, *names, begun.alias("s")).select(*groups, *names, "s.*")
+    keys, before = [*groups, "start"], math.inf
     for _ in range(steps):
-        half = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
-        closest = near.join(per_group(half), groups).where("d2 <= half")
-        model = saved(_estimate(closest, groups, names, floors), "covariance-step")
-        near = rows.join(per_group(model), groups).select(*groups, *names, _distance(names).alias("d2"))
+        half = near.groupBy(*keys).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
+        closest = near.join(per_group(half), keys).where("d2 <= half")
+        size = 2 * sum((F.log(F.col(f"l_{a}_{a}")) for a in names), F.lit(0.0))
+        model = saved(_estimate(closest, keys, names, floors).withColumn("log_determinant", size), "covariance-step")
+        total = model.agg(F.sum("log_determinant")).first()[0] or 0.0
+        if before - total < SETTLED * n_groups:
+            break
+        before = total
+        near = rows.join(per_group(model), groups).select(*keys, *names, _distance(names).alias("d2"))
+    # Of each group's halves the one with the smallest determinant counts.
+    best = F.min_by(F.struct(*[c for c in model.columns if c not in groups]), F.struct("log_determinant", "start")).alias("best")
+    model = saved(model.groupBy(*groups).agg(best).select(*groups, "best.*").drop("start", "log_determinant"), "least-determinant")
+    near = rows.join(per_group(model), groups).select(*groups, *names, _distance(names).alias("d2"))
     # The half's covariance is too small for the whole: scale by the median distance.
     scale = near.groupBy(*groups).agg(F.percentile_approx("d2", 0.5, 1000).alias("half"))
     median_of_normal = len(names) * (1 - 2 / (9 * len(names))) ** 3

@@ -21,7 +21,7 @@ from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_ha
 from cobasket.llm.licenses import SENTENCES, TEXTS, find_licenses, scan_licenses
 from cobasket.llm.personal_data import Span, find_spans, fit_span_model, format_features, mark_spans, redact, strict_spans, untouched, without_overlap
 from cobasket.llm.boosting import CalibratedTrees
-from cobasket.llm.quality_rules import judge_documents, keep_good_documents, text_counts
+from cobasket.llm.quality_rules import judge_documents, keep_good_documents, robust_distances, text_counts
 from cobasket.llm.shingles import shingle_sets
 from cobasket.llm.toxicity import fit_toxicity
 from cobasket.llm.url_rules import SECTION_RULES, Rule, build_trie, judge_urls, longest_match
@@ -152,6 +152,36 @@ def test_text_counts_equal_brute_force(docs, texts):
         assert (r["n_symbols"], r["n_dup_lines"]) == (sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)))
 
 
+def plain_robust_distances(x, floors):
+    """Minimum covariance determinant of one group in NumPy, from many starts."""
+    best = (np.inf, None, None)
+    r = np.random.default_rng(1)
+    for _ in range(60):
+        near = r.choice(len(x), 8, replace=False)
+        for _ in range(30):
+            centre, spread = x[near].mean(axis=0), np.cov(x[near].T, bias=True)
+            d2 = np.einsum("ij,jk,ik->i", x - centre, np.linalg.inv(spread + np.diag(floors) * 1e-6), x - centre)
+            near = np.argsort(d2)[: (len(x) + 1) // 2]
+        determinant = np.linalg.det(np.cov(x[near].T, bias=True))
+        best = min(best, (determinant, centre, d2), key=lambda b: b[0])
+    median_of_normal = x.shape[1] * (1 - 2 / (9 * x.shape[1])) ** 3
+    return np.sqrt(best[2] / max(1.0, np.median(best[2]) / median_of_normal))
+
+
+def test_robust_distances_equal_a_plain_search(spark):
+    r = np.random.default_rng(7)
+    # Made-up numbers that depend on each other; a third of them lies together far away.
+    x = r.normal(size=(600, 3)) @ np.array([[2.0, 1.0, 0.0], [0.0, 1.0, 0.5], [0.0, 0.0, 0.7]])
+    x[:200] = r.normal(size=(200, 3)) * 0.5 + [9, -6, 5]
+    names = ["a", "b", "c"]
+    rows = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(x)], "doc_id long, a double, b double, c double")
+    found = robust_distances(rows.withColumn("lang", F.lit("en")), ("lang",), dict.fromkeys(names, 1e-6)).select("doc_id", "distance").collect()
+    got = np.array([r["distance"] for r in sorted(found, key=lambda r: r["doc_id"])])
+    want = plain_robust_distances(x, np.full(3, 1e-6))
+    assert got[:200].min() > 2 * np.median(got) and want[:200].min() > 2 * np.median(want)
+    assert np.corrcoef(got, want)[0, 1] > 0.995 and np.median(np.abs(got / want - 1)) < 0.1
+
+
 def test_quality_rules_part_good_from_bad(spark, data_root):
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
     judged = judge_documents(spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")).where("not base_failed").join(labels, "doc_id").collect()
