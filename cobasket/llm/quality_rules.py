@@ -29,8 +29,8 @@ STATISTICS = ("length", "word_length", "symbols", "repeats")
 # Each statistic's variance counts as at least this, so that a group in which a
 # statistic hardly varies does not reject everything that differs a little.
 VARIANCE_FLOOR = {"length": 0.25, "word_length": 0.01, "symbols": 0.04, "repeats": 0.01}
-STEPS = 12  # at most; most groups settle after a few
-SETTLED = 1e-4  # change of a group's log determinant that no longer counts
+STEPS = 8  # at most; most groups settle after a few
+SETTLED = 1e-3  # change of a group's log determinant that no longer counts
 PRIOR_ROWS = 20  # what is usual in the wider group counts as much as so many rows
 MAX_DISTANCE = 7.5
 
