@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.llm.expressions import ascii_lower, bind, saved, split_words
+from cobasket.llm.expressions import ascii_lower, bind, numbered, saved, split_words, without
 from cobasket.operators.sizing import broadcast_if_small
 
 # Words are runs of digits, letters and non-ASCII characters.
@@ -82,7 +82,7 @@ def _equal_words(size: int, reach: int, before: bool) -> Column:
 
 
 def _counted(docs: DataFrame, item_blocks: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """``doc_id, n_words, matched`` from one pass; ``matched`` if any block is a benchmark block."""
+    """``row, doc_id, n_words, matched`` from one pass; ``matched`` if any block is a benchmark block."""
 
     def looked_up(words: Column) -> Column:
         whole = F.struct(F.size(words).alias("n_words"), F.lit(None).cast("long").alias("key"))
@@ -97,10 +97,10 @@ def _counted(docs: DataFrame, item_blocks: DataFrame, sizes: dict[int, int]) ->
 
     known = item_blocks.select("key", F.lit(1).alias("found")).distinct()
     return (
-        docs.select("doc_id", F.explode(bind(split_words(F.col("text"), SEPARATORS), looked_up)).alias("b"))
-        .select("doc_id", "b.*")
+        docs.select("row", "doc_id", F.explode(bind(split_words(F.col("text"), SEPARATORS), looked_up)).alias("b"))
+        .select("row", "doc_id", "b.*")
         .join(broadcast_if_small(known, sum(sizes.values())), "key", "left")
-        .groupBy("doc_id")
+        .groupBy("row", "doc_id")
         .agg(F.max("n_words").cast("long").alias("n_words"), F.count("found").alias("matched"))
     )
 
@@ -115,8 +115,8 @@ def _hits(docs: DataFrame, item_blocks: DataFrame, width: int, rows: int) -> Dat
     items = broadcast_if_small(item_blocks.where(F.col("width") == width).drop("width"), rows)
     block_equal = F.slice("around", F.col("left") + 1, size) == F.slice("item_around", F.col("item_left") + 1, size)
     return (
-        docs.select("doc_id", F.explode(blocks).alias("b"))
-        .select("doc_id", "b.*")
+        docs.select("row", F.explode(blocks).alias("b"))
+        .select("row", "b.*")
         .join(items, "key")
         .withColumn("around", F.transform("around", ascii_lower))
         .where(block_equal)
@@ -124,7 +124,7 @@ def _hits(docs: DataFrame, item_blocks: DataFrame, width: int, rows: int) -> Dat
         .withColumn("after", _equal_words(size, reach, False))
         .where(F.col("before") + F.col("after") >= reach)
         .select(
-            "doc_id",
+            "row",
             "item_id",
             (F.col("start") - F.col("before")).alias("start"),
             (F.col("start") + size + F.col("after")).alias("end"),
@@ -141,8 +141,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
     of the items with such windows) and ``contaminated`` (at least one word in
     ``share`` is hit).  An item shorter than ``window`` words is one window.
     A null or empty text has no words and is clean; items without words match
-    nothing.  ``doc_id`` must be unique.
+    nothing.  Rows with a null or repeated ``doc_id`` are judged one by one.
     """
+    return _covered_rows(numbered(docs.select("doc_id", "text")), benchmark, window, share).drop("row")
+
+
+def _covered_rows(rows: DataFrame, benchmark: DataFrame, window: int, share: int) -> DataFrame:
+    """:func:`contamination` of numbered rows, with their ``row``."""
 
     def covered(seen: Column, x: Column) -> Column:
         return F.struct(
@@ -150,27 +155,28 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
             F.greatest(seen["reach"], x["end"]).alias("reach"),
         )
 
-    docs = docs.select("doc_id", "text")
+    docs = rows.select("row", "doc.doc_id", "doc.text")
     item_blocks = _item_blocks(benchmark, window)
     # At most ``window`` widths; nearly always the full one only.
     sizes = {r["width"]: r["count"] for r in item_blocks.groupBy("width").count().collect()}
     counted = saved(_counted(docs, item_blocks, sizes), "benchmark-matches")
-    matched = counted.where("matched > 0").select("doc_id")
-    suspects = docs.join(broadcast_if_small(matched, matched.count()), "doc_id", "left_semi")
+    matched = counted.where("matched > 0").select("row")
+    suspects = docs.join(broadcast_if_small(matched, matched.count()), "row", "left_semi")
     found = docs.limit(0).select(
-        "doc_id", F.lit("").alias("item_id"), F.lit(0).alias("start"), F.lit(0).alias("end")
+        "row", F.lit("").alias("item_id"), F.lit(0).alias("start"), F.lit(0).alias("end")
     )
     for width, rows in sizes.items():
         found = found.unionByName(_hits(suspects, item_blocks, width, rows))
-    hits = found.groupBy("doc_id").agg(
+    hits = found.groupBy("row").agg(
         F.sort_array(F.collect_set(F.struct("start", "end"))).alias("ranges"),
         F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
     )
     n_hit = F.aggregate("ranges", F.struct(F.lit(0).alias("n"), F.lit(0).alias("reach")), covered)["n"]
     return (
-        counted.join(hits, "doc_id", "left")
+        counted.join(hits, "row", "left")
         .withColumn("n_hit", F.coalesce(n_hit, F.lit(0)).cast("long"))
         .select(
+            "row",
             "doc_id",
             "n_words",
             "n_hit",
@@ -183,5 +189,5 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, s
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, share: int = 20) -> DataFrame:
     """``docs`` without the rows that :func:`contamination` marks, columns unchanged."""
-    marked = contamination(docs, benchmark, window, share).where("contaminated").select("doc_id")
-    return docs.join(marked, "doc_id", "left_anti").select(docs.columns)
+    rows = numbered(docs)
+    return without(rows, _covered_rows(rows, benchmark, window, share).where("contaminated"))

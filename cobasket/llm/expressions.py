@@ -40,3 +40,17 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(df.sparkSession, name)}-{uuid.uuid4().hex[:8]}"
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """``row, doc``: every row of ``docs`` whole, under a number of its own.
+
+    Written once, so that the numbers stay when ``docs`` is read again.  What is
+    matched by them needs no ids: null and repeated ones do no harm.
+    """
+    return saved(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-rows")
+
+
+def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents of :func:`numbered` rows except those whose ``row`` is in ``dropped``."""
+    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")

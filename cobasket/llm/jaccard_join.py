@@ -35,7 +35,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cobasket.llm.components import components
-from cobasket.llm.expressions import saved
+from cobasket.llm.expressions import numbered, saved, without
 from cobasket.llm.shingles import mix, shingle_sets
 from cobasket.operators.sizing import broadcast_if_small
 
@@ -276,6 +276,10 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one row of each group of near copies, the one with the smallest ``doc_id``."""
-    extra = near_copies(docs, width, percent).where("component_id != doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near copies, the first in the table.
+
+    Repeated rows are copies of each other; ``doc_id`` is not looked at.
+    """
+    rows = numbered(docs)
+    grouped = near_copies(rows.select(F.col("row").alias("doc_id"), "doc.text"), width, percent)
+    return without(rows, grouped.where("component_id != doc_id").withColumnRenamed("doc_id", "row"))

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cobasket.llm.boosting import CalibratedTrees, fit_calibrated_trees
-from cobasket.llm.expressions import saved
+from cobasket.llm.expressions import numbered, saved
 from cobasket.operators.sizing import broadcast_if_small
 
 KINDS = ("email", "ip", "card", "phone")
@@ -222,44 +222,48 @@ def find_spans(docs: DataFrame, model: CalibratedTrees, threshold: float = THRES
     """``doc_id, strict, added`` for every row of ``docs``: arrays of spans.
 
     ``added`` spans touch no strict span and not each other; of overlapping
-    ones the better scored stays.  A null or empty text has none.  ``doc_id``
-    must be unique.
+    ones the better scored stays.  A null or empty text has none.  Rows with a
+    null or repeated ``doc_id`` are searched one by one.
     """
     kind = dict(docs.dtypes)["doc_id"]
 
-    def searched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    span = [("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
+    spans = pa.list_(pa.struct(span))
+    described = pa.list_(pa.struct([*span, ("features", pa.list_(pa.float64()))]))
+
+    def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             strict, proposed = [], []
-            for text in batch["text"]:
+            for text in batch["text"].to_pylist():
                 own = strict_spans(text or "")
                 free = untouched(proposals(text or ""), own)
                 strict.append([s._asdict() for s in own])
                 proposed.append([p._asdict() | {"features": format_features(text, p)} for p in free])
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "strict": strict, "proposed": proposed})
+            found = [batch["row"], batch["doc_id"], pa.array(strict, spans), pa.array(proposed, described)]
+            yield pa.RecordBatch.from_arrays(found, ["row", "doc_id", "strict", "proposed"])
 
     wide = SPAN.replace("end:int", "end:int,features:array<double>")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
     found = saved(
-        docs.select("doc_id", "text").mapInPandas(searched, f"doc_id {kind}, strict array<{SPAN}>, proposed array<{wide}>"),
-        "proposed-spans",
+        rows.mapInArrow(searched, f"row long, doc_id {kind}, strict array<{SPAN}>, proposed array<{wide}>"), "proposed-spans"
     )
-    scored = model.score(found.select("doc_id", F.explode("proposed").alias("p")).select("doc_id", "p.*"))
+    scored = model.score(found.select("row", F.explode("proposed").alias("p")).select("row", "p.*"))
 
     best_first = F.sort_array(F.collect_list(F.struct((-F.col("score")).alias("rank"), "start", "end", "kind")))
 
     def chosen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        span = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         for batch in batches:
             ranked = ([Span(r["kind"], r["start"], r["end"]) for r in row] for row in batch["ranked"].to_pylist())
             added = [[s._asdict() for s in without_overlap(row)] for row in ranked]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(added, span)], ["doc_id", "added"])
+            yield pa.RecordBatch.from_arrays([batch["row"], pa.array(added, spans)], ["row", "added"])
 
     added = (
         scored.where(F.col("score") >= threshold)
-        .groupBy("doc_id")
+        .groupBy("row")
         .agg(best_first.alias("ranked"))
-        .mapInArrow(chosen, f"doc_id {kind}, added array<{SPAN}>")
+        .mapInArrow(chosen, f"row long, added array<{SPAN}>")
     )
-    return found.select("doc_id", "strict").join(added, "doc_id", "left").select(
+    return found.select("row", "doc_id", "strict").join(added, "row", "left").select(
         "doc_id", "strict", F.coalesce("added", F.array().cast(f"array<{SPAN}>")).alias("added")
     )
 
@@ -274,16 +278,17 @@ def mark_spans(text: str, spans: Iterable[Span]) -> str:
     return "".join([*pieces, text[at:]])
 
 
-def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
+def redact(docs: DataFrame, model: CalibratedTrees, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with every span of :func:`find_spans` replaced by its kind, such as ``[EMAIL]``.
 
-    ``n_chars``, where it exists, follows the new text.
+    ``n_chars``, where it exists, follows the new text.  Every row is treated by
+    itself, whatever its ``doc_id``.
     """
-    own = "spans"
-    while own in docs.columns:
-        own += "_"
+    rows = numbered(docs)
+    spans = find_spans(rows.select(F.col("row").alias("doc_id"), "doc.text"), model, threshold)
     private = saved(
-        spans.select("doc_id", F.concat("strict", "added").alias(own)).where(F.size(own) > 0), "private-spans"
+        spans.select(F.col("doc_id").alias("row"), F.concat("strict", "added").alias("spans")).where(F.size("spans") > 0),
+        "private-spans",
     )
 
     @F.pandas_udf("string")
@@ -291,15 +296,15 @@ def redact(docs: DataFrame, spans: DataFrame) -> DataFrame:
         rows = zip(text, kinds, starts, ends)
         return pd.Series([None if k is None else mark_spans(t, map(Span, k, s, e)) for t, k, s, e in rows], dtype=object)
 
-    found = F.col(own).isNotNull()
-    out = docs.join(broadcast_if_small(private, private.count()), "doc_id", "left")
+    found = F.col("spans").isNotNull()
     # Texts without spans stay where they are; only the others are sent to be marked.
-    new_text = marked(F.when(found, F.col("text")), *[F.col(f"{own}.{part}") for part in Span._fields])
-    out = out.withColumn("text", F.coalesce(new_text, "text"))
+    new_text = marked(F.when(found, F.col("doc.text")), *[F.col(f"spans.{part}") for part in Span._fields])
+    out = rows.join(broadcast_if_small(private, private.count()), "row", "left").withColumn("new_text", new_text)
+    doc = F.col("doc").withField("text", F.coalesce("new_text", "doc.text"))
     if "n_chars" in docs.columns:
-        n_chars = F.when(found, F.length("text")).otherwise(F.col("n_chars"))
-        out = out.withColumn("n_chars", n_chars.cast(dict(docs.dtypes)["n_chars"]))
-    return out.select(docs.columns)
+        n_chars = F.when(found, F.length("new_text")).otherwise(F.col("doc.n_chars"))
+        doc = doc.withField("n_chars", n_chars.cast(dict(docs.dtypes)["n_chars"]))
+    return out.select(doc.alias("doc")).select("doc.*")
 
 
 def span_text(spans: Column) -> Column:

@@ -19,7 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cobasket.llm.expressions import bind, saved, split_words
+from cobasket.llm.expressions import bind, numbered, saved, split_words, without
 from cobasket.operators.sizing import broadcast_if_small
 
 SYMBOLS = "#*$%&|<>"
@@ -271,6 +271,10 @@ def judge_documents(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> Data
 
 
 def keep_good_documents(docs: DataFrame, max_distance: float = MAX_DISTANCE) -> DataFrame:
-    """``docs`` without the rows that :func:`judge_documents` rejects, columns unchanged.  ``doc_id`` must be unique."""
-    rejected = judge_documents(docs, max_distance).where(~F.col("kept")).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """``docs`` without the rows that :func:`judge_documents` rejects, columns unchanged.
+
+    Each row is judged by itself, whatever its ``doc_id``.
+    """
+    rows = numbered(docs)
+    judged = judge_documents(rows.select(F.col("row").alias("doc_id"), "doc.text", *[f"doc.{k}" for k in GROUP]), max_distance)
+    return without(rows, judged.where(~F.col("kept")).withColumnRenamed("doc_id", "row"))

@@ -261,7 +261,7 @@ def test_scored_spans_are_added_and_marked(spark):
     assert [s["kind"] for s in rows[1]["strict"]] == ["ip", "phone"]
     assert [text[s["start"] : s["end"]] for s in rows[1]["added"]] == ["555-010-9999", "5550109997"]
     assert rows[2]["added"] == rows[3]["added"] == []
-    got = {r["doc_id"]: r["text"] for r in redact(frame, found).collect()}
+    got = {r["doc_id"]: r["text"] for r in redact(frame, CalibratedTrees(constant=1.0)).collect()}
     assert got == {1: "call [NUMBER] or [PHONE], é [IP] " + "x" * 50_000 + " [NUMBER]", 2: None, 3: "plain"}
     assert mark_spans("abcdef", [Span("card", 1, 4), Span("phone", 2, 5)]) == "a[CARD]f"
 
@@ -269,7 +269,7 @@ def test_scored_spans_are_added_and_marked(spark):
 def test_redaction_leaves_other_text_alone(spark):
     rows = [(1, "é mail a.b@example.org now", None), (2, None, None), (3, "", 0)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, spans int")
-    got = {r["doc_id"]: r["text"] for r in redact(frame, find_spans(frame, NEVER)).collect()}
+    got = {r["doc_id"]: r["text"] for r in redact(frame, NEVER).collect()}
     assert got == {1: "é mail [EMAIL] now", 2: None, 3: ""}
 
 
