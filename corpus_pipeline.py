@@ -14,7 +14,7 @@ from cobasket.llm.decontamination import drop_contaminated
 from cobasket.llm.expressions import saved
 from cobasket.llm.jaccard_join import drop_near_copies
 from cobasket.llm.jobs import rank_file
-from cobasket.llm.personal_data import find_spans, fit_span_model, redact
+from cobasket.llm.personal_data import fit_span_model, redact
 from cobasket.llm.quality_rules import keep_good_documents
 
 
@@ -35,7 +35,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> Data
 
 def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by its kind."""
-    return redact(docs, find_spans(docs, fit_span_model(spark)))
+    return redact(docs, fit_span_model(spark))
 
 
 def tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
