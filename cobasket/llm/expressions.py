@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cobasket.operators.sizing import broadcast_if_small
 from cobasket.session import run_folder
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -52,5 +53,10 @@ def numbered(docs: DataFrame) -> DataFrame:
 
 
 def without(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """The documents of :func:`numbered` rows except those whose ``row`` is in ``dropped``."""
-    return rows.join(dropped.select("row"), "row", "left_anti").select("doc.*")
+    """The documents of :func:`numbered` rows except those whose ``row`` is in ``dropped``.
+
+    ``dropped`` is written and counted first: while it is small enough to be sent
+    to every task, no text is shuffled.
+    """
+    dropped = saved(dropped.select("row"), "dropped-rows")
+    return rows.join(broadcast_if_small(dropped, dropped.count()), "row", "left_anti").select("doc.*")

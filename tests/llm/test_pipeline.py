@@ -5,6 +5,7 @@ import os
 import corpus_pipeline
 from cobasket.llm.boosting import CalibratedTrees
 from cobasket.llm.decontamination import contamination, drop_contaminated
+from cobasket.llm.expressions import numbered, without
 from cobasket.llm.jaccard_join import drop_near_copies
 from cobasket.llm.personal_data import find_spans, redact
 from cobasket.llm.quality_rules import keep_good_documents
@@ -60,6 +61,14 @@ def test_private_rows_are_marked_whatever_their_id(spark):
     assert sorted(len(r["strict"]) for r in find_spans(docs, never).collect()) == [0, 0, 0, 1, 1]
 
 
+def test_dropping_rows_shuffles_no_text(spark):
+    rows = numbered(frame(spark, [(1, CLEAN), (2, OTHER)]))
+    left = without(rows, rows.where("doc.doc_id = 1").repartition(2))
+    plan = left._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert texts(left) == [(2, OTHER)]
+
+
 def test_stages_follow_each_other(spark, data_root):
     folder = f"{data_root}/odd"
     docs = {r["doc_id"] for r in spark.read.parquet(f"{folder}/documents.parquet").select("doc_id").collect()}
