@@ -111,18 +111,18 @@ def features_of(text: str, known: WordKinds) -> list[float]:
 CAPITALS = bytes(range(65, 91))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, usable: Column) -> DataFrame:
+def _sample(docs: DataFrame, labels: DataFrame, usable: Column, size: int) -> DataFrame:
     """A bounded sample of labelled texts: ``text, label, fold``, chosen by a hash of the id."""
     known = labels.where(F.col("toxic").isin(0, 1) & usable).select("doc_id", F.col("toxic").cast("long").alias("label"))
-    share = min(1.0, SAMPLE / max(1, known.count()))
+    share = min(1.0, size / max(1, known.count()))
     chosen = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(chosen), "doc_id")
     fold = F.pmod(F.xxhash64(F.lit("fold"), "doc_id"), F.lit(4)).alias("fold")
     return saved(texts.select("text", "label", fold), "labelled")
 
 
-def learn_terms(sample: DataFrame) -> frozenset[str]:
-    """Words and beginnings that mark toxic documents of the sample (``text, label``)."""
+def learn_terms(sample: DataFrame, largest_list: int = LARGEST_LIST) -> frozenset[str]:
+    """Words and beginnings that mark toxic documents of the sample (``text, label``), the most frequent ``largest_list``."""
 
     def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -139,7 +139,7 @@ def learn_terms(sample: DataFrame) -> frozenset[str]:
         .agg(toxic.alias("toxic"), odds.alias("odds"))
         .where((F.col("toxic") >= LEAST_DOCUMENTS) & (F.col("odds") >= LEAST_ODDS))
         .orderBy(F.desc("toxic"), F.desc("odds"), "term")
-        .limit(LARGEST_LIST)
+        .limit(largest_list)
     )
     return INSULTS | {r["term"] for r in terms.collect()}
 
@@ -170,12 +170,20 @@ class ToxicityModel:
         return self.trees.score(with_features(docs.select("doc_id", "text"), self.terms))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame,
+    labels: DataFrame,
+    usable: Column | None = None,
+    sample_size: int = SAMPLE,
+    largest_list: int = LARGEST_LIST,
+) -> ToxicityModel:
     """Learn from the ``toxic`` labels (0 or 1) of documents for which ``usable`` holds.
 
-    The fit uses about ``SAMPLE`` documents at most.
+    The fit uses about ``sample_size`` labelled documents at most and keeps at
+    most ``largest_list`` learned terms, those in the most toxic documents; both
+    bound what a task holds in memory.  Every document is scored in full.
     Without usable labels of both kinds every score is the same.
     """
-    sample = _sample(docs, labels, F.lit(True) if usable is None else usable)
-    terms = learn_terms(sample.where("fold != 0"))
+    sample = _sample(docs, labels, F.lit(True) if usable is None else usable, sample_size)
+    terms = learn_terms(sample.where("fold != 0"), largest_list)
     return ToxicityModel(terms, fit_calibrated_trees(saved(with_features(sample, terms), "features")))

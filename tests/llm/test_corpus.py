@@ -389,6 +389,27 @@ def test_longest_rule_decides(spark):
     assert longest_match(trie, "b.a.org", "/x/y/z")[1] == "block" and longest_match(trie, "b.a.org", "/x/z")[1] == "allow"
 
 
+def test_url_rules_equal_trying_every_rule(spark, small):
+    pages = spark.read.parquet(f"{small}/pages.parquet").select("page_id", "url")
+    # Made-up addresses around the rules.
+    hosts = ["net", "a.net", "example.net", "x.EXAMPLE.net", "notexample.net", "example.com", "de.org", "org.", ""]
+    tails = ["", "/", "/en", "/en/", "/en/x", "/de/y?z", "/fr/#a", "?/en/", "//fr/"]
+    extra = [(-1 - i, f"https://{h}{t}") for i, (h, t) in enumerate((h, t) for h in hosts for t in tails)]
+    rows = pages.unionByName(spark.createDataFrame([*extra, (None, None)], "page_id long, url string"))
+
+    def tried(url):
+        after = (url or "").partition("://")[2]
+        host = re.match(r"[^/?#]*", after)[0]
+        path = re.match(r"[^?#]*", after[len(host) :])[0]
+        host = host.translate(LOWER)
+        fits = [r for r in SECTION_RULES if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        best = max(fits, key=lambda r: (len(r.host), len(r.path)), default=None)
+        return host, path, best and best.host + best.path, best.verdict if best else "allow"
+
+    expected = sorted(((r["page_id"], *tried(r["url"])) for r in rows.collect()), key=repr)
+    assert sorted(map(tuple, judge_urls(rows, SECTION_RULES).collect()), key=repr) == expected
+
+
 def test_toxicity_on_labels_not_learned_from(spark, data_root):
     docs = spark.read.parquet(f"{data_root}/sf0.1/documents.parquet")
     labels = spark.read.parquet(f"{data_root}/sf0.1/labels.parquet")
