@@ -67,6 +67,18 @@ def test_grouped_levels_on_kept_bitmaps(spark, tx, held, monkeypatch):
     assert got == want
 
 
+def test_groups_from_another_table_on_kept_bitmaps(spark, tx, held, monkeypatch):
+    monkeypatch.setattr(counting, "LEAST_BUCKETS_TO_KEEP", 1)
+    halves = spark.createDataFrame([(b, b % 2) for b in held], "basket_id LONG, half INT")
+    joined = tx.join(halves.where("half is not null"), "basket_id")
+    result = mine_itemsets(joined, 0.15, group_cols=["half"])
+    got = {(r["half"], *r["itemset"]): r["support_count"] for r in result.itemsets.collect()}
+    want = {}
+    for half in (0, 1):
+        want |= {(half, *s): n for s, n in brute_sets({b: i for b, i in held.items() if b % 2 == half}, 0.15).items()}
+    assert got == want
+
+
 def test_a_candidate_takes_two_bitmaps_and_no_shuffle(spark, tx, monkeypatch):
     monkeypatch.setattr(counting, "LEAST_BUCKETS_TO_KEEP", 1)
     index = BasketIndex(build_baskets(tx), keep_baskets=False)
