@@ -91,6 +91,12 @@ def test_a_candidate_takes_two_bitmaps_and_no_shuffle(spark, tx, monkeypatch):
     assert not re.search(r"Exchange (hashpartitioning|SinglePartition)", plan)
 
 
+def test_few_tasks_give_positions_but_do_not_build_the_baskets(spark, tx):
+    index = BasketIndex(build_baskets(tx), keep_baskets=False)
+    plan = index.baskets._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" in plan and "Aggregate" not in plan
+
+
 def test_pruning_and_matching_equal_brute_force(spark, tx, held):
     sets = [(1, 8), (6, 7, 8), (2, 5), (9, 10), (4, 7)]
     baskets, cands = build_baskets(tx), spark.createDataFrame([(list(s),) for s in sets], SETS)
