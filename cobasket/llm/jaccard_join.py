@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations
 from math import comb
 
@@ -37,7 +38,7 @@ from pyspark.sql import functions as F
 from cobasket.llm.components import components
 from cobasket.llm.expressions import numbered, saved, without
 from cobasket.llm.shingles import mix, shingle_sets
-from cobasket.operators.sizing import broadcast_if_small
+from cobasket.operators.sizing import broadcast_if_small, chunks
 
 FREQUENT_SHARE = 0.001  # of the documents; at most average set size / share elements are frequent
 LARGEST_LIGHT = 29  # sizes considered for the boundary
@@ -132,37 +133,57 @@ def _frequent_shingles(docs: DataFrame, width: int) -> DataFrame:
     return parts.groupBy("shingle", "size").agg(F.sum("n").alias("n"))
 
 
-def _profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``doc_id, n_shingles, signature, sketch, keys``; equal sets have equal signatures."""
-    counts = saved(_frequent_shingles(docs, width), "shingle-counts")
-    sizes = {r["size"]: r["n"] for r in counts.where("shingle is null").select("size", "n").collect()}
-    least = max(4, FREQUENT_SHARE * sum(sizes.values()))
-    often = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).select("shingle").toPandas()
-    frequent = np.sort(often["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
-    shared = docs.sparkSession.sparkContext.broadcast((frequent, choose_boundary(sizes, percent)))
+def _profiles(docs: DataFrame, width: int) -> DataFrame:
+    """``doc_id, n_shingles, signature, sketch``; equal sets have equal signatures."""
 
     def profiled(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        frequent, boundary = shared.value
         for batch in batches:
             rows = [
-                (len(s), hashlib.md5(s.tobytes()).digest(), sketch(s), set_keys(s, frequent, boundary, percent))
-                if len(s)
-                else (0, None, None, [])
+                (len(s), hashlib.md5(s.tobytes()).digest(), sketch(s)) if len(s) else (0, None, None)
                 for s in shingle_sets(batch["text"], width)
             ]
-            out = pd.DataFrame(rows, columns=["n_shingles", "signature", "sketch", "keys"])
+            out = pd.DataFrame(rows, columns=["n_shingles", "signature", "sketch"])
             out.insert(0, "doc_id", batch["doc_id"].to_numpy())
             yield out
 
     return docs.select("doc_id", "text").mapInPandas(
-        profiled, "doc_id long, n_shingles long, signature binary, sketch binary, keys array<long>"
+        profiled, "doc_id long, n_shingles long, signature binary, sketch binary"
     )
 
 
-def _centres(classes: DataFrame) -> DataFrame:
+def _of_classes(docs: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, text`` of the documents in ``classes``, whose ids are sent to the texts in parts that fit."""
+    texts = docs.select("doc_id", "text")
+    parts = [texts.join(F.broadcast(c), "doc_id", "left_semi") for c in chunks(classes, "doc_id", classes.count())]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _keys(docs: DataFrame, classes: DataFrame, width: int, percent: int) -> DataFrame:
+    """``doc_id, keys`` of the documents in ``classes``.
+
+    A set has many keys, which together are as large as the texts: they are
+    made where they are dealt out and never written.
+    """
+    counts = saved(_frequent_shingles(docs, width), "shingle-counts")
+    sizes = {r["size"]: r["n"] for r in counts.where("shingle is null").select("size", "n").collect()}
+    least = max(4, FREQUENT_SHARE * sum(sizes.values()))
+    often = counts.where(F.col("shingle").isNotNull() & (F.col("n") >= least)).select("shingle").toPandas()
+    frequent = np.sort(often["shingle"].to_numpy(dtype=np.int64).view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast((frequent, choose_boundary(sizes, percent)))
+
+    def keyed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        frequent, boundary = shared.value
+        for batch in batches:
+            keys = [set_keys(s, frequent, boundary, percent) for s in shingle_sets(batch["text"], width)]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "keys": keys})
+
+    return _of_classes(docs, classes).mapInPandas(keyed, "doc_id long, keys array<long>")
+
+
+def _centres(keyed: DataFrame) -> DataFrame:
     """``centre, doc_id``: each class with the centres of its lists, the centre itself included."""
     # Dealt once by key: finding the lists and joining them both use that exchange.
-    entries = classes.select("doc_id", F.explode("keys").alias("key")).repartition("key")
+    entries = keyed.select("doc_id", F.explode("keys").alias("key")).repartition("key")
     lists = entries.groupBy("key").agg(F.min("doc_id").alias("centre"), F.max("doc_id").alias("last"))
     return entries.join(lists.where("centre < last").drop("last"), "key").select("centre", "doc_id").distinct()
 
@@ -216,7 +237,7 @@ def _tiles(members: DataFrame, tile: int) -> DataFrame:
     )
 
 
-def _thinned(members: DataFrame, classes: DataFrame, percent: int, tile: int) -> DataFrame:
+def _thinned(members: DataFrame, profiles: DataFrame, percent: int, tile: int) -> DataFrame:
     """``members`` without the classes that have no similar set in the group, as far as sketches tell."""
 
     def thinned(group: pa.Table) -> pa.Table:
@@ -224,15 +245,17 @@ def _thinned(members: DataFrame, classes: DataFrame, percent: int, tile: int) ->
         keep = may_have_partner(group["n_shingles"].to_numpy(), bins, percent)
         return group.select(["centre", "doc_id"]).filter(pa.array(keep))
 
-    sketches = classes.select("doc_id", "n_shingles", "sketch")
+    sketches = profiles.select("doc_id", "n_shingles", "sketch")
     tiles = _tiles(members, tile).join(sketches, "doc_id").groupBy("centre", "i", "j")
     return tiles.applyInArrow(thinned, "centre long, doc_id long").distinct()
 
 
-def similar_links(docs: DataFrame, classes: DataFrame, width: int, percent: int, tile: int = TILE) -> DataFrame:
-    """``a, b``: enough links to connect all similar classes."""
-    groups = saved(_centres(classes), "similar-groups")
-    members = saved(_thinned(groups, classes, percent, tile), "thinned-groups")
+def similar_links(
+    docs: DataFrame, profiles: DataFrame, classes: DataFrame, width: int, percent: int, tile: int = TILE
+) -> DataFrame:
+    """``a, b``: enough links to connect all similar ``classes``, given by the ``doc_id`` of one document each."""
+    groups = saved(_centres(_keys(docs, classes, width, percent)), "similar-groups")
+    members = saved(_thinned(groups, profiles, percent, tile), "thinned-groups")
     needed = members.select("doc_id").distinct()
     texts = docs.select("doc_id", "text").join(broadcast_if_small(needed, needed.count()), "doc_id", "left_semi")
 
@@ -263,10 +286,11 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must lie between 75 and 100")
-    profiles = saved(_profiles(docs, width, percent), "shingle-profiles")
+    profiles = saved(_profiles(docs, width), "shingle-profiles")
     of_set = profiles.where("n_shingles > 0").groupBy("signature").agg(F.min("doc_id").alias("first"))
-    classes = profiles.join(of_set.select(F.col("first").alias("doc_id")), "doc_id", "left_semi")
-    linked = components(similar_links(docs, classes, width, percent))
+    of_set = saved(of_set, "shingle-sets")
+    classes = of_set.select(F.col("first").alias("doc_id"))
+    linked = components(similar_links(docs, profiles, classes, width, percent))
     named = of_set.join(linked.withColumnRenamed("node", "first"), "first", "left").select(
         "signature", F.coalesce("component", "first").alias("component_id")
     )

@@ -123,6 +123,19 @@ def test_near_copies_equal_brute_force(spark, docs, texts, width, percent):
     assert got == brute_components(texts | more, width, percent)
 
 
+def test_near_copies_write_far_less_than_the_texts(spark, monkeypatch):
+    from cobasket.llm import jaccard_join
+
+    written, saved = [], jaccard_join.saved
+    monkeypatch.setattr(jaccard_join, "saved", lambda df, name: written.append(saved(df, name)) or written[-1])
+    r = random.Random(5)
+    texts = [" ".join(f"w{r.randrange(10**6)}" for _ in range(600)) for _ in range(300)]  # made-up words
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING").coalesce(1)
+    assert near_copies(docs).where("component_id = doc_id").count() == len(texts)
+    size = sum(os.path.getsize(f.removeprefix("file://")) for df in written for f in df.inputFiles())
+    assert 0 < size < sum(map(len, texts)) / 5
+
+
 def test_tiles_of_a_large_group_lose_no_link(spark, monkeypatch):
     from cobasket.llm import jaccard_join
 
