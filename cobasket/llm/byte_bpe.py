@@ -15,14 +15,16 @@ import hashlib
 import struct
 from collections.abc import Iterable, Iterator
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 # Published with the rank files this module reads.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Encoded parts kept per task; beyond that the memory starts afresh.
+# Encoded parts kept per task, and their characters; beyond that the memory starts afresh.
 REMEMBERED_PARTS = 400_000
+REMEMBERED_CHARS = 5_000_000
 SLICE_CHARS = 1_000_000
 FIRST_BYTE = 0x4E00  # byte b is written as the character FIRST_BYTE + b
 BPE, NORMAL, UNKNOWN = 2, 1, 2  # sentencepiece's model and piece types
@@ -79,14 +81,18 @@ class ByteBpe:
         self.split = regex.compile(pattern).findall
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.known: dict[str, bytes] = {}
+        self.known_chars = 0
 
     def _learn(self, parts: set[str]) -> None:
         """Encode the parts not met before and remember them as little-endian ids."""
         known = self.known
         fresh = [p for p in parts if p not in known]
-        if len(known) + len(fresh) > REMEMBERED_PARTS:
+        chars = sum(map(len, fresh))
+        if len(known) + len(fresh) > REMEMBERED_PARTS or self.known_chars + chars > REMEMBERED_CHARS:
             known.clear()
             fresh = list(parts)
+            self.known_chars, chars = 0, sum(map(len, fresh))
+        self.known_chars += chars
         merged = []
         for part in fresh:
             raw = part.encode()
@@ -135,12 +141,14 @@ def encoded_digests(docs: DataFrame, tokens: list[bytes], pattern: str = SPLIT_P
     return _mapped(docs, tokens, pattern, "n_tokens long, ids_sha256 string, decoded_sha256 string", _digests)
 
 
-def _full(ids: bytes, decoded: bytes) -> tuple:
-    return list(memoryview(ids).cast("I")), decoded
+def _full(ids: list[bytes], decoded: list[bytes]) -> list[pa.Array]:
+    numbers = [np.frombuffer(i, "<i4") for i in ids]
+    return [pa.array(numbers, pa.list_(pa.int32())), pa.array(decoded, pa.binary())]
 
 
-def _digests(ids: bytes, decoded: bytes) -> tuple:
-    return len(ids) // 4, hashlib.sha256(ids).hexdigest(), hashlib.sha256(decoded).hexdigest()
+def _digests(ids: list[bytes], decoded: list[bytes]) -> list[pa.Array]:
+    sha256 = [pa.array([hashlib.sha256(b).hexdigest() for b in column], pa.string()) for column in (ids, decoded)]
+    return [pa.array([len(i) // 4 for i in ids], pa.int64()), *sha256]
 
 
 def _slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
@@ -152,21 +160,29 @@ def _slices(texts: Iterable[str | None]) -> Iterator[list[str]]:
         if chars >= SLICE_CHARS:
             yield run
             run, chars = [], 0
-    yield run
+    if run:
+        yield run
+
+
+def encoded_slices(bpe: ByteBpe, batches: Iterable[pa.RecordBatch], names: list[str], describe) -> Iterator[pa.RecordBatch]:
+    """``doc_id`` and the columns ``describe`` makes of ids and decoded bytes, one batch per slice of texts.
+
+    A task thus holds the tokens of one slice, however many rows or long texts a batch has.
+    """
+    for batch in batches:
+        start = 0
+        for texts in _slices(text.as_py() for text in batch["text"]):
+            ids = bpe.encode(texts)
+            columns = describe(ids, [bpe.decode(i) for i in ids])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(start, len(texts)), *columns], ["doc_id", *names])
+            start += len(texts)
 
 
 def _mapped(docs: DataFrame, tokens: list[bytes], pattern: str, columns: str, describe) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast((tokens, sentencepiece_model(tokens)))
     names = [c.split()[0] for c in columns.split(", ")]
 
-    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = ByteBpe(*shared.value, pattern)
-        for batch in batches:
-            rows = []
-            for texts in _slices(batch["text"]):
-                rows += [describe(ids, bpe.decode(ids)) for ids in bpe.encode(texts)]
-            out = pd.DataFrame(rows, columns=names)
-            out.insert(0, "doc_id", batch["doc_id"].to_numpy())
-            yield out
-
-    return docs.select("doc_id", "text").mapInPandas(encoded, f"doc_id {dict(docs.dtypes)['doc_id']}, {columns}")
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return encoded_slices(ByteBpe(*shared.value, pattern), batches, names, describe)
+
+    return docs.select("doc_id", "text").mapInArrow(encoded, f"doc_id {dict(docs.dtypes)['doc_id']}, {columns}")

@@ -11,11 +11,12 @@ import time
 import zipfile
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from cobasket.llm import jobs
-from cobasket.llm.byte_bpe import SPLIT_PATTERN, encode_documents, encoded_digests, read_ranks
+from cobasket.llm.byte_bpe import SLICE_CHARS, SPLIT_PATTERN, ByteBpe, encode_documents, encoded_digests, encoded_slices, read_ranks, sentencepiece_model
 from cobasket.llm.decontamination import contamination, drop_contaminated
 from cobasket.llm.jaccard_join import BINS, drop_near_copies, link_group, may_have_partner, near_copies, sketch
 from cobasket.llm.licenses import SENTENCES, TEXTS, find_licenses, scan_licenses
@@ -296,6 +297,18 @@ def test_tokens_equal_the_reference_library(docs, texts):
         assert r["ids"] == library.encode_ordinary(text) and bytes(r["decoded"]) == text.encode()
 
 
+def test_a_task_holds_the_tokens_of_few_texts():
+    tokens = read_ranks(jobs.rank_file())
+    texts = [None, *(f"{i} é word " * (SLICE_CHARS // 40) for i in range(12)), ""]
+    batch = pa.record_batch({"doc_id": pa.array([None, *range(2**60, 2**60 + 13)]), "text": texts})
+    describe = lambda ids, decoded: [pa.array(decoded, pa.binary())]
+    found = list(encoded_slices(ByteBpe(tokens, sentencepiece_model(tokens)), [batch], ["decoded"], describe))
+    assert len(found) > 2 and max(b["decoded"].nbytes for b in found) < 2 * SLICE_CHARS
+    rows = [r for b in found for r in b.to_pylist()]
+    assert [r["doc_id"] for r in rows] == batch["doc_id"].to_pylist()
+    assert [r["decoded"].decode() for r in rows] == [t or "" for t in texts]
+
+
 def test_archives_round_trip(spark, scratch):
     long = "é" * 600
     pages = [(1, "http://a.org/x y", long), (2, None, long), (3, "http://a.org", None), (4, "http://b.org", "ab"), (5, "", "ab")]
